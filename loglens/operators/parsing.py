@@ -26,6 +26,30 @@ def drop_malformed(lines: DataFrame, value_col: str = "value", pattern: str = TR
     return lines.filter(matches(trimmed(value_col), pattern))
 
 
+def training_request(line: Column) -> Column:
+    """The request parsed from one trimmed line as a struct, null when unmatched."""
+    return F.when(matches(line, TRAINING_LINE), F.struct(*_training_fields(line)))
+
+
+def wire_event(line: Column) -> Column:
+    """The eight wire fields of one trimmed line as a struct, null when unmatched."""
+    return F.when(matches(line, WIRE_LINE), F.struct(*_wire_fields(line)))
+
+
+def _wire_fields(line: Column) -> list[Column]:
+    g = WIRE_GROUPS
+    return [
+        group(line, WIRE_LINE, g["ip_address"]).alias("ip_address"),
+        group(line, WIRE_LINE, g["date_time"]).alias("date_time"),
+        group(line, WIRE_LINE, g["request_type"]).alias("request_type"),
+        group(line, WIRE_LINE, g["request_arg"]).alias("request_arg"),
+        group(line, WIRE_LINE, g["status_code"]).cast("int").alias("status_code"),
+        size_or_null(group(line, WIRE_LINE, g["response_size"])).alias("response_size"),
+        group(line, WIRE_LINE, g["referrer"]).alias("referrer"),
+        group(line, WIRE_LINE, g["user_agent"]).alias("user_agent"),
+    ]
+
+
 def _training_fields(line: Column) -> list[Column]:
     g = TRAINING_GROUPS
     return [
@@ -66,17 +90,7 @@ def parse_wire_events(lines: DataFrame, value_col: str = "value", keep: list[str
         keep = [c for c in ("line_id",) if c in lines.columns]
     t = _with_trimmed(lines, value_col)
     line = F.col("_line")
-    g = WIRE_GROUPS
-    return (t.filter(matches(line, WIRE_LINE))
-            .select(*keep,
-                    group(line, WIRE_LINE, g["ip_address"]).alias("ip_address"),
-                    group(line, WIRE_LINE, g["date_time"]).alias("date_time"),
-                    group(line, WIRE_LINE, g["request_type"]).alias("request_type"),
-                    group(line, WIRE_LINE, g["request_arg"]).alias("request_arg"),
-                    group(line, WIRE_LINE, g["status_code"]).cast("int").alias("status_code"),
-                    size_or_null(group(line, WIRE_LINE, g["response_size"])).alias("response_size"),
-                    group(line, WIRE_LINE, g["referrer"]).alias("referrer"),
-                    group(line, WIRE_LINE, g["user_agent"]).alias("user_agent")))
+    return t.filter(matches(line, WIRE_LINE)).select(*keep, *_wire_fields(line))
 
 
 def quarantine_malformed_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:

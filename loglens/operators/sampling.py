@@ -82,13 +82,16 @@ def build_pools(values: DataFrame, blocks: int = DEFAULT_BLOCKS, field_col: str
 
 
 def sample_values(requests: DataFrame, pools: Pools, seed: int, key_cols: list[str],
-                  weighted_fields: set[str] | frozenset = frozenset()) -> DataFrame:
+                  weighted_fields: set[str] | frozenset = frozenset(),
+                  stream: str = "pool") -> DataFrame:
     """Draw one value per request row ``key_cols..., field``.
 
     Fields in ``weighted_fields`` are drawn by share of rows, others uniformly
-    over distinct values. Returns ``key_cols..., field, value``.
+    over distinct values. ``stream`` names an independent sequence of draws, so
+    two jobs with the same seed and keys do not draw alike. Returns
+    ``key_cols..., field, value``.
     """
-    h = draw(seed, [*key_cols, "field"], "pool")
+    h = draw(seed, [*key_cols, "field"], stream)
     req = requests.select(*key_cols, "field", h.alias("_h"))
     weighted_names = sorted(weighted_fields)
     is_weighted = F.col("field").isin(weighted_names) if weighted_names else F.lit(False)

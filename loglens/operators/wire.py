@@ -19,7 +19,7 @@ _TEXT_FIELDS = ["ip_address", "date_time", "request_type", "request_arg",
                 "status_code", "referrer", "user_agent"]
 
 # JSON of one message: text fields as strings, status and size as numbers.
-_MESSAGE_JSON = T.StructType([T.StructField(n, T.StringType()) for n in WIRE_FIELDS])
+MESSAGE_JSON = T.StructType([T.StructField(n, T.StringType()) for n in WIRE_FIELDS])
 
 
 def encode_events(events: DataFrame, key_col: str = "line_id") -> DataFrame:
@@ -52,7 +52,7 @@ def decode_envelope(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
         F.col("key").cast("string").alias("event_key"),
         F.col("topic").alias("event_topic"),
         F.col("timestamp").alias("event_timestamp"),
-        F.from_json(F.col("value").cast("string"), _MESSAGE_JSON,
+        F.from_json(F.col("value").cast("string"), MESSAGE_JSON,
                     {"mode": "PERMISSIVE"}).alias("_m"))
     return parsed.select(
         *keep, "event_key", "event_topic", "event_timestamp",
@@ -124,7 +124,7 @@ MODEL_LOG_COLUMNS = ["ip", "time", "method", "path", "status", "size", "referrer
 def wire_to_model_log(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decoded, timed, renamed and defaulted rows: exactly what the scorers score."""
     keep = POSITION if keep is None else keep
-    d = decode_envelope(raw, keep=keep)
+    d = decode_envelope(raw, keep=[c for c in keep if c in raw.columns])
     timed = drop_untimed(parse_event_time(d))
     m = default_numerics(to_model_schema(timed, keep=keep))
     return add_unix_time(m).select(*keep, *MODEL_LOG_COLUMNS)
