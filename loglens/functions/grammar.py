@@ -50,6 +50,39 @@ def group(line: Column, pattern: str, index: int) -> Column:
     return F.regexp_extract(line, pattern, index)
 
 
+# Separator of packed groups: NUL, which printable log text does not hold.
+_SEP = "\u0000"
+
+
+def packed_replacement(count: int) -> str:
+    """Replacement text joining groups 1..count with the separator."""
+    return _SEP.join(f"${i}" for i in range(1, count + 1))
+
+
+class Groups:
+    """All groups of a grammar from one regex pass over a line.
+
+    ``regexp_replace`` with the whole-line pattern rewrites a matching line into
+    its groups joined by NUL; a line that does not match comes back unchanged.
+    The packed text is always shorter than the line (the literal parts of the
+    grammar are dropped), so "changed" means "matched". A group holding NUL
+    itself falls back to ``regexp_extract`` for that line only.
+    """
+
+    def __init__(self, line: Column, pattern: str, count: int):
+        self.line, self.pattern, self.count = line, pattern, count
+        body = pattern[1:] if pattern.startswith("^") else pattern
+        self.packed = F.regexp_replace(line, F.lit(f"(?s)^{body}.*"), F.lit(packed_replacement(count)))
+        self.parts = F.split(self.packed, _SEP, -1)
+        self.matched = F.coalesce(self.packed != line, F.lit(False))
+        self._simple = F.size(self.parts) == count
+
+    def __getitem__(self, index: int) -> Column:
+        """Group ``index`` (1-based) of a matching line."""
+        return F.when(self._simple, F.element_at(self.parts, index)).otherwise(
+            F.regexp_extract(self.line, self.pattern, index))
+
+
 def clf_time(text: Column) -> Column:
     """The instant named by 'dd/MMM/yyyy:HH:mm:ss +hhmm'; null when invalid."""
     return F.try_to_timestamp(text, F.lit(CLF_TIME))

@@ -1,9 +1,9 @@
 """Raw access-log lines into typed request rows.
 
-Lines are trimmed, tested once against the grammar, and only matching lines
-are split into groups (a failed ``regexp_extract`` returns ``''``, never null).
-Everything is a built-in expression, so parsing stays inside whole-stage
-codegen and works the same on a batch or a stream.
+Lines are trimmed and matched once: a single regex pass yields the match flag
+and every group (see ``Groups``). Everything is a built-in expression, so
+parsing stays inside whole-stage codegen and works the same on a batch or a
+stream.
 """
 
 from __future__ import annotations
@@ -11,57 +11,87 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.grammar import (TRAINING_GROUPS, TRAINING_LINE, WIRE_GROUPS,
-                                       WIRE_LINE, clf_time, group, matches, size_or_null,
+from loglens.functions.grammar import (TRAINING_GROUPS, TRAINING_LINE, WIRE_GROUPS, WIRE_LINE,
+                                       Groups, clf_time, matches, packed_replacement, size_or_null,
                                        trimmed)
 
 
-def _with_trimmed(lines: DataFrame, value_col: str) -> DataFrame:
-    keep = [c for c in lines.columns if c != value_col]
-    return lines.select(*keep, trimmed(value_col).alias("_line"))
-
-
 def drop_malformed(lines: DataFrame, value_col: str = "value", pattern: str = TRAINING_LINE) -> DataFrame:
     """Keep lines whose trimmed text matches a grammar (training grammar by default)."""
     return lines.filter(matches(trimmed(value_col), pattern))
 
 
+def _training_fields(g: Groups) -> list[Column]:
+    n = TRAINING_GROUPS
+    return [
+        g[n["ip"]].alias("ip"),
+        clf_time(g[n["time_text"]]).alias("time"),
+        g[n["method"]].alias("method"),
+        g[n["path"]].alias("path"),
+        g[n["status"]].cast("int").alias("status"),
+        size_or_null(g[n["size"]]).alias("size"),
+        g[n["referrer"]].alias("referrer"),
+        g[n["user_agent"]].alias("user_agent"),
+    ]
+
+
+def _wire_fields(g: Groups) -> list[Column]:
+    n = WIRE_GROUPS
+    return [
+        g[n["ip_address"]].alias("ip_address"),
+        g[n["date_time"]].alias("date_time"),
+        g[n["request_type"]].alias("request_type"),
+        g[n["request_arg"]].alias("request_arg"),
+        g[n["status_code"]].cast("int").alias("status_code"),
+        size_or_null(g[n["response_size"]]).alias("response_size"),
+        g[n["referrer"]].alias("referrer"),
+        g[n["user_agent"]].alias("user_agent"),
+    ]
+
+
 def training_request(line: Column) -> Column:
     """The request parsed from one trimmed line as a struct, null when unmatched."""
-    return F.when(matches(line, TRAINING_LINE), F.struct(*_training_fields(line)))
+    g = Groups(line, TRAINING_LINE, 8)
+    return F.when(g.matched, F.struct(*_training_fields(g)))
 
 
 def wire_event(line: Column) -> Column:
     """The eight wire fields of one trimmed line as a struct, null when unmatched."""
-    return F.when(matches(line, WIRE_LINE), F.struct(*_wire_fields(line)))
+    g = Groups(line, WIRE_LINE, 8)
+    return F.when(g.matched, F.struct(*_wire_fields(g)))
 
 
-def _wire_fields(line: Column) -> list[Column]:
-    g = WIRE_GROUPS
-    return [
-        group(line, WIRE_LINE, g["ip_address"]).alias("ip_address"),
-        group(line, WIRE_LINE, g["date_time"]).alias("date_time"),
-        group(line, WIRE_LINE, g["request_type"]).alias("request_type"),
-        group(line, WIRE_LINE, g["request_arg"]).alias("request_arg"),
-        group(line, WIRE_LINE, g["status_code"]).cast("int").alias("status_code"),
-        size_or_null(group(line, WIRE_LINE, g["response_size"])).alias("response_size"),
-        group(line, WIRE_LINE, g["referrer"]).alias("referrer"),
-        group(line, WIRE_LINE, g["user_agent"]).alias("user_agent"),
-    ]
+class _Staged(Groups):
+    """Groups read from materialized ``_line``, ``_packed`` and ``_parts`` columns."""
 
+    def __init__(self, pattern: str, count: int = 8):
+        self.line, self.pattern, self.count = F.col("_line"), pattern, count
+        self.packed = F.col("_packed")
+        self.parts = F.col("_parts")
+        self.matched = F.coalesce(self.packed != self.line, F.lit(False))
+        self._simple = F.size(self.parts) == count
+
+
+def _staged(lines: DataFrame, value_col: str, pattern: str, keep: list[str]) -> tuple[DataFrame, Groups]:
+    """Compute the trimmed line, its packed groups and their split once per row.
+
+    Each step is its own projection of a non-trivial expression, which the
+    optimizer keeps separate instead of inlining it into every later use.
+    """
+    line = trimmed(value_col)
+    packed = Groups(line, pattern, 8).packed
+    staged = (lines.select(*keep, line.alias("_line"))
+              .select(*keep, "_line", F.regexp_replace("_line", F.lit("(?s)^" + pattern[1:] + ".*"),
+                                                       F.lit(packed_replacement(8))).alias("_packed"))
+              .select(*keep, "_line", "_packed", F.split("_packed", "\u0000", -1).alias("_parts")))
+    return staged, _Staged(pattern)
 
-def _training_fields(line: Column) -> list[Column]:
-    g = TRAINING_GROUPS
-    return [
-        group(line, TRAINING_LINE, g["ip"]).alias("ip"),
-        clf_time(group(line, TRAINING_LINE, g["time_text"])).alias("time"),
-        group(line, TRAINING_LINE, g["method"]).alias("method"),
-        group(line, TRAINING_LINE, g["path"]).alias("path"),
-        group(line, TRAINING_LINE, g["status"]).cast("int").alias("status"),
-        size_or_null(group(line, TRAINING_LINE, g["size"])).alias("size"),
-        group(line, TRAINING_LINE, g["referrer"]).alias("referrer"),
-        group(line, TRAINING_LINE, g["user_agent"]).alias("user_agent"),
-    ]
+
+def _emit(staged: DataFrame, keep: list[str], g: Groups, fields: list[Column]) -> DataFrame:
+    """One row per matching line: a generator evaluates the match once and emits 0 or 1 rows
+    (a filter would be pushed below the projection and repeat the regex)."""
+    rows = F.inline(F.when(g.matched, F.array(F.struct(*fields))))
+    return staged.select(*keep, rows)
 
 
 def parse_access_log(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -74,10 +104,8 @@ def parse_access_log(lines: DataFrame, value_col: str = "value", keep: list[str]
     """
     if keep is None:
         keep = [c for c in ("line_id",) if c in lines.columns]
-    t = _with_trimmed(lines, value_col)
-    line = F.col("_line")
-    return (t.filter(matches(line, TRAINING_LINE))
-            .select(*keep, *_training_fields(line)))
+    staged, g = _staged(lines, value_col, TRAINING_LINE, keep)
+    return _emit(staged, keep, g, _training_fields(g))
 
 
 def parse_wire_events(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -88,9 +116,8 @@ def parse_wire_events(lines: DataFrame, value_col: str = "value", keep: list[str
     """
     if keep is None:
         keep = [c for c in ("line_id",) if c in lines.columns]
-    t = _with_trimmed(lines, value_col)
-    line = F.col("_line")
-    return t.filter(matches(line, WIRE_LINE)).select(*keep, *_wire_fields(line))
+    staged, g = _staged(lines, value_col, WIRE_LINE, keep)
+    return _emit(staged, keep, g, _wire_fields(g))
 
 
 def quarantine_malformed_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -100,11 +127,10 @@ def quarantine_malformed_lines(lines: DataFrame, value_col: str = "value") -> Da
     ``bad_time`` when its time is invalid. The stored value is kept as is.
     Together with the parsed rows that have a time, these partition the input.
     """
-    line = trimmed(value_col)
-    ok = matches(line, TRAINING_LINE)
-    time = clf_time(group(line, TRAINING_LINE, TRAINING_GROUPS["time_text"]))
-    reason = F.when(~ok, F.lit("unmatched")).when(time.isNull(), F.lit("bad_time"))
-    return (lines.withColumn("reason", reason)
+    staged, g = _staged(lines, value_col, TRAINING_LINE, list(lines.columns))
+    time = clf_time(g[TRAINING_GROUPS["time_text"]])
+    reason = F.when(~g.matched, F.lit("unmatched")).when(time.isNull(), F.lit("bad_time"))
+    return (staged.select(*lines.columns, reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
 
 

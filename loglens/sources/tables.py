@@ -23,11 +23,28 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A batch read of one table, columns in declared order and types."""
+# Tables whose rows carry heavy per-row work (regex parsing, JSON decoding).
+HEAVY_ROW_TABLES = {"log_lines", "wire_messages"}
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool | None = None) -> DataFrame:
+    """A batch read of one table, columns in declared order and types.
+
+    With ``spread`` (default for tables with heavy per-row work), a scan that
+    yields fewer partitions than the cluster has cores (a small file in a single
+    row group) is dealt round-robin over the cores. A large input already has
+    more scan partitions than cores and is left as it is.
+    """
     df = spark.read.parquet(table_path(tables_dir, name))
     schema = TABLES.get(name)
-    return _conform(df, schema) if schema is not None else df
+    df = _conform(df, schema) if schema is not None else df
+    if spread is None:
+        spread = name in HEAVY_ROW_TABLES
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
