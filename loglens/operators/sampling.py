@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,11 @@ class Pools:
     weighted: DataFrame  # field, bucket, start, cnt, value
     totals: DataFrame    # field, total, width
 
+    def cache(self) -> "Pools":
+        """Keep the indexed pools for repeated draws (their size is the distinct values)."""
+        return Pools(*(df.persist(StorageLevel.MEMORY_AND_DISK)
+                       for df in (self.uniform, self.sizes, self.weighted, self.totals)))
+
 
 def long_values(df: DataFrame, fields: list[str], field_col: str = "field",
                 value_col: str = "value") -> DataFrame:
@@ -46,11 +52,20 @@ def long_values(df: DataFrame, fields: list[str], field_col: str = "field",
             .filter(F.col(value_col).isNotNull()))
 
 
+def count_values(values: DataFrame, field_col: str = "field", value_col: str = "value") -> DataFrame:
+    """Rows per distinct ``field, value`` (map-side combined): ``field, value, cnt``."""
+    return (values.groupBy(field_col, value_col).agg(F.count(F.lit(1)).alias("cnt"))
+            .withColumnRenamed(field_col, "field").withColumnRenamed(value_col, "value"))
+
+
 def build_pools(values: DataFrame, blocks: int = DEFAULT_BLOCKS, field_col: str = "field",
                 value_col: str = "value") -> Pools:
     """Index the ``field, value`` rows (duplicates count toward weights)."""
-    counted = (values.groupBy(field_col, value_col).agg(F.count(F.lit(1)).alias("cnt"))
-               .withColumnRenamed(field_col, "field").withColumnRenamed(value_col, "value"))
+    return pools_from_counts(count_values(values, field_col, value_col), blocks)
+
+
+def pools_from_counts(counted: DataFrame, blocks: int = DEFAULT_BLOCKS) -> Pools:
+    """Index pools from ``field, value, cnt`` counts."""
     keyed = (counted.withColumn("_h", F.xxhash64(F.col("value")))
              .withColumn("_b", F.pmod("_h", F.lit(blocks))))
     block_stats = keyed.groupBy("field", "_b").agg(F.count(F.lit(1)).alias("_n"),

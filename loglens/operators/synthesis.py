@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from loglens.functions.draws import choice, uniform_int, uniform_real
 from loglens.operators.ordering import blocked_running_sum
-from loglens.operators.sampling import DEFAULT_BLOCKS, Pools, build_pools, long_values, sample_values
+from dataclasses import dataclass
+
+from loglens.operators.sampling import (DEFAULT_BLOCKS, Pools, count_values, long_values,
+                                        pools_from_counts, sample_values)
 from loglens.schemas import INCIDENT_TYPES, LABELLED_COLUMNS, NORMAL_CATEGORY
 
 UNIFORM_FIELDS = ["ip", "path", "status", "referrer", "user_agent"]
@@ -38,10 +41,36 @@ def _rows(spark, n: int, name: str, rows_per_partition: int = 1 << 20) -> DataFr
     return spark.range(1, n + 1, 1, parts).select(F.col("id").alias(name))
 
 
-def _size_bounds(log: DataFrame) -> Column:
-    """Scalar struct (lo, hi, latest) over non-null sizes and all times."""
-    return log.select(F.struct(F.min("size").alias("lo"), F.max("size").alias("hi"),
-                               F.max("time").alias("latest"))).scalar()
+@dataclass
+class Profile:
+    """What draws need from a pool log: indexed value pools and the bounds
+    ``struct(lo, hi, latest)`` (size range over non-null sizes, latest time)."""
+
+    pools: Pools
+    bounds: Column
+
+    def cache(self) -> "Profile":
+        return Profile(self.pools.cache(), self.bounds)
+
+
+def profile(log: DataFrame, pool_fields: list[str], weighted_time: bool = False,
+            blocks: int = DEFAULT_BLOCKS) -> Profile:
+    """Profile a pool log in one scan: one count per ``field, value`` feeds both
+    the pools and the bounds (sizes and times ride along as extra fields)."""
+    values = long_values(log, pool_fields).unionByName(
+        log.select(F.lit("_size").alias("field"), F.col("size").cast("string").alias("value"))
+        .unionByName(log.select(F.lit("time").alias("field"),
+                                F.unix_micros("time").cast("string").alias("value")))
+        .filter(F.col("value").isNotNull()))
+    counted = count_values(values)
+    keep = pool_fields + (["time"] if weighted_time else [])
+    pools = pools_from_counts(counted.filter(F.col("field").isin(keep)), blocks)
+    size = F.when(F.col("field") == "_size", F.col("value").cast("bigint"))
+    time = F.when(F.col("field") == "time", F.col("value").cast("bigint"))
+    bounds = counted.filter(F.col("field").isin("_size", "time")).select(F.struct(
+        F.min(size).alias("lo"), F.max(size).alias("hi"),
+        F.timestamp_micros(F.max(time)).alias("latest"))).scalar()
+    return Profile(pools, bounds)
 
 
 def _add_micros(ts: Column, micros: Column) -> Column:
@@ -62,7 +91,8 @@ def synthesize_traffic(seed_log: DataFrame, n: int = 10000, seed: int = 42,
     seed's size range.
     """
     spark = seed_log.sparkSession
-    b = _size_bounds(seed_log)
+    prof = profile(seed_log, UNIFORM_FIELDS + ["method"], blocks=blocks)
+    b = prof.bounds
     rows = _rows(spark, n, "row_id")
     gapped = rows.withColumn("gap_ms", uniform_int(seed, ["row_id"], "gap", 100, 500))
     clocked = blocked_running_sum(gapped, [], "row_id", "gap_ms", "elapsed_ms", block_size)
@@ -70,7 +100,7 @@ def synthesize_traffic(seed_log: DataFrame, n: int = 10000, seed: int = 42,
         "row_id",
         _add_micros(b.getField("latest"), F.col("elapsed_ms") * 1000).alias("time"),
         uniform_int(seed, ["row_id"], "size", b.getField("lo"), b.getField("hi")).alias("size"))
-    pools = build_pools(long_values(seed_log, UNIFORM_FIELDS + ["method"]), blocks=blocks)
+    pools = prof.pools
     fields = UNIFORM_FIELDS + ["method"]
     req = rows.select("row_id", F.explode(F.array(*[F.lit(f) for f in fields])).alias("field"))
     drawn = _pivot_values(sample_values(req, pools, seed, ["row_id"], {"method"}, stream="normal"),
@@ -81,17 +111,13 @@ def synthesize_traffic(seed_log: DataFrame, n: int = 10000, seed: int = 42,
                       F.lit(NORMAL_CATEGORY).alias("category"))
 
 
-def incident_pools(pool_log: DataFrame, blocks: int = DEFAULT_BLOCKS) -> Pools:
-    """Pools of the request fields plus row-weighted request times."""
-    values = long_values(pool_log, INCIDENT_FIELDS).unionByName(
-        pool_log.select(F.lit("time").alias("field"),
-                        F.unix_micros("time").cast("string").alias("value"))
-        .filter(F.col("value").isNotNull()))
-    return build_pools(values, blocks=blocks)
+def incident_profile(pool_log: DataFrame, blocks: int = DEFAULT_BLOCKS) -> Profile:
+    """Pools of the request fields plus row-weighted request times, and bounds."""
+    return profile(pool_log, INCIDENT_FIELDS, weighted_time=True, blocks=blocks)
 
 
 def draw_incidents(pool_log: DataFrame, k: int = 1000, seed: int = 42,
-                   pools: Pools | None = None, blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+                   prof: Profile | None = None, blocks: int = DEFAULT_BLOCKS) -> DataFrame:
     """``k`` incidents (``incident_id`` 1..k), each with a type and a base request.
 
     The type is uniform over the six incident types; the time is that of a
@@ -99,8 +125,8 @@ def draw_incidents(pool_log: DataFrame, k: int = 1000, seed: int = 42,
     over distinct pool values; size is uniform over the pool's size range.
     """
     spark = pool_log.sparkSession
-    pools = pools or incident_pools(pool_log, blocks)
-    b = _size_bounds(pool_log)
+    prof = prof or incident_profile(pool_log, blocks)
+    pools, b = prof.pools, prof.bounds
     ids = _rows(spark, k, "incident_id")
     fields = INCIDENT_FIELDS + ["time"]
     req = ids.select("incident_id", F.explode(F.array(*[F.lit(f) for f in fields])).alias("field"))
@@ -115,7 +141,7 @@ def draw_incidents(pool_log: DataFrame, k: int = 1000, seed: int = 42,
                       "referrer", "user_agent")
 
 
-def _burst(incidents: DataFrame, pools: Pools, pool_log: DataFrame, seed: int, kind: str,
+def _burst(incidents: DataFrame, prof: Profile, seed: int, kind: str,
            rows: tuple[int, int], gap: tuple[int, int], gap_unit_ms: int,
            repeat_last: bool) -> DataFrame:
     """Expand incidents of one type into bursts of rows with their own clock."""
@@ -142,11 +168,11 @@ def _burst(incidents: DataFrame, pools: Pools, pool_log: DataFrame, seed: int, k
         size = uniform_int(seed, keys, f"{kind}:size", 0, 200).cast("bigint")
     else:
         fields = BURST_FIELDS + ["status"]
-        b = _size_bounds(pool_log)
+        b = prof.bounds
         status = F.col("status").cast("int")
         size = uniform_int(seed, keys, f"{kind}:size", b.getField("lo"), b.getField("hi"))
     req = rows_df.select(*keys, F.explode(F.array(*[F.lit(f) for f in fields])).alias("field"))
-    drawn = _pivot_values(sample_values(req, pools, seed, keys, stream=kind), keys, fields)
+    drawn = _pivot_values(sample_values(req, prof.pools, seed, keys, stream=kind), keys, fields)
     out = rows_df.join(drawn, keys).select(
         *keys, "ip", "time", "method", "path", status.alias("status"), size.alias("size"),
         "referrer", "user_agent", F.lit(1).alias("anomalous"), F.lit(kind).alias("category"))
@@ -158,22 +184,22 @@ def _burst(incidents: DataFrame, pools: Pools, pool_log: DataFrame, seed: int, k
     return out
 
 
-def inject_error_spike(incidents: DataFrame, pools: Pools, pool_log: DataFrame, seed: int = 42,
+def inject_error_spike(incidents: DataFrame, prof: Profile, seed: int = 42,
                        repeat_last: bool = False) -> DataFrame:
     """5..10 rows per incident, gaps of 0..60 s, error statuses, sizes 0..200."""
-    return _burst(incidents, pools, pool_log, seed, "error_spike", (5, 10), (0, 60), 1000, repeat_last)
+    return _burst(incidents, prof, seed, "error_spike", (5, 10), (0, 60), 1000, repeat_last)
 
 
-def inject_ddos(incidents: DataFrame, pools: Pools, pool_log: DataFrame, seed: int = 42,
+def inject_ddos(incidents: DataFrame, prof: Profile, seed: int = 42,
                 repeat_last: bool = False) -> DataFrame:
     """30..100 rows per incident within seconds (gaps 0..2000 ms), every field redrawn."""
-    return _burst(incidents, pools, pool_log, seed, "ddos", (30, 100), (0, 2000), 1, repeat_last)
+    return _burst(incidents, prof, seed, "ddos", (30, 100), (0, 2000), 1, repeat_last)
 
 
-def inject_slow_burst(incidents: DataFrame, pools: Pools, pool_log: DataFrame, seed: int = 42,
+def inject_slow_burst(incidents: DataFrame, prof: Profile, seed: int = 42,
                       repeat_last: bool = False) -> DataFrame:
     """30..100 rows per incident spread over hours (gaps 60..600 s)."""
-    return _burst(incidents, pools, pool_log, seed, "slow_burst", (30, 100), (60, 600), 1000, repeat_last)
+    return _burst(incidents, prof, seed, "slow_burst", (30, 100), (60, 600), 1000, repeat_last)
 
 
 def _single(incidents: DataFrame, kind: str, **overrides: Column) -> DataFrame:
@@ -184,9 +210,9 @@ def _single(incidents: DataFrame, kind: str, **overrides: Column) -> DataFrame:
                       F.lit(1).alias("anomalous"), F.lit(kind).alias("category"))
 
 
-def inject_size_anomaly(incidents: DataFrame, pool_log: DataFrame, seed: int = 42) -> DataFrame:
+def inject_size_anomaly(incidents: DataFrame, prof: Profile, seed: int = 42) -> DataFrame:
     """One row per incident with size uniform in [max, floor(max * f)], f in [2, 5]."""
-    hi = _size_bounds(pool_log).getField("hi")
+    hi = prof.bounds.getField("hi")
     f = F.lit(2.0) + F.lit(3.0) * uniform_real(seed, ["incident_id"], "size_anomaly:factor")
     top = F.floor(hi * f).cast("bigint")
     size = uniform_int(seed, ["incident_id"], "size_anomaly:size", hi, top)
@@ -206,14 +232,14 @@ def inject_cross_field(incidents: DataFrame, seed: int = 42) -> DataFrame:
                    status=choice(seed, ["incident_id"], "cross_field:status", CROSS_FIELD_STATUSES))
 
 
-def inject_all(incidents: DataFrame, pools: Pools, pool_log: DataFrame, seed: int = 42,
+def inject_all(incidents: DataFrame, prof: Profile, seed: int = 42,
                repeat_last: bool = True) -> DataFrame:
     """Rows of all six incident types as labelled rows."""
     parts = [
-        inject_error_spike(incidents, pools, pool_log, seed, repeat_last),
-        inject_ddos(incidents, pools, pool_log, seed, repeat_last),
-        inject_slow_burst(incidents, pools, pool_log, seed, repeat_last),
-        inject_size_anomaly(incidents, pool_log, seed),
+        inject_error_spike(incidents, prof, seed, repeat_last),
+        inject_ddos(incidents, prof, seed, repeat_last),
+        inject_slow_burst(incidents, prof, seed, repeat_last),
+        inject_size_anomaly(incidents, prof, seed),
         inject_false_positive(incidents),
         inject_cross_field(incidents, seed),
     ]
@@ -240,7 +266,7 @@ def build_training_set(requests: DataFrame, n: int = 10000, k: int = 25, seed: i
     The result is ordered by time.
     """
     normal = synthesize_traffic(requests, n, seed, blocks).select(*LABELLED_COLUMNS).checkpoint(eager=True)
-    pools = incident_pools(normal, blocks)
-    incidents = draw_incidents(normal, k, seed, pools)
-    anomalies = inject_all(incidents, pools, normal, seed, repeat_last)
+    prof = incident_profile(normal, blocks).cache()
+    incidents = draw_incidents(normal, k, seed, prof).checkpoint(eager=True)
+    anomalies = inject_all(incidents, prof, seed, repeat_last)
     return append_anomalies(normal, anomalies).orderBy("time")

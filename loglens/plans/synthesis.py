@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from loglens.operators import parsing, render, synthesis
 from loglens.plans._io import out_folder, table
-from loglens.schemas import LABELLED, LABELLED_COLUMNS, REQUEST_COLUMNS
-from loglens.sources.csv import read_labelled_csv, write_labelled_csv
+from loglens.schemas import LABELLED_COLUMNS, REQUEST_COLUMNS
+from loglens.sources.csv import write_labelled_csv
 from loglens.sources.logs import write_log_lines
 
 REPLAY_OFFSET = "+0330"
@@ -30,40 +30,40 @@ def draw_incidents(spark: SparkSession, tables_dir: str, k: int = 1000, seed: in
 
 def _incidents(spark: SparkSession, tables_dir: str, k: int, seed: int):
     pool = _normal_pool(spark, tables_dir)
-    pools = synthesis.incident_pools(pool)
-    return pool, pools, synthesis.draw_incidents(pool, k, seed, pools)
+    prof = synthesis.incident_profile(pool)
+    return prof, synthesis.draw_incidents(pool, k, seed, prof)
 
 
 def inject_error_spike(spark: SparkSession, tables_dir: str, k: int = 1000, seed: int = 42,
                        repeat_last: bool = False) -> DataFrame:
-    pool, pools, inc = _incidents(spark, tables_dir, k, seed)
-    return synthesis.inject_error_spike(inc, pools, pool, seed, repeat_last)
+    prof, inc = _incidents(spark, tables_dir, k, seed)
+    return synthesis.inject_error_spike(inc, prof, seed, repeat_last)
 
 
 def inject_ddos(spark: SparkSession, tables_dir: str, k: int = 1000, seed: int = 42,
                 repeat_last: bool = False) -> DataFrame:
-    pool, pools, inc = _incidents(spark, tables_dir, k, seed)
-    return synthesis.inject_ddos(inc, pools, pool, seed, repeat_last)
+    prof, inc = _incidents(spark, tables_dir, k, seed)
+    return synthesis.inject_ddos(inc, prof, seed, repeat_last)
 
 
 def inject_slow_burst(spark: SparkSession, tables_dir: str, k: int = 1000, seed: int = 42,
                       repeat_last: bool = False) -> DataFrame:
-    pool, pools, inc = _incidents(spark, tables_dir, k, seed)
-    return synthesis.inject_slow_burst(inc, pools, pool, seed, repeat_last)
+    prof, inc = _incidents(spark, tables_dir, k, seed)
+    return synthesis.inject_slow_burst(inc, prof, seed, repeat_last)
 
 
 def inject_size_anomaly(spark: SparkSession, tables_dir: str, k: int = 1000, seed: int = 42) -> DataFrame:
-    pool, _, inc = _incidents(spark, tables_dir, k, seed)
-    return synthesis.inject_size_anomaly(inc, pool, seed)
+    prof, inc = _incidents(spark, tables_dir, k, seed)
+    return synthesis.inject_size_anomaly(inc, prof, seed)
 
 
 def inject_false_positive(spark: SparkSession, tables_dir: str, k: int = 1000, seed: int = 42) -> DataFrame:
-    _, _, inc = _incidents(spark, tables_dir, k, seed)
+    _, inc = _incidents(spark, tables_dir, k, seed)
     return synthesis.inject_false_positive(inc)
 
 
 def inject_cross_field(spark: SparkSession, tables_dir: str, k: int = 1000, seed: int = 42) -> DataFrame:
-    _, _, inc = _incidents(spark, tables_dir, k, seed)
+    _, inc = _incidents(spark, tables_dir, k, seed)
     return synthesis.inject_cross_field(inc, seed)
 
 
@@ -82,16 +82,17 @@ def build_training_set(spark: SparkSession, tables_dir: str, n: int = 10000, k:
 
     Writes under ``out_dir``: ``labelled/`` (quoted CSV with header),
     ``normal.log/`` and ``full.log/`` (access-log text in time order) and
-    ``replay/`` (the full log without labels, CSV). The labelled CSV is written
-    once and every other output is derived from it, so the generator runs once.
+    ``replay/`` (the full log without labels, CSV). The generator runs once.
     """
     base = out_folder(spark, out_dir, "training-set")
     requests = parsing.parsed_requests(table(spark, tables_dir, "log_lines"))
-    labelled = synthesis.build_training_set(requests, n, k, seed, repeat_last)
-    write_labelled_csv(labelled.select(*LABELLED_COLUMNS), f"{base}/labelled")
-    written = read_labelled_csv(spark, f"{base}/labelled", LABELLED)
-    lines = written.select("time", "anomalous", render.render_line(REPLAY_OFFSET).alias("line"))
-    write_log_lines(lines.filter(F.col("anomalous") == 0), f"{base}/normal.log", order_by=["time"])
-    write_log_lines(lines, f"{base}/full.log", order_by=["time"])
-    write_labelled_csv(written.select(*REQUEST_COLUMNS).orderBy("time"), f"{base}/replay")
-    return written.orderBy("time")
+    # Generated and sorted once; the checkpoint keeps the time-ordered partitions,
+    # so every write below lists rows in time order without sorting again.
+    labelled = synthesis.build_training_set(requests, n, k, seed, repeat_last) \
+        .select(*LABELLED_COLUMNS).checkpoint(eager=True)
+    write_labelled_csv(labelled, f"{base}/labelled")
+    lines = labelled.select("anomalous", render.render_line(REPLAY_OFFSET).alias("line"))
+    write_log_lines(lines.filter(F.col("anomalous") == 0), f"{base}/normal.log")
+    write_log_lines(lines, f"{base}/full.log")
+    write_labelled_csv(labelled.select(*REQUEST_COLUMNS), f"{base}/replay")
+    return labelled

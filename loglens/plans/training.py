@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loglens.operators import evaluation, features, models, parsing
 from loglens.plans._io import out_folder, table
 from loglens.schemas import LABELLED_COLUMNS
+from loglens.sources.tables import spread_to_cores
 
 BINARY_MODELS = ["rf_binary", "lr_binary", "gbt_binary", "mlp_binary"]
 MULTICLASS_MODELS = ["rf_multiclass", "lr_multiclass", "mlp_multiclass"]
@@ -15,7 +16,7 @@ SPLIT_SEED = 42
 
 
 def _split(labelled: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
-    tagged = features.split_train_test(labelled, seed=seed)
+    tagged = features.split_train_test(spread_to_cores(labelled), seed=seed)
     train = tagged.filter(F.col("part") == "train").drop("part")
     test = tagged.filter(F.col("part") == "test").drop("part")
     return train, test

@@ -40,10 +40,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool | N
     df = _conform(df, schema) if schema is not None else df
     if spread is None:
         spread = name in HEAVY_ROW_TABLES
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+    return spread_to_cores(df) if spread else df
+
+
+def spread_to_cores(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over the cores when there are fewer partitions than cores.
+
+    Only small inputs (a single row group, a filtered sample) are affected; a
+    large input already has more partitions than cores and is returned as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
 
 

@@ -53,15 +53,15 @@ def test_same_rows_under_any_partitioning(spark, seed_log):
 
 
 def test_incidents_and_injections(spark, seed_log):
-    pools = synthesis.incident_pools(seed_log)
-    inc = synthesis.draw_incidents(seed_log, k=300, seed=2, pools=pools).cache()
+    prof = synthesis.incident_profile(seed_log)
+    inc = synthesis.draw_incidents(seed_log, k=300, seed=2, prof=prof).cache()
     pdf = inc.toPandas()
     assert sorted(pdf.incident_id) == list(range(1, 301))
     assert set(pdf.type) == set(synthesis.INCIDENT_TYPES)
     assert set(pdf.time) <= set(seed_log.toPandas().time)
     assert set(pdf.method) == {"GET", "POST"}
 
-    spikes = synthesis.inject_error_spike(inc, pools, seed_log, seed=2, repeat_last=True).toPandas()
+    spikes = synthesis.inject_error_spike(inc, prof, seed=2, repeat_last=True).toPandas()
     per = spikes.groupby("incident_id").seq.max()
     assert per.between(6, 11).all()
     assert set(spikes.status) <= set(synthesis.ERROR_SPIKE_STATUSES)
@@ -73,14 +73,14 @@ def test_incidents_and_injections(spark, seed_log):
         last, copy = g.iloc[-2], g.iloc[-1]
         assert (last.drop("seq") == copy.drop("seq")).all()
 
-    slow = synthesis.inject_slow_burst(inc, pools, seed_log, seed=2).toPandas()
+    slow = synthesis.inject_slow_burst(inc, prof, seed=2).toPandas()
     span = slow.groupby("incident_id").time.agg(lambda t: (t.max() - t.min()).total_seconds())
     counts = slow.groupby("incident_id").seq.max()
     assert counts.between(30, 100).all()
     assert (span <= 60000).all()
 
     hi = seed_log.agg(F.max("size")).first()[0]
-    sizes = synthesis.inject_size_anomaly(inc, seed_log, seed=2).toPandas()["size"]
+    sizes = synthesis.inject_size_anomaly(inc, prof, seed=2).toPandas()["size"]
     assert sizes.between(hi, 5 * hi).all()
 
     cross = synthesis.inject_cross_field(inc, seed=2).join(inc.select("incident_id", F.col("referrer").alias("r0"),
