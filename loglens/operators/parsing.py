@@ -130,8 +130,8 @@ def quarantine_malformed_lines(lines: DataFrame, value_col: str = "value") -> Da
     staged, g = _staged(lines, value_col, TRAINING_LINE, list(lines.columns))
     time = clf_time(g[TRAINING_GROUPS["time_text"]])
     reason = F.when(~g.matched, F.lit("unmatched")).when(time.isNull(), F.lit("bad_time"))
-    return (staged.select(*lines.columns, reason.alias("reason"))
-            .filter(F.col("reason").isNotNull()))
+    row = F.struct(*[F.col(c) for c in lines.columns], reason.alias("reason"))
+    return staged.select(F.inline(F.when(reason.isNotNull(), F.array(row))))
 
 
 def parsed_requests(lines: DataFrame, value_col: str = "value") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,10 +84,18 @@ def _fit_all(spark: SparkSession, tables_dir: str, names: list[str], out_dir: st
     test = test.checkpoint(eager=True)
     fit = models.fit_feature_stages(train, target)
     base = out_folder(spark, out_dir, f"{target}-models")
-    preds = None
-    for name in names:
+
+    def fit_and_save(name: str):
         artifact = models.fit_classifier(name, fit, train)
         models.save_artifact(artifact, f"{base}/{name}")
+        return name, artifact
+
+    # Each fit is a chain of small iterative jobs; submitting the fits from
+    # parallel threads lets the scheduler overlap them instead of idling cores.
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        fitted = list(pool.map(fit_and_save, names))
+    preds = None
+    for name, artifact in fitted:
         p = models.test_predictions(artifact, fit, test).select(
             F.lit(name).alias("model"), "label", "prediction", "probability")
         preds = p if preds is None else preds.unionByName(p)
