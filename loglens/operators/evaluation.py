@@ -136,15 +136,24 @@ def multiclass_metrics_from_pairs(pairs: DataFrame, keys: list[str]) -> DataFram
     """Accuracy and support-weighted precision, recall and F1 from
     ``keys..., label, prediction, n`` counts.
 
-    A class never predicted has precision 0; F1 is 0 when precision and recall
-    are both 0; predicted classes absent from the labels add nothing.
+    Each pair count is credited to its true class (labelled, correct) and to its
+    predicted class (predicted) in one aggregation, so no join is needed. A class
+    never predicted has precision 0; F1 is 0 when precision and recall are both
+    0; predicted classes absent from the labels add nothing.
     """
-    true_side = pairs.groupBy(*keys, "label").agg(
-        F.sum("n").alias("labelled"),
-        F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)).alias("correct"))
-    pred_side = pairs.groupBy(*keys, F.col("prediction").alias("label")).agg(F.sum("n").alias("predicted"))
-    per_class = true_side.join(pred_side, [*keys, "label"], "left")
-    p = _ratio(F.col("correct"), F.coalesce(F.col("predicted"), F.lit(0)))
+    hit = F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(F.lit(0))
+    zero = F.lit(0).cast("bigint")
+    credits = F.array(
+        F.struct(F.col("label").alias("cls"), F.col("n").cast("bigint").alias("labelled"),
+                 hit.cast("bigint").alias("correct"), zero.alias("predicted")),
+        F.struct(F.col("prediction").alias("cls"), zero.alias("labelled"), zero.alias("correct"),
+                 F.col("n").cast("bigint").alias("predicted")))
+    per_class = (pairs.select(*keys, F.inline(credits))
+                 .groupBy(*keys, "cls").agg(F.sum("labelled").alias("labelled"),
+                                            F.sum("correct").alias("correct"),
+                                            F.sum("predicted").alias("predicted"))
+                 .filter(F.col("labelled") > 0))
+    p = _ratio(F.col("correct"), F.col("predicted"))
     r = _ratio(F.col("correct"), F.col("labelled"))
     per_class = per_class.select(*keys, "labelled", "correct", p.alias("p"), r.alias("r"),
                                  _ratio(F.lit(2.0) * p * r, p + r).alias("f"))

@@ -81,8 +81,13 @@ def parse_event_time(events: DataFrame) -> DataFrame:
 
 
 def drop_untimed(events: DataFrame) -> DataFrame:
-    """Keep messages with a valid event time (late and replayed rows stay)."""
-    return events.filter(F.col("event_time").isNotNull())
+    """Keep messages with a valid event time (late and replayed rows stay).
+
+    Rows are emitted through a generator rather than a filter: a filter would be
+    pushed below the decoding projection and parse each message's JSON twice.
+    """
+    row = F.struct(*[F.col(c) for c in events.columns])
+    return events.select(F.inline(F.when(F.col("event_time").isNotNull(), F.array(row))))
 
 
 def to_model_schema(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -125,6 +130,8 @@ def wire_to_model_log(raw: DataFrame, keep: list[str] | None = None) -> DataFram
     """Decoded, timed, renamed and defaulted rows: exactly what the scorers score."""
     keep = POSITION if keep is None else keep
     d = decode_envelope(raw, keep=[c for c in keep if c in raw.columns])
-    timed = drop_untimed(parse_event_time(d))
+    needed = [*keep, "ip_address", "event_time", "request_type", "request_arg", "status_code",
+              "response_size", "referrer", "user_agent"]
+    timed = drop_untimed(parse_event_time(d).select(*needed))
     m = default_numerics(to_model_schema(timed, keep=keep))
     return add_unix_time(m).select(*keep, *MODEL_LOG_COLUMNS)

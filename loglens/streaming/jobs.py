@@ -140,8 +140,8 @@ def run_streams_on_one_source(spark: SparkSession, tables_dir: str, out_dir: str
     base = out_folder(spark, out_dir, "two-streams")
     raw = _stream(spark, tables_dir, "wire_messages")
     parsed = P.parsed_events(raw)
-    timed = wire.drop_untimed(wire.parse_event_time(wire.decode_envelope(raw, keep=wire.POSITION))) \
-        .select(*wire.POSITION, "event_time")
+    timed = wire.drop_untimed(wire.parse_event_time(wire.decode_envelope(raw, keep=wire.POSITION))
+                              .select(*wire.POSITION, "event_time"))
     q1 = P.to_files(parsed, f"{base}/parsed", f"{base}/checkpoint-parsed", name="parsed")
     q2 = P.to_files(timed, f"{base}/timed", f"{base}/checkpoint-timed", name="timed")
     try:
