@@ -46,10 +46,6 @@ def matches(line: Column, pattern: str) -> Column:
     return F.coalesce(line.rlike(pattern), F.lit(False))
 
 
-def group(line: Column, pattern: str, index: int) -> Column:
-    return F.regexp_extract(line, pattern, index)
-
-
 # Separator of packed groups: NUL, which printable log text does not hold.
 _SEP = "\u0000"
 

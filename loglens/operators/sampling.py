@@ -43,6 +43,10 @@ class Pools:
         return Pools(*(df.persist(StorageLevel.MEMORY_AND_DISK)
                        for df in (self.uniform, self.sizes, self.weighted, self.totals)))
 
+    def unpersist(self) -> None:
+        for df in (self.uniform, self.sizes, self.weighted, self.totals):
+            df.unpersist()
+
 
 def long_values(df: DataFrame, fields: list[str], field_col: str = "field",
                 value_col: str = "value") -> DataFrame:

@@ -263,10 +263,13 @@ def build_training_set(requests: DataFrame, n: int = 10000, k: int = 25, seed: i
     synthetic normal rows, which are checkpointed once because pools, incidents
     and the final union all read them. With ``repeat_last`` every burst ends with
     an exact copy of its last row, as in the labelled logs this mirrors.
-    The result is ordered by time.
+    The result is ordered by time and materialized once in the checkpoint
+    folder, keeping its time-ordered partitions.
     """
     normal = synthesize_traffic(requests, n, seed, blocks).select(*LABELLED_COLUMNS).checkpoint(eager=True)
     prof = incident_profile(normal, blocks).cache()
     incidents = draw_incidents(normal, k, seed, prof).checkpoint(eager=True)
     anomalies = inject_all(incidents, prof, seed, repeat_last)
-    return append_anomalies(normal, anomalies).orderBy("time")
+    out = append_anomalies(normal, anomalies).orderBy("time").checkpoint(eager=True)
+    prof.pools.unpersist()
+    return out

@@ -86,10 +86,9 @@ def build_training_set(spark: SparkSession, tables_dir: str, n: int = 10000, k:
     """
     base = out_folder(spark, out_dir, "training-set")
     requests = parsing.parsed_requests(table(spark, tables_dir, "log_lines"))
-    # Generated and sorted once; the checkpoint keeps the time-ordered partitions,
-    # so every write below lists rows in time order without sorting again.
-    labelled = synthesis.build_training_set(requests, n, k, seed, repeat_last) \
-        .select(*LABELLED_COLUMNS).checkpoint(eager=True)
+    # Generated and sorted once; the checkpointed result keeps its time-ordered
+    # partitions, so every write below lists rows in time order without sorting again.
+    labelled = synthesis.build_training_set(requests, n, k, seed, repeat_last)
     write_labelled_csv(labelled, f"{base}/labelled")
     lines = labelled.select("anomalous", render.render_line(REPLAY_OFFSET).alias("line"))
     write_log_lines(lines.filter(F.col("anomalous") == 0), f"{base}/normal.log")

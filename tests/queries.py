@@ -1,6 +1,6 @@
 """Query names and the jobs that compute them, for tests."""
 
-from loglens.plans import evaluation, features, logs, profile, subscribers, synthesis, training, wire
+from loglens.plans import evaluation, features, logs, profile, subscribers, wire
 from loglens.streaming import jobs as streams
 
 BATCH = {
@@ -58,5 +58,3 @@ STREAMING = {
     "windowed_traffic_counts": streams.windowed_traffic_counts,
     "run_streams_on_one_source": streams.run_streams_on_one_source,
 }
-
-UNUSED = (synthesis, training)

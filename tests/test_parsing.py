@@ -103,3 +103,15 @@ def test_render_is_independent_of_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after and "[01/Mar/2026:19:00:00 -0500]" in before
+
+
+def test_text_log_files_and_malformed_filter(spark, scratch):
+    from loglens.sources.logs import read_log_files, trim_lines, write_log_lines
+
+    path = scratch("text-log")
+    lines = spark.createDataFrame([(BASE,), ("not a log line",), ("  " + BASE + "\r",)], "line string")
+    write_log_lines(lines, path)
+    read = read_log_files(spark, path)
+    assert read.count() == 3 and read.filter("source LIKE '%part-%'").count() == 3
+    assert parsing.drop_malformed(read).count() == 2
+    assert {r.line for r in trim_lines(read).collect()} == {BASE, "not a log line"}

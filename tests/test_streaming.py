@@ -1,6 +1,5 @@
 """Streams equal batches, survive a restart, and count late rows."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
