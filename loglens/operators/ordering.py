@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.session import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition index << 33 | row in partition
 
 
@@ -49,7 +51,7 @@ def _blocked(df: DataFrame, keys: list[Column], partitions: int | None) -> DataF
         *df.columns,
         F.shiftright("_rid", _LOCAL_BITS).alias("_blk"),
         F.col("_rid").bitwiseAND((1 << _LOCAL_BITS) - 1).alias("_loc"))
-    return numbered.checkpoint(eager=True)
+    return materialize(numbered)
 
 
 def with_positions(df: DataFrame, order: list, partition_by: list[str] | None = None,

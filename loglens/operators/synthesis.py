@@ -10,16 +10,17 @@ block-wise running sum, and each incident's clock is folded inside its own row
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.draws import choice, uniform_int, uniform_real
 from loglens.operators.ordering import blocked_running_sum
-from dataclasses import dataclass
-
 from loglens.operators.sampling import (DEFAULT_BLOCKS, Pools, count_values, long_values,
                                         pools_from_counts, sample_values)
 from loglens.schemas import INCIDENT_TYPES, LABELLED_COLUMNS, NORMAL_CATEGORY
+from loglens.session import materialize
 
 UNIFORM_FIELDS = ["ip", "path", "status", "referrer", "user_agent"]
 INCIDENT_FIELDS = ["ip", "method", "path", "status", "referrer", "user_agent"]
@@ -266,10 +267,10 @@ def build_training_set(requests: DataFrame, n: int = 10000, k: int = 25, seed: i
     The result is ordered by time and materialized once in the checkpoint
     folder, keeping its time-ordered partitions.
     """
-    normal = synthesize_traffic(requests, n, seed, blocks).select(*LABELLED_COLUMNS).checkpoint(eager=True)
+    normal = materialize(synthesize_traffic(requests, n, seed, blocks).select(*LABELLED_COLUMNS))
     prof = incident_profile(normal, blocks).cache()
-    incidents = draw_incidents(normal, k, seed, prof).checkpoint(eager=True)
+    incidents = materialize(draw_incidents(normal, k, seed, prof))
     anomalies = inject_all(incidents, prof, seed, repeat_last)
-    out = append_anomalies(normal, anomalies).orderBy("time").checkpoint(eager=True)
+    out = materialize(append_anomalies(normal, anomalies).orderBy("time"))
     prof.pools.unpersist()
     return out

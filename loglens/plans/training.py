@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loglens.operators import evaluation, features, models, parsing
 from loglens.plans._io import out_folder, table
 from loglens.schemas import LABELLED_COLUMNS
+from loglens.session import materialize
 from loglens.sources.tables import spread_to_cores
 
 BINARY_MODELS = ["rf_binary", "lr_binary", "gbt_binary", "mlp_binary"]
@@ -80,8 +81,8 @@ def _fit_all(spark: SparkSession, tables_dir: str, names: list[str], out_dir: st
         unknown = unknown_test_categories(train, test)
         if unknown:
             raise ValueError(f"test categories unknown to the label index: {unknown}")
-    train = train.checkpoint(eager=True)
-    test = test.checkpoint(eager=True)
+    train = materialize(train)
+    test = materialize(test)
     fit = models.fit_feature_stages(train, target)
     base = out_folder(spark, out_dir, f"{target}-models")
 
@@ -105,7 +106,7 @@ def _fit_all(spark: SparkSession, tables_dir: str, names: list[str], out_dir: st
 def train_binary_classifiers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Four binary classifiers: fit, save, evaluate on the held-out fifth, write the comparison."""
     preds, base = _fit_all(spark, tables_dir, BINARY_MODELS, out_dir)
-    preds = preds.checkpoint(eager=True)
+    preds = materialize(preds)
     counts = evaluation.metrics_from_counts(evaluation.confusion_counts(preds, ["model"]), ["model"])
     auc = evaluation.area_under_roc_exact(evaluation.score_counts(preds, ["model"]), ["model"])
     table_ = counts.join(auc.select("model", "auc"), "model", "left").select(
@@ -117,7 +118,7 @@ def train_binary_classifiers(spark: SparkSession, tables_dir: str, out_dir: str
 def train_multiclass_classifiers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Three seven-class classifiers: fit, save, evaluate on the held-out fifth, write the comparison."""
     preds, base = _fit_all(spark, tables_dir, MULTICLASS_MODELS, out_dir)
-    preds = preds.checkpoint(eager=True)
+    preds = materialize(preds)
     pairs = preds.groupBy("model", "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
     metrics = evaluation.multiclass_metrics_from_pairs(pairs, ["model"])
     predicted = preds.groupBy("model").agg(F.count_distinct("prediction").cast("int").alias("predicted_classes"))

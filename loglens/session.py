@@ -7,9 +7,10 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -36,19 +37,43 @@ def build_session(app_name: str = "loglens", master: str | None = None,
     return builder.getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session, or an error."""
+    """The shared checkpoint folder named by the session.
+
+    On a cluster it must be set (``spark.checkpoint.dir``). A local session
+    without one, such as a notebook or a test, gets a fresh scratch folder.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if root:
         # SparkContext appends a per-application folder; keep the shared parent.
         return root.rsplit("/", 1)[0]
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
+        spark.sparkContext.setCheckpointDir(root)
+        return root
+    if _is_local(spark):
+        root = tempfile.mkdtemp(prefix="loglens-")
+        spark.sparkContext.setCheckpointDir(root)
         return root
     raise RuntimeError(
         "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and continue from there.
+
+    Used where several later steps read the same rows, or where they must see
+    exactly the same rows (partition-dependent numbering); it also cuts the
+    lineage, so a lost executor does not recompute everything before it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/loglens/{name}-{uuid.uuid4().hex[:12]}"

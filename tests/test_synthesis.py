@@ -100,3 +100,26 @@ def test_build_training_set_has_exactly_n_normal_rows(spark, seed_log):
     assert (pdf.category == "not anomalous").sum() == 400
     assert pdf.time.is_monotonic_increasing
     assert set(pdf[pdf.anomalous == 1].category) <= set(synthesis.INCIDENT_TYPES)
+
+
+def test_training_set_job_writes_time_ordered_outputs(spark, sf001, scratch):
+    import glob
+    import os
+
+    from loglens.operators import parsing
+    from loglens.plans import synthesis as jobs
+
+    out = scratch("training-set")
+    rows = jobs.build_training_set(spark, sf001, n=3000, k=10, out_dir=out)
+    assert rows.filter("anomalous = 0").count() == 3000
+    text = []
+    local = out.removeprefix("file:")
+    for f in sorted(glob.glob(os.path.join(local, "full.log", "part-*"))):
+        with open(f, encoding="utf-8") as fh:
+            text.extend(line.rstrip("\n") for line in fh)
+    assert len(text) == rows.count()
+    lines = spark.createDataFrame([(i, t) for i, t in enumerate(text)], "line_id long, value string")
+    times = [r.time for r in parsing.parse_access_log(lines).orderBy("line_id").collect()]
+    assert len(times) == len(text) and times == sorted(times)
+    labelled = spark.read.options(header="true").csv(os.path.join(out, "labelled"))
+    assert labelled.count() == rows.count()
