@@ -28,6 +28,16 @@ WIRE_LINE = (r'^(\S+) - - \[([^\]]+)\] "(\S+) ([^"]+?)" '
 WIRE_GROUPS = {"ip_address": 1, "date_time": 2, "request_type": 3, "request_arg": 4,
                "status_code": 5, "response_size": 6, "referrer": 7, "user_agent": 8}
 
+# The same two grammars as the parser runs them: surrounding white space is
+# skipped inside the pattern (no separate trim pass; text after the agent is
+# ignored anyway), and every quantifier whose run can never be followed by one
+# of its own characters is possessive, so it never backtracks. They match exactly
+# the lines the plain patterns match after trimming.
+TRAINING_LINE_SCAN = (r'^[ \t\r\n]*(\S++) \S++ \S++ \[([^\]]++)\] "(\S++) ([^"]+?) \S+" '
+                      r'(\d{3}) (\d++|-) "([^"]*+)" "([^"]*+)"')
+WIRE_LINE_SCAN = (r'^[ \t\r\n]*(\S++) - - \[([^\]]++)\] "(\S++) ([^"]+?)" '
+                  r'(\d{3}) (\d++|-) "([^"]*+)" "([^"]*+)"')
+
 # Time inside the brackets, e.g. 05/Mar/2024:10:00:00 +0330 (English months).
 CLF_TIME = "dd/MMM/yyyy:HH:mm:ss Z"
 CLF_WALL_CLOCK = "dd/MMM/yyyy:HH:mm:ss"
@@ -84,6 +94,11 @@ def clf_time(text: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(CLF_TIME))
 
 
+def clf_wall_clock(text: Column) -> Column:
+    """The bracket time read as a wall clock: its offset ignored, the reading taken as UTC."""
+    return clf_time(F.concat(F.substring_index(text, " ", 1), F.lit(" +0000")))
+
+
 def size_or_null(text: Column) -> Column:
     """Digits as BIGINT; '-' (no body) as null."""
     return F.when(text == "-", F.lit(None).cast("bigint")).otherwise(text.try_cast("bigint"))

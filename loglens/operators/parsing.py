@@ -1,7 +1,7 @@
 """Raw access-log lines into typed request rows.
 
-Lines are trimmed and matched once: a single regex pass yields the match flag
-and every group (see ``Groups``). Everything is a built-in expression, so
+Each line is matched once: a single regex pass skips surrounding white space
+and yields the match flag and every group (see ``Groups``). Everything is a built-in expression, so
 parsing stays inside whole-stage codegen and works the same on a batch or a
 stream.
 """
@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.grammar import (TRAINING_GROUPS, TRAINING_LINE, WIRE_GROUPS, WIRE_LINE,
-                                       Groups, clf_time, matches, packed_replacement, size_or_null,
-                                       trimmed)
+from loglens.functions.grammar import (TRAINING_GROUPS, TRAINING_LINE, TRAINING_LINE_SCAN,
+                                       WIRE_GROUPS, WIRE_LINE_SCAN, Groups, clf_time, clf_wall_clock, matches,
+                                       size_or_null, trimmed)
 
 
 def drop_malformed(lines: DataFrame, value_col: str = "value", pattern: str = TRAINING_LINE) -> DataFrame:
@@ -21,11 +21,12 @@ def drop_malformed(lines: DataFrame, value_col: str = "value", pattern: str = TR
     return lines.filter(matches(trimmed(value_col), pattern))
 
 
-def _training_fields(g: Groups) -> list[Column]:
+def _training_fields(g: Groups, apply_offset: bool = True) -> list[Column]:
     n = TRAINING_GROUPS
+    read_time = clf_time if apply_offset else clf_wall_clock
     return [
         g[n["ip"]].alias("ip"),
-        clf_time(g[n["time_text"]]).alias("time"),
+        read_time(g[n["time_text"]]).alias("time"),
         g[n["method"]].alias("method"),
         g[n["path"]].alias("path"),
         g[n["status"]].cast("int").alias("status"),
@@ -50,14 +51,14 @@ def _wire_fields(g: Groups) -> list[Column]:
 
 
 def training_request(line: Column) -> Column:
-    """The request parsed from one trimmed line as a struct, null when unmatched."""
-    g = Groups(line, TRAINING_LINE, 8)
+    """The request parsed from one line as a struct, null when unmatched."""
+    g = Groups(line, TRAINING_LINE_SCAN, 8)
     return F.when(g.matched, F.struct(*_training_fields(g)))
 
 
 def wire_event(line: Column) -> Column:
-    """The eight wire fields of one trimmed line as a struct, null when unmatched."""
-    g = Groups(line, WIRE_LINE, 8)
+    """The eight wire fields of one line as a struct, null when unmatched."""
+    g = Groups(line, WIRE_LINE_SCAN, 8)
     return F.when(g.matched, F.struct(*_wire_fields(g)))
 
 
@@ -73,16 +74,16 @@ class _Staged(Groups):
 
 
 def _staged(lines: DataFrame, value_col: str, pattern: str, keep: list[str]) -> tuple[DataFrame, Groups]:
-    """Compute the trimmed line, its packed groups and their split once per row.
+    """Compute a line's packed groups and their split once per row.
 
-    Each step is its own projection of a non-trivial expression, which the
-    optimizer keeps separate instead of inlining it into every later use.
+    ``pattern`` skips surrounding white space itself, so the raw line is
+    matched directly. Each step is its own projection of a non-trivial
+    expression, which the optimizer keeps separate instead of inlining it into
+    every later use.
     """
-    line = trimmed(value_col)
-    packed = Groups(line, pattern, 8).packed
-    staged = (lines.select(*keep, line.alias("_line"))
-              .select(*keep, "_line", F.regexp_replace("_line", F.lit("(?s)^" + pattern[1:] + ".*"),
-                                                       F.lit(packed_replacement(8))).alias("_packed"))
+    packed = Groups(F.col("_line"), pattern, 8).packed
+    staged = (lines.select(*keep, F.col(value_col).alias("_line"))
+              .select(*keep, "_line", packed.alias("_packed"))
               .select(*keep, "_line", "_packed", F.split("_packed", "\u0000", -1).alias("_parts")))
     return staged, _Staged(pattern)
 
@@ -94,18 +95,20 @@ def _emit(staged: DataFrame, keep: list[str], g: Groups, fields: list[Column]) -
     return staged.select(*keep, rows)
 
 
-def parse_access_log(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
+def parse_access_log(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None,
+                     apply_offset: bool = True) -> DataFrame:
     """Parse lines with the training grammar.
 
     Unmatched lines give no row. ``time`` is the bracketed time as an instant
-    with its offset applied, or null when the date, time or offset is invalid.
+    with its offset applied, or null when the date, time or offset is invalid;
+    with ``apply_offset=False`` it is the wall-clock reading, taken as UTC.
     ``size`` is null for '-'. Columns listed in ``keep`` (default ``line_id`` when
     present) are carried in front of the request fields.
     """
     if keep is None:
         keep = [c for c in ("line_id",) if c in lines.columns]
-    staged, g = _staged(lines, value_col, TRAINING_LINE, keep)
-    return _emit(staged, keep, g, _training_fields(g))
+    staged, g = _staged(lines, value_col, TRAINING_LINE_SCAN, keep)
+    return _emit(staged, keep, g, _training_fields(g, apply_offset))
 
 
 def parse_wire_events(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -116,7 +119,7 @@ def parse_wire_events(lines: DataFrame, value_col: str = "value", keep: list[str
     """
     if keep is None:
         keep = [c for c in ("line_id",) if c in lines.columns]
-    staged, g = _staged(lines, value_col, WIRE_LINE, keep)
+    staged, g = _staged(lines, value_col, WIRE_LINE_SCAN, keep)
     return _emit(staged, keep, g, _wire_fields(g))
 
 
@@ -127,7 +130,7 @@ def quarantine_malformed_lines(lines: DataFrame, value_col: str = "value") -> Da
     ``bad_time`` when its time is invalid. The stored value is kept as is.
     Together with the parsed rows that have a time, these partition the input.
     """
-    staged, g = _staged(lines, value_col, TRAINING_LINE, list(lines.columns))
+    staged, g = _staged(lines, value_col, TRAINING_LINE_SCAN, list(lines.columns))
     time = clf_time(g[TRAINING_GROUPS["time_text"]])
     reason = F.when(~g.matched, F.lit("unmatched")).when(time.isNull(), F.lit("bad_time"))
     row = F.struct(*[F.col(c) for c in lines.columns], reason.alias("reason"))

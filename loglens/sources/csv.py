@@ -31,7 +31,14 @@ def write_labelled_csv(df: DataFrame, path: str, mode: str = "errorifexists") ->
     df.write.mode(mode).options(**CSV_OPTIONS, quoteAll="true").csv(path)
 
 
-def read_labelled_csv(spark: SparkSession, path: str, schema: T.StructType = LABELLED) -> DataFrame:
-    """Read a CSV folder back with a declared schema (no inference pass)."""
+def read_labelled_csv(spark: SparkSession, path: str, schema: T.StructType = LABELLED,
+                      infer: bool = False) -> DataFrame:
+    """Read a CSV folder back with a declared schema (no inference pass).
+
+    ``infer=True`` instead infers column types with an extra pass over the
+    files, for CSVs of unknown layout.
+    """
+    if infer:
+        return spark.read.options(**CSV_OPTIONS, inferSchema="true").csv(path)
     return (spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST")
             .csv(path))

@@ -115,3 +115,8 @@ def test_text_log_files_and_malformed_filter(spark, scratch):
     assert read.count() == 3 and read.filter("source LIKE '%part-%'").count() == 3
     assert parsing.drop_malformed(read).count() == 2
     assert {r.line for r in trim_lines(read).collect()} == {BASE, "not a log line"}
+
+
+def test_wall_clock_reading_ignores_offset(spark):
+    t = _one(parsing.parse_access_log(_lines(spark, [BASE]), apply_offset=False))
+    assert t.time == dt.datetime(2024, 3, 5, 10, 0, 0)
