@@ -48,15 +48,21 @@ def index_categoricals(log: DataFrame, fields: list[str] | None = None) -> DataF
 
 
 def capped_vocabulary_index(log: DataFrame, cap: int = MAX_VOCABULARY,
-                            fields: list[str] | None = None) -> DataFrame:
+                            fields: list[str] | None = None, buckets: int = 256) -> DataFrame:
     """The ``cap`` highest-ranked values per field: ``field, value, rows, index``.
 
-    A ranked window filtered to the top ``cap`` lets Spark keep only ``cap``
-    rows per field in each partition before the shuffle.
+    A two-level top-k: values are spread over ``buckets`` hash buckets per
+    field and each bucket keeps its own top ``cap``; the field's top ``cap`` is
+    then taken from at most ``cap x buckets`` survivors, so no task ranks a
+    field's whole vocabulary. Exact, because a value in the field's top ``cap``
+    is also in its bucket's top ``cap``.
     """
-    counts = field_counts(log, fields)
-    rank = F.row_number().over(Window.partitionBy("field").orderBy(F.col("rows").desc(), F.col("value")))
-    return (counts.withColumn("_r", rank).filter(F.col("_r") <= cap)
+    order = [F.col("rows").desc(), F.col("value")]
+    counts = field_counts(log, fields).withColumn("_b", F.pmod(F.xxhash64("value"), F.lit(buckets)))
+    local = F.row_number().over(Window.partitionBy("field", "_b").orderBy(*order))
+    survivors = counts.withColumn("_r", local).filter(F.col("_r") <= cap).drop("_r", "_b")
+    rank = F.row_number().over(Window.partitionBy("field").orderBy(*order))
+    return (survivors.withColumn("_r", rank).filter(F.col("_r") <= cap)
             .select("field", "value", "rows", (F.col("_r") - 1).cast("double").alias("index")))
 
 

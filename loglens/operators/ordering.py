@@ -43,9 +43,17 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
 
 
 def _blocked(df: DataFrame, keys: list[Column], partitions: int | None) -> DataFrame:
-    """Range-partitioned, locally sorted, numbered and checkpointed rows."""
+    """Range-partitioned, locally sorted, numbered and checkpointed rows.
+
+    A per-row id is the last sort key, so even identical rows (a group of
+    copies holding a large share of the data) are split between ranges. The id
+    depends on the input layout, which is why the numbering is checkpointed
+    before anything reads it twice.
+    """
     n = _partitions(df, partitions)
-    numbered = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    keys = [*keys, F.col("_tie")]
+    numbered = (df.withColumn("_tie", F.monotonically_increasing_id())
+                .repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                 .withColumn("_rid", F.monotonically_increasing_id()))
     numbered = numbered.select(
         *df.columns,

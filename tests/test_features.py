@@ -69,3 +69,14 @@ def test_feature_stage_save_and_load(spark, scratch):
     a = sorted(tuple(r.features) for r in stage.features(log).collect())
     b = sorted(tuple(r.features) for r in loaded.features(log).collect())
     assert a == b
+
+
+def test_two_level_top_k_equals_full_ranking(spark):
+    # Many values with tied counts, so the cut falls inside a tie.
+    rows = [(f"v{i % 300}",) for i in range(3000)] + [(f"w{i}",) for i in range(40)]
+    log = spark.createDataFrame(rows, "ip string").select(
+        "ip", F.lit("GET").alias("method"), F.lit("/").alias("path"), F.lit("-").alias("referrer"),
+        F.lit("a").alias("user_agent"))
+    got = features.capped_vocabulary_index(log, cap=100, fields=["ip"], buckets=7).orderBy("index").collect()
+    full = features.index_categoricals(log, fields=["ip"]).filter("`index` < 100").orderBy("index").collect()
+    assert [(r.value, r.rows, r["index"]) for r in got] == [(r.value, r.rows, r["index"]) for r in full]
