@@ -81,16 +81,16 @@ def index_label(labelled: DataFrame) -> DataFrame:
     """Class index of each label value, for both targets.
 
     ``anomalous``: the label is the value itself. ``category``: 0 for the most
-    frequent, ties by name. Class sets are the classifier's classes, so the
-    ranking window holds one row per class.
+    frequent, ties by name (ranked with the two-level numbering, whatever the
+    number of distinct categories).
     """
     binary = (labelled.groupBy("anomalous").agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit("anomalous").alias("target"), F.col("anomalous").cast("string").alias("class_name"),
                       "rows", F.col("anomalous").cast("double").alias("label")))
     multi = labelled.groupBy("category").agg(F.count(F.lit(1)).alias("rows"))
-    rank = F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(F.col("rows").desc(), F.col("category")))
+    multi = with_positions(multi, order=[F.col("rows").desc(), F.col("category")], out_col="_pos", start=0)
     multi = multi.select(F.lit("category").alias("target"), F.col("category").alias("class_name"),
-                         "rows", (rank - 1).cast("double").alias("label"))
+                         "rows", F.col("_pos").cast("double").alias("label"))
     return binary.unionByName(multi)
 
 
