@@ -1,9 +1,9 @@
 """Raw access-log lines into typed request rows.
 
 Each line is matched once: a single regex pass skips surrounding white space
-and yields the match flag and every group (see ``Groups``). Everything is a built-in expression, so
-parsing stays inside whole-stage codegen and works the same on a batch or a
-stream.
+and yields the match flag and every group (see ``Groups``). Everything is a
+built-in expression, so parsing stays inside whole-stage codegen and works the
+same on a batch or a stream.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.grammar import (TRAINING_GROUPS, TRAINING_LINE, TRAINING_LINE_SCAN,
-                                       WIRE_GROUPS, WIRE_LINE_SCAN, Groups, clf_time, clf_wall_clock, matches,
-                                       size_or_null, trimmed)
+                                       WIRE_GROUPS, WIRE_LINE_SCAN, Groups, clf_time, clf_wall_clock,
+                                       matches, size_or_null, trimmed)
 
 
 def drop_malformed(lines: DataFrame, value_col: str = "value", pattern: str = TRAINING_LINE) -> DataFrame:
