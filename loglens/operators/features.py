@@ -95,10 +95,14 @@ def index_label(labelled: DataFrame) -> DataFrame:
 
 
 def category_classes(labelled: DataFrame) -> list[str]:
-    """Category names in label order (most frequent first, ties by name)."""
-    rows = (index_label(labelled).filter(F.col("target") == "category")
-            .orderBy("label").select("class_name").collect())
-    return [r[0] for r in rows]
+    """Category names in label order (most frequent first, ties by name as UTF-8 bytes).
+
+    A classifier's class list lives on the driver with the model, so the per-class
+    counts (one row per class) are collected and ordered there.
+    """
+    counts = labelled.groupBy("category").agg(F.count(F.lit(1)).alias("rows")).collect()
+    ordered = sorted(counts, key=lambda r: (-r["rows"], (r["category"] or "").encode("utf-8")))
+    return [r["category"] for r in ordered]
 
 
 def model_inputs(log: DataFrame) -> DataFrame:
