@@ -267,6 +267,8 @@ def build_training_set(requests: DataFrame, n: int = 10000, k: int = 25, seed: i
     The result is ordered by time and materialized once in the checkpoint
     folder, keeping its time-ordered partitions.
     """
+    # Checkpoints (not caches): besides sharing the rows, they cut the plans, so the
+    # union of six incident parts does not carry six copies of the synthesis plan.
     normal = materialize(synthesize_traffic(requests, n, seed, blocks).select(*LABELLED_COLUMNS))
     prof = incident_profile(normal, blocks).cache()
     incidents = materialize(draw_incidents(normal, k, seed, prof))
