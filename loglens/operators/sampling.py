@@ -13,7 +13,9 @@ A pool is the set of values of a field. Two ways to draw from it:
 Indexes come from hash blocks rather than a global sort: the value hash picks
 one of ``blocks`` blocks, block sizes form a table of at most
 ``fields x blocks`` rows (small by construction, safe to broadcast), and each
-block is ranked in its own task. Nothing is collected to the driver.
+block is ranked in its own task. The ranked pool (one row per distinct value)
+is materialized once, since every draw job reads it several times. Nothing is
+collected to the driver.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.draws import draw
+from loglens.session import materialize
 
 DEFAULT_BLOCKS = 1024
 
@@ -83,10 +86,10 @@ def pools_from_counts(counted: DataFrame, blocks: int = DEFAULT_BLOCKS) -> Pools
     joined = keyed.join(F.broadcast(offsets), ["field", "_b"])
     in_block = Window.partitionBy("field", "_b").orderBy("_h", "value")
     in_block_before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    ranked = joined.select(
+    ranked = materialize(joined.select(
         "field", "value", "cnt",
         (F.col("_n_off") + F.row_number().over(in_block) - 1).alias("idx"),
-        (F.col("_w_off") + F.coalesce(F.sum("cnt").over(in_block_before), F.lit(0))).alias("start"))
+        (F.col("_w_off") + F.coalesce(F.sum("cnt").over(in_block_before), F.lit(0))).alias("start")))
     sizes = block_stats.groupBy("field").agg(F.sum("_n").alias("m"), F.sum("_w").alias("total"))
     totals = sizes.select("field", "total",
                           F.greatest(F.lit(1), F.ceil(F.col("total") / F.col("m"))).cast("bigint").alias("width"))

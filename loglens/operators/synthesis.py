@@ -63,7 +63,9 @@ def profile(log: DataFrame, pool_fields: list[str], weighted_time: bool = False,
         .unionByName(log.select(F.lit("time").alias("field"),
                                 F.unix_micros("time").cast("string").alias("value")))
         .filter(F.col("value").isNotNull()))
-    counted = count_values(values)
+    # Materialized once: the pools and the bounds are several branches over these
+    # counts, which the optimizer would otherwise recompute from the log per branch.
+    counted = materialize(count_values(values))
     keep = pool_fields + (["time"] if weighted_time else [])
     pools = pools_from_counts(counted.filter(F.col("field").isin(keep)), blocks)
     size = F.when(F.col("field") == "_size", F.col("value").cast("bigint"))
