@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators.ordering import with_positions, with_running_totals
 from loglens.schemas import NORMAL_CATEGORY
+from loglens.session import materialize
 
 MODEL_KEYS = ["run_id", "model"]
 BINARY_MODELS = ["rf_binary", "lr_binary", "gbt_binary", "mlp_binary"]
@@ -234,15 +235,43 @@ def anomaly_report(scores: DataFrame, model_classes: DataFrame, keep_unnamed: bo
             .select("score_id", "run_id", "model", "time", F.col("class").alias("type")))
 
 
+def score_summary(scores: DataFrame) -> DataFrame:
+    """Rows per run, model, label, prediction and positive score (binary models only).
+
+    One scan and one map-side combined aggregate of the scores, materialized so
+    the confusion counts, ROC areas and multiclass metrics all read it instead
+    of rescanning the scores.
+    """
+    binary = is_binary()
+    summary = (scores.filter(binary | is_multiclass())
+               .groupBy("run_id", "model", "label", "prediction",
+                        F.when(binary, positive_score()).alias("score"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    return materialize(summary)
+
+
 def compare_models(scores: DataFrame) -> DataFrame:
     """Headline metrics of every model side by side, one row per run and model."""
-    binary = scores.filter(is_binary())
-    counts = confusion_counts(binary)
+    summary = score_summary(scores)
+    binary = summary.filter(is_binary())
+    lab, pred, n = F.col("label"), F.col("prediction"), F.col("n")
+
+    def count_where(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
+
+    counts = binary.groupBy(*MODEL_KEYS).agg(
+        count_where((lab == 1) & (pred == 1)).alias("tp"), count_where((lab == 0) & (pred == 0)).alias("tn"),
+        count_where((lab == 0) & (pred == 1)).alias("fp"), count_where((lab == 1) & (pred == 0)).alias("fn"),
+        F.sum(n).cast("bigint").alias("rows"))
     bm = metrics_from_counts(counts, MODEL_KEYS).join(counts.select(*MODEL_KEYS, "rows"), MODEL_KEYS)
-    auc = area_under_roc_exact(score_counts(binary), MODEL_KEYS).select(*MODEL_KEYS, "auc")
+    steps = binary.groupBy(*MODEL_KEYS, "score").agg(count_where(lab == 1).alias("pos"),
+                                                     count_where(lab == 0).alias("neg"))
+    auc = area_under_roc_exact(steps, MODEL_KEYS).select(*MODEL_KEYS, "auc")
     b = bm.join(auc, MODEL_KEYS, "left").select(
         *MODEL_KEYS, F.lit("binary").alias("task"), "rows", "accuracy", "precision", "recall", "f1", "auc")
-    mm = multiclass_metrics(scores).select(
+    pairs = (summary.filter(is_multiclass())
+             .groupBy(*MODEL_KEYS, "label", "prediction").agg(F.sum("n").alias("n")))
+    mm = multiclass_metrics_from_pairs(pairs, MODEL_KEYS).select(
         *MODEL_KEYS, F.lit("multiclass").alias("task"), "rows", "accuracy",
         F.col("weighted_precision").alias("precision"), F.col("weighted_recall").alias("recall"),
         F.col("weighted_f1").alias("f1"), F.lit(None).cast("double").alias("auc"))

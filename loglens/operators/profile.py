@@ -22,8 +22,8 @@ def value_pools(log: DataFrame, fields: list[str] | None = None) -> DataFrame:
 
 def method_shares(log: DataFrame) -> DataFrame:
     """Each method's row count and share of all rows (case-sensitive)."""
-    total = log.select(F.count(F.lit(1))).scalar()
     counts = log.groupBy("method").agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.select(F.sum("rows")).scalar()
     return counts.select("method", "rows", (F.col("rows") / total).alias("share"))
 
 
