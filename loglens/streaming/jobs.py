@@ -6,6 +6,7 @@ processed, stops, and returns what its sink holds, read back as a batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,16 +40,31 @@ def stream_parsed_events(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def stream_to_table(spark: SparkSession, tables_dir: str, name: str = "parsed_events",
                     out_dir: str | None = None) -> DataFrame:
-    """Keep the parsed event stream in a named table that can be queried while it runs."""
+    """Keep the parsed event stream in a named table that can be queried while it runs.
+
+    The stream appends through the exactly-once file sink; once its first batch
+    is committed, ``name`` is registered as a SQL view over the sink folder. The
+    view is resolved again by every query, so it shows each newly committed
+    batch, and never a partial one.
+    """
     base = out_folder(spark, out_dir, "parsed-table")
     events = P.parsed_events(_stream(spark, tables_dir, "wire_messages"))
     q = P.to_files(events, f"{base}/rows", f"{base}/checkpoint", name=name, trigger=P.PARSED_TRIGGER)
+    view = f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT * FROM parquet.`{base}/rows`"
     try:
+        while q.lastProgress is None and q.isActive:
+            q.awaitTermination(0.2)
+        try:
+            spark.sql(view)
+        except AnalysisException:
+            pass  # nothing committed yet (empty first batch): registered after the run
         q.processAllAvailable()
-        spark.read.parquet(f"{base}/rows").createOrReplaceTempView(name)
     finally:
         q.stop()
-    return spark.sql(f"SELECT * FROM {name}")
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+    spark.sql(view)
+    return spark.sql(f"SELECT * FROM `{name}`")
 
 
 def stream_to_console(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
