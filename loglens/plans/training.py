@@ -151,20 +151,32 @@ def model_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return b.agg(F.count(F.lit(1)).alias("rows_scored"), F.count_if(differs).alias("rows_differing"))
 
 
+def saved_or_trained(spark: SparkSession, tables_dir: str, name: str, model_path: str | None,
+                     out_dir: str | None) -> str:
+    """The artifact to score with: ``model_path`` when given, else one trained now."""
+    if model_path:
+        return model_path
+    return train_model(spark, tables_dir, name, out_dir)[1]
+
+
 def score_batch(spark: SparkSession, tables_dir: str, name: str = "rf_binary",
-                out_dir: str | None = None) -> DataFrame:
-    """Load a saved artifact and score every labelled row with prediction, probability and class."""
-    _, path = train_model(spark, tables_dir, name, out_dir)
-    artifact = models.load_artifact(path)
+                out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Load a saved artifact and score every labelled row with prediction, probability and class.
+
+    Without ``model_path``, the ``name`` model is trained and saved first.
+    """
+    artifact = models.load_artifact(saved_or_trained(spark, tables_dir, name, model_path, out_dir))
     return models.score(artifact, table(spark, tables_dir, "labelled_requests"), keep=LABELLED_COLUMNS)
 
 
 def score_log_batch(spark: SparkSession, tables_dir: str, name: str = "rf_binary",
-                    out_dir: str | None = None) -> DataFrame:
-    """Parse a raw log, score every request with a saved binary model, write the flagged ones."""
+                    out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Parse a raw log, score every request with a saved binary model, write the flagged ones.
+
+    Without ``model_path``, the ``name`` model is trained and saved first.
+    """
     base = out_folder(spark, out_dir, "score-log")
-    _, path = train_model(spark, tables_dir, name, f"{base}/model")
-    artifact = models.load_artifact(path)
+    artifact = models.load_artifact(saved_or_trained(spark, tables_dir, name, model_path, f"{base}/model"))
     requests = parsing.parsed_requests(table(spark, tables_dir, "log_lines"))
     requests = requests.withColumn("size", F.coalesce(F.col("size"), F.lit(0).cast("bigint")))
     requests = requests.withColumn("unix_time", F.unix_seconds("time"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import evaluation, models, parsing, wire
 from loglens.plans._io import out_folder, table
-from loglens.plans.training import train_model
+from loglens.plans.training import saved_or_trained
 from loglens.sources.tables import read_table_stream
 from loglens.sources.topic import read_topic as read_topic_source
 from loglens.streaming import pipelines as P
@@ -74,8 +74,7 @@ def stream_to_console(spark: SparkSession, tables_dir: str, out_dir: str | None
     Returns one row per console query with the rows it printed.
     """
     base = out_folder(spark, out_dir, "console")
-    _, path = train_model(spark, tables_dir, "rf_binary", f"{base}/model")
-    artifact = models.load_artifact(path)
+    artifact = models.load_artifact(saved_or_trained(spark, tables_dir, "rf_binary", None, f"{base}/model"))
     raw = _stream(spark, tables_dir, "wire_messages")
     events = P.parsed_events(raw)
     flagged = P.flagged_binary(raw, artifact)
@@ -100,22 +99,29 @@ def with_event_watermark(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.parquet(f"{base}/rows")
 
 
-def stream_score_binary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score the message stream with a saved binary forest; append the flagged requests."""
+def stream_score_binary(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        model_path: str | None = None) -> DataFrame:
+    """Score the message stream with a saved binary forest; append the flagged requests.
+
+    Without ``model_path``, a forest is trained on the labelled log and saved first.
+    """
     base = out_folder(spark, out_dir, "score-binary")
-    _, path = train_model(spark, tables_dir, "rf_binary", f"{base}/model")
-    artifact = models.load_artifact(path)
+    artifact = models.load_artifact(saved_or_trained(spark, tables_dir, "rf_binary", model_path, f"{base}/model"))
     flagged = P.flagged_binary(_stream(spark, tables_dir, "wire_messages"), artifact)
     P.drain(P.to_files(flagged, f"{base}/rows", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/rows")
 
 
-def stream_score_multiclass(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_score_multiclass(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            model_path: str | None = None) -> DataFrame:
     """Score the message stream with a saved seven-class forest every 30 s; append the
-    requests assigned to an anomaly class, with the class name."""
+    requests assigned to an anomaly class, with the class name.
+
+    Without ``model_path``, a forest is trained on the labelled log and saved first.
+    """
     base = out_folder(spark, out_dir, "score-multiclass")
-    _, path = train_model(spark, tables_dir, "rf_multiclass", f"{base}/model")
-    artifact = models.load_artifact(path)
+    artifact = models.load_artifact(
+        saved_or_trained(spark, tables_dir, "rf_multiclass", model_path, f"{base}/model"))
     flagged = P.flagged_multiclass(_stream(spark, tables_dir, "wire_messages"), artifact)
     P.drain(P.to_files(flagged, f"{base}/rows", f"{base}/checkpoint", trigger=P.MULTICLASS_TRIGGER))
     return spark.read.parquet(f"{base}/rows")

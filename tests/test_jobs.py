@@ -54,3 +54,12 @@ def test_scored_log_is_a_subset_of_parsed_requests(spark, sf001):
     assert flagged.join(parsed, "line_id", "left_anti").count() == 0
     assert flagged.filter(F.col("prediction") != 1.0).count() == 0
     assert flagged.select("line_id").distinct().count() == flagged.count()
+
+
+def test_scoring_with_a_saved_artifact(spark, sf001, scratch):
+    _, path = training.train_model(spark, sf001, "rf_binary", scratch("model"))
+    a = training.score_log_batch(spark, sf001, model_path=path)
+    b = training.score_log_batch(spark, sf001, model_path=path)
+    assert sorted(a.collect()) == sorted(b.collect())
+    scored = training.score_batch(spark, sf001, model_path=path)
+    assert scored.count() == read_table(spark, sf001, "labelled_requests").count()
