@@ -71,3 +71,23 @@ def test_stream_scores_equal_batch_scores(spark, folder, scratch):
     streamed = sorted(spark.read.parquet(f"{base}/rows").collect())
     batch = sorted(P.flagged_binary(raw_batch, art).collect())
     assert streamed == batch and len(batch) > 0
+
+
+def test_windowed_counts_survive_a_restart(spark, folder, scratch):
+    base = scratch("windows-restart")
+    write = P.windowed_partials("60 seconds")
+
+    def start():
+        stream = wire.wire_to_model_log(read_topic(spark, folder=folder, max_files_per_trigger=1), keep=[])
+        return (stream.writeStream.foreachBatch(lambda df, bid: write(df, bid, f"{base}/partials"))
+                .option("checkpointLocation", f"{base}/checkpoint").start())
+
+    first = start()
+    while not [p for p in first.recentProgress if p.get("numInputRows", 0) > 0]:
+        first.awaitTermination(0.2)
+    first.stop()
+    P.drain(start())
+    got = P.compact_windows(spark, f"{base}/partials")
+    batch = wire.wire_to_model_log(spark.read.parquet(folder), keep=[])
+    assert got.agg(F.sum("requests")).first()[0] == batch.count()
+    assert got.agg(F.sum("errors")).first()[0] == batch.filter("status >= 400").count()
