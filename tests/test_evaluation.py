@@ -94,3 +94,13 @@ def test_class_names_filter_and_distribution(spark):
     dist = {(r.model, r["class"]): r.rows for r in ev.prediction_distribution(s, classes).collect()}
     assert dist == {("rf_multiclass", "not anomalous"): 1, ("rf_multiclass", "ddos"): 1,
                     ("rf_multiclass", None): 1, ("rf_binary", "1"): 1}
+
+
+def test_unmapped_labels_lists_categories_a_model_cannot_name(spark):
+    labelled = spark.createDataFrame([("ddos",), ("not anomalous",), ("Ddos",), ("ddos",)], "category string")
+    classes = spark.createDataFrame(
+        [("r", "rf_multiclass", 0, "not anomalous"), ("r", "rf_multiclass", 1, "ddos"),
+         ("r", "lr_multiclass", 0, "not anomalous"), ("r", "rf_binary", 0, "0")],
+        "run_id string, model string, class_index int, class_name string")
+    got = sorted((r.model, r.category) for r in ev.unmapped_labels(labelled, classes).collect())
+    assert got == [("lr_multiclass", "Ddos"), ("lr_multiclass", "ddos"), ("rf_multiclass", "Ddos")]
