@@ -35,3 +35,14 @@ def test_address_rules(spark):
                    5: (False, False), 6: (False, False), 7: (False, False), 8: (False, False),
                    9: (False, True)}
     assert [r.signup_id for r in addresses.accepted_subscribers(df).collect()] == [1]
+
+
+def test_subscriber_list_appends_without_deduplicating(spark, scratch):
+    # Made-up sign-ups, one address submitted twice.
+    df = spark.createDataFrame([(1, "a@example.org"), (2, "a@example.org"), (3, "bad")],
+                               "signup_id long, address string")
+    path = scratch("subscribers")
+    addresses.append_subscribers(addresses.accepted_subscribers(df), path)
+    addresses.append_subscribers(addresses.accepted_subscribers(df), path)
+    rows = spark.read.parquet(path)
+    assert rows.count() == 4 and rows.filter("signup_id = 3").count() == 0
