@@ -119,9 +119,9 @@ def offset_zone(offset: str) -> str:
 def wall_clock(ts: Column, offset: str) -> Column:
     """The local wall-clock text of an instant at a fixed offset, seconds precision.
 
-    Independent of the session time zone: the instant is read as a wall clock in
-    the session zone and converted to the target offset.
+    Counted from the epoch, so the session's zone and its clock changes have no part in it.
     """
-    local = F.convert_timezone(F.current_timezone(), F.lit(offset_zone(offset)),
-                               ts.cast("timestamp_ntz"))
+    zone = offset_zone(offset)
+    shift = (int(zone[1:3]) * 3600 + int(zone[4:]) * 60) * (-1 if zone[0] == "-" else 1)
+    local = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(ts) + shift)
     return F.date_format(local, CLF_WALL_CLOCK)

@@ -116,16 +116,19 @@ def area_under_roc(scores: DataFrame) -> DataFrame:
 def area_under_roc_binned(scores: DataFrame, bins: int = 1000) -> DataFrame:
     """ROC area from a curve of at most ``bins`` groups of consecutive scores.
 
-    Exact when a model has at most ``bins`` distinct scores; otherwise adjacent
-    scores are merged into equal-count groups and integrated by trapezoids.
+    Exact when a model has at most ``bins`` distinct scores. Otherwise a group ends
+    whenever the curve has moved on by about ``2 / bins`` of all positives and
+    negatives together, so heavy scores get groups of their own.
     """
     keys = MODEL_KEYS
     sc = score_counts(scores.filter(is_binary()))
-    ranked = with_positions(sc, order=["score"], partition_by=keys, out_col="rank", start=0)
-    distinct = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"))
-    per_bin = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(bins)))
-    binned = (ranked.join(distinct, keys)
-              .withColumn("bin", F.floor(F.col("rank") / per_bin))
+    curve = with_running_totals(sc.withColumn("_one", F.lit(1)), order=["score"], partition_by=keys, inclusive=False,
+                                sums={"pos_before": "pos", "neg_before": "neg", "rank": "_one"})
+    totals = sc.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"), F.greatest(F.sum("pos"), F.lit(1)).alias("_p"),
+                                   F.greatest(F.sum("neg"), F.lit(1)).alias("_n"))
+    moved = F.floor(F.lit(bins / 2) * (F.col("pos_before") / F.col("_p") + F.col("neg_before") / F.col("_n")))
+    binned = (curve.join(totals, keys)
+              .withColumn("bin", F.when(F.col("_d") <= bins, F.col("rank")).otherwise(moved))
               .groupBy(*keys, "bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
     # At most `bins` rows per model: a bounded window.
     below = Window.partitionBy(*keys).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)

@@ -183,13 +183,24 @@ def fit_features(labelled: DataFrame, target: str = "anomalous") -> tuple[DataFr
     return stage.label(stage.features(labelled)).select(*LABELLED_COLUMNS, "features", "label"), stage
 
 
+#: Copies of one row that a task deals out at a time.
+COPY_BLOCK = 100_000
+
+
 def split_train_test(df: DataFrame, weights: tuple[float, float] = (0.8, 0.2), seed: int = 42,
                      part_col: str = "part") -> DataFrame:
-    """Tag every row 'train' or 'test' by a keyed draw over the row's content.
+    """Tag every row 'train' or 'test' by a keyed draw over its content and copy number.
 
-    The same seed and rows give the same assignment under any partitioning or
-    row order (equal rows land in the same part).
+    The same seed and rows give the same parts under any partitioning or row order. Equal
+    rows are counted first and then dealt out in blocks, so a request that makes up much of
+    the log is split like any other and fills no single task.
     """
     share = weights[0] / (weights[0] + weights[1])
-    u = uniform_real(seed, [F.col(c) for c in df.columns], "split")
-    return df.withColumn(part_col, F.when(u < share, F.lit("train")).otherwise(F.lit("test")))
+    last = F.floor((F.col("_copies") - 1) / COPY_BLOCK)
+    blocks = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+              .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+              .repartition("_block", *df.columns))
+    first = F.col("_block") * COPY_BLOCK
+    rows = blocks.withColumn("_copy", F.explode(F.sequence(first, F.least(first + COPY_BLOCK, F.col("_copies")) - 1)))
+    u = uniform_real(seed, [F.col(c) for c in [*df.columns, "_copy"]], "split")
+    return rows.select(*df.columns, F.when(u < share, F.lit("train")).otherwise(F.lit("test")).alias(part_col))

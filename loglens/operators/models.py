@@ -28,6 +28,7 @@ NUMERIC_INPUTS = ["status_value", "size_value", "unix_time"]
 INDEX_COLUMNS = [f"{f}_idx" for f in CATEGORICAL_FIELDS]
 BINARY_CLASSES = ["0", "1"]
 SEED = 42
+ROWS_PER_PARTITION = 1_000_000
 
 
 def random_forest(seed: int = SEED) -> RandomForestClassifier:
@@ -36,10 +37,10 @@ def random_forest(seed: int = SEED) -> RandomForestClassifier:
                                   featureSubsetStrategy="sqrt", maxBins=1024, seed=seed)
 
 
-def logistic_regression() -> LogisticRegression:
+def logistic_regression(family: str = "auto") -> LogisticRegression:
     """L2 penalty 0.01, at most 100 iterations, standardized, with intercept."""
     return LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0,
-                              standardization=True, fitIntercept=True, threshold=0.5)
+                              standardization=True, fitIntercept=True, family=family)
 
 
 def boosted_trees(seed: int = SEED) -> GBTClassifier:
@@ -58,7 +59,7 @@ def trainer(name: str, classes: int):
     if kind == "rf":
         return random_forest()
     if kind == "lr":
-        return logistic_regression()
+        return logistic_regression("binomial" if name.endswith("_binary") else "multinomial")
     if kind == "gbt":
         if classes != 2:
             raise ValueError("boosted trees support two classes only")
@@ -99,14 +100,22 @@ def fit_feature_stages(train: DataFrame, target: str = "anomalous", cap: int = M
     return FeatureFit(indexer, assembler, classes, target)
 
 
-def fit_classifier(name: str, fit: FeatureFit, train: DataFrame) -> PipelineModel:
-    """Fit one classifier on featurized training rows and wrap it as an artifact."""
-    data = fit.with_label(fit.transform(train)).select("features", "label")
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = trainer(name, len(fit.classes)).fit(data)
-    finally:
-        data.unpersist()
+def training_rows(fit: FeatureFit, train: DataFrame) -> DataFrame:
+    """Featurized, cached training rows in a layout that only their content decides.
+
+    Some trainers draw random samples partition by partition. Rows are therefore placed in one
+    partition for each ``ROWS_PER_PARTITION`` of them, eight at least, by a hash of their
+    content and sorted there: the same rows and seed give the same model on any cluster.
+    Call ``unpersist`` once all models are fitted.
+    """
+    parts = 8 + train.count() // ROWS_PER_PARTITION
+    placed = train.repartition(parts, *train.columns).sortWithinPartitions(*train.columns)
+    return fit.with_label(fit.transform(placed)).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def fit_classifier(name: str, fit: FeatureFit, rows: DataFrame) -> PipelineModel:
+    """Fit one classifier on ``training_rows`` and wrap it as an artifact."""
+    model = trainer(name, len(fit.classes)).fit(rows)
     namer = IndexToString(inputCol="prediction", outputCol="class", labels=fit.classes)
     return PipelineModel(stages=[fit.indexer, fit.assembler, model, namer])
 

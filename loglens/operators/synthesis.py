@@ -36,9 +36,8 @@ INCIDENT_COLUMNS = ["incident_id", "type", "ip", "time", "method", "path", "stat
                     "referrer", "user_agent"]
 
 
-def _rows(spark, n: int, name: str, rows_per_partition: int = 1 << 20) -> DataFrame:
+def _rows(spark, n: int, name: str, rows_per_partition: int = 1 << 16) -> DataFrame:
     parts = max(1, -(-n // rows_per_partition))
-    parts = max(parts, spark.sparkContext.defaultParallelism) if n >= 1 << 16 else parts
     return spark.range(1, n + 1, 1, parts).select(F.col("id").alias(name))
 
 

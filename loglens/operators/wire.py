@@ -8,7 +8,7 @@ step shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,16 @@ def encode_events(events: DataFrame, key_col: str = "line_id") -> DataFrame:
         F.to_json(payload, {"ignoreNullFields": "false"}).cast("binary").alias("value"))
 
 
+def read_message(text: Column) -> Column:
+    """The fields of a message's JSON text; null unless the text is one valid JSON object.
+
+    Read as the only element of an array, text with anything before or after the object fails.
+    """
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(MESSAGE_JSON),
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(F.size(found) == 1, found[0])
+
+
 def decode_envelope(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode key and value bytes and read the JSON payload (one parse per row).
 
@@ -52,8 +62,7 @@ def decode_envelope(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
         F.col("key").cast("string").alias("event_key"),
         F.col("topic").alias("event_topic"),
         F.col("timestamp").alias("event_timestamp"),
-        F.from_json(F.col("value").cast("string"), MESSAGE_JSON,
-                    {"mode": "PERMISSIVE"}).alias("_m"))
+        read_message(F.col("value").cast("string")).alias("_m"))
     return parsed.select(
         *keep, "event_key", "event_topic", "event_timestamp",
         *[F.col(f"_m.{n}").alias(n) for n in _TEXT_FIELDS[:4]],

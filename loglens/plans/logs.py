@@ -112,7 +112,7 @@ def training_wire_feature_parity(spark: SparkSession, tables_dir: str, offset: s
     t = parsing.training_request(line)
     w = parsing.wire_event(line)
     json = F.to_json(w, {"ignoreNullFields": "false"})
-    d = F.from_json(json, wire.MESSAGE_JSON)
+    d = wire.read_message(json)
     t_vals = [t["ip"], t["method"], t["path"], t["status"], F.coalesce(t["size"], F.lit(0).cast("bigint")),
               t["referrer"], t["user_agent"], F.unix_seconds(t["time"])]
     w_time = clf_time(d["date_time"])
@@ -141,5 +141,4 @@ def publish_log_to_topic(spark: SparkSession, tables_dir: str, out_dir: str | No
     messages = wire.encode_events(events, key_col="line_id")
     path = out_folder(spark, out_dir, "topic")
     publish_to_folder(as_envelopes(messages, topic), path)
-    return (spark.read.parquet(path)
-            .select(F.col("offset").alias("line_id"), "key", "value"))
+    return messages.select("line_id", "key", "value")

@@ -11,7 +11,7 @@ from loglens.operators import evaluation, features, models, parsing
 from loglens.plans._io import out_folder, table
 from loglens.schemas import LABELLED_COLUMNS
 from loglens.session import materialize
-from loglens.sources.tables import spread_to_cores
+from loglens.sources.tables import path_exists
 
 BINARY_MODELS = ["rf_binary", "lr_binary", "gbt_binary", "mlp_binary"]
 MULTICLASS_MODELS = ["rf_multiclass", "lr_multiclass", "mlp_multiclass"]
@@ -19,7 +19,7 @@ SPLIT_SEED = 42
 
 
 def _split(labelled: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
-    tagged = features.split_train_test(spread_to_cores(labelled), seed=seed)
+    tagged = features.split_train_test(labelled, seed=seed)
     train = tagged.filter(F.col("part") == "train").drop("part")
     test = tagged.filter(F.col("part") == "test").drop("part")
     return train, test
@@ -50,7 +50,9 @@ def train_model(spark: SparkSession, tables_dir: str, name: str, out_dir: str |
         if unknown:
             raise ValueError(f"test categories unknown to the label index: {unknown}")
     fit = models.fit_feature_stages(train, target)
-    artifact = models.fit_classifier(name, fit, train)
+    rows = models.training_rows(fit, train)
+    artifact = models.fit_classifier(name, fit, rows)
+    rows.unpersist()
     path = out_folder(spark, out_dir, f"model-{name}")
     models.save_artifact(artifact, path, overwrite)
     return models.test_predictions(artifact, fit, test), path
@@ -86,8 +88,10 @@ def _fit_all(spark: SparkSession, tables_dir: str, names: list[str], out_dir: st
     fit = models.fit_feature_stages(train, target)
     base = out_folder(spark, out_dir, f"{target}-models")
 
+    rows = models.training_rows(fit, train)
+
     def fit_and_save(name: str):
-        artifact = models.fit_classifier(name, fit, train)
+        artifact = models.fit_classifier(name, fit, rows)
         models.save_artifact(artifact, f"{base}/{name}")
         return name, artifact
 
@@ -95,6 +99,7 @@ def _fit_all(spark: SparkSession, tables_dir: str, names: list[str], out_dir: st
     # parallel threads lets the scheduler overlap them instead of idling cores.
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         fitted = list(pool.map(fit_and_save, names))
+    rows.unpersist()
     preds = None
     for name, artifact in fitted:
         p = models.test_predictions(artifact, fit, test).select(
@@ -134,7 +139,9 @@ def model_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None =
     labelled = table(spark, tables_dir, "labelled_requests")
     train, _ = _split(labelled)
     fit = models.fit_feature_stages(train, "anomalous")
-    fitted = models.fit_classifier("rf_binary", fit, train)
+    rows = models.training_rows(fit, train)
+    fitted = models.fit_classifier("rf_binary", fit, rows)
+    rows.unpersist()
     path = out_folder(spark, out_dir, "model-round-trip")
     models.save_artifact(fitted, path)
     try:
@@ -153,9 +160,11 @@ def model_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def saved_or_trained(spark: SparkSession, tables_dir: str, name: str, model_path: str | None,
                      out_dir: str | None) -> str:
-    """The artifact to score with: ``model_path`` when given, else one trained now."""
+    """The artifact to score with: ``model_path``, else one already saved in ``out_dir``, else one trained now."""
     if model_path:
         return model_path
+    if out_dir and path_exists(spark, f"{out_dir}/metadata"):
+        return out_dir
     return train_model(spark, tables_dir, name, out_dir)[1]
 
 

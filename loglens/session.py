@@ -7,7 +7,6 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # Intermediate results are stored compressed and go once nothing refers to them.
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -45,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
     On a cluster it must be set (``spark.checkpoint.dir``). A local session
-    without one, such as a notebook or a test, gets a fresh scratch folder.
+    without one, such as a notebook or a test, uses a folder in its warehouse.
     """
     root = spark.sparkContext.getCheckpointDir()
     if root:
@@ -56,7 +58,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(root)
         return root
     if _is_local(spark):
-        root = tempfile.mkdtemp(prefix="loglens-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
         spark.sparkContext.setCheckpointDir(root)
         return root
     raise RuntimeError(

@@ -8,6 +8,7 @@ spaces are kept; times carry milliseconds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.schemas import LABELLED
@@ -26,9 +27,15 @@ CSV_OPTIONS = {
 }
 
 
+def _text_columns(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    return df.select(*[F.regexp_replace(c, pattern, replacement).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+
+
 def write_labelled_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rows as a CSV folder with a header line."""
-    df.write.mode(mode).options(**CSV_OPTIONS, quoteAll="true").csv(path)
+    # A text like the null mark itself gets one more backslash, which reading takes off again.
+    marked = _text_columns(df, r"^(\\+N)\z", r"\\$1")
+    marked.write.mode(mode).options(**CSV_OPTIONS, quoteAll="true").csv(path)
 
 
 def read_labelled_csv(spark: SparkSession, path: str, schema: T.StructType = LABELLED,
@@ -39,6 +46,7 @@ def read_labelled_csv(spark: SparkSession, path: str, schema: T.StructType = LAB
     files, for CSVs of unknown layout.
     """
     if infer:
-        return spark.read.options(**CSV_OPTIONS, inferSchema="true").csv(path)
-    return (spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST")
-            .csv(path))
+        found = spark.read.options(**CSV_OPTIONS, inferSchema="true").csv(path)
+    else:
+        found = spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST").csv(path)
+    return _text_columns(found, r"^\\(\\+N)\z", "$1")

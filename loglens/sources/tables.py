@@ -23,36 +23,11 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-# Tables whose rows carry heavy per-row work (regex parsing, JSON decoding).
-HEAVY_ROW_TABLES = {"log_lines", "wire_messages"}
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool | None = None) -> DataFrame:
-    """A batch read of one table, columns in declared order and types.
-
-    With ``spread`` (default for tables with heavy per-row work), a scan that
-    yields fewer partitions than the cluster has cores (a small file in a single
-    row group) is dealt round-robin over the cores. A large input already has
-    more scan partitions than cores and is left as it is.
-    """
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A batch read of one table, columns in declared order and types."""
     df = spark.read.parquet(table_path(tables_dir, name))
     schema = TABLES.get(name)
-    df = _conform(df, schema) if schema is not None else df
-    if spread is None:
-        spread = name in HEAVY_ROW_TABLES
-    return spread_to_cores(df) if spread else df
-
-
-def spread_to_cores(df: DataFrame) -> DataFrame:
-    """Deal rows round-robin over the cores when there are fewer partitions than cores.
-
-    Only small inputs (a single row group, a filtered sample) are affected; a
-    large input already has more partitions than cores and is returned as is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return _conform(df, schema) if schema is not None else df
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
@@ -66,14 +41,24 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path) or not _looks_like_folder(spark, path):
+    if os.path.isfile(path) or not _is_folder(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path) or "."
     return _conform(reader.parquet(path), schema)
 
 
-def _looks_like_folder(spark: SparkSession, path: str) -> bool:
+def _status(spark: SparkSession, path: str):
+    """The file status of a path in any store that Spark reads, or None."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _status(spark, path) is not None
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()

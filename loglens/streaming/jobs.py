@@ -14,32 +14,40 @@ from loglens.operators import evaluation, models, parsing, wire
 from loglens.plans._io import out_folder, table
 from loglens.plans.training import saved_or_trained
 from loglens.sources.tables import read_table_stream
+from loglens.sources.topic import as_envelopes
 from loglens.sources.topic import read_topic as read_topic_source
 from loglens.streaming import pipelines as P
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    return read_table_stream(spark, tables_dir, name, max_files)
+#: Files that one micro-batch reads at most, so a large backlog is worked off in steps.
+FILES_PER_BATCH = 64
 
 
-def read_topic(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def _stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    return read_table_stream(spark, tables_dir, name, files_per_batch)
+
+
+def read_topic(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Deliver every stored message as a stream from the earliest position."""
     base = out_folder(spark, out_dir, "read-topic")
-    q = P.to_files(_stream(spark, tables_dir, "wire_messages"), f"{base}/rows", f"{base}/checkpoint")
+    q = P.to_files(_stream(spark, tables_dir, "wire_messages", files_per_batch), f"{base}/rows", f"{base}/checkpoint")
     P.drain(q)
     return spark.read.parquet(f"{base}/rows")
 
 
-def stream_parsed_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_parsed_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Decode the message stream into flat event rows appended to a table (5 s trigger)."""
     base = out_folder(spark, out_dir, "parsed-events")
-    events = P.parsed_events(_stream(spark, tables_dir, "wire_messages"))
+    events = P.parsed_events(_stream(spark, tables_dir, "wire_messages", files_per_batch))
     P.drain(P.to_files(events, f"{base}/rows", f"{base}/checkpoint", trigger=P.PARSED_TRIGGER))
     return spark.read.parquet(f"{base}/rows")
 
 
 def stream_to_table(spark: SparkSession, tables_dir: str, name: str = "parsed_events",
-                    out_dir: str | None = None) -> DataFrame:
+                    out_dir: str | None = None,
+        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the parsed event stream in a named table that can be queried while it runs.
 
     The stream appends through the exactly-once file sink; once its first batch
@@ -48,7 +56,7 @@ def stream_to_table(spark: SparkSession, tables_dir: str, name: str = "parsed_ev
     batch, and never a partial one.
     """
     base = out_folder(spark, out_dir, "parsed-table")
-    events = P.parsed_events(_stream(spark, tables_dir, "wire_messages"))
+    events = P.parsed_events(_stream(spark, tables_dir, "wire_messages", files_per_batch))
     q = P.to_files(events, f"{base}/rows", f"{base}/checkpoint", name=name, trigger=P.PARSED_TRIGGER)
     view = f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT * FROM parquet.`{base}/rows`"
     try:
@@ -68,52 +76,58 @@ def stream_to_table(spark: SparkSession, tables_dir: str, name: str = "parsed_ev
 
 
 def stream_to_console(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      rows_shown: int = 20) -> DataFrame:
-    """Print parsed events, and untruncated flagged anomalies, per micro-batch.
+                      rows_shown: int = 20, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Print a preview of the parsed events and every flagged anomaly, untruncated, per micro-batch.
 
-    Returns one row per console query with the rows it printed.
+    Events are previewed by their first ``rows_shown`` rows; anomalies are fetched and printed
+    one partition at a time. Returns one row per query with the number of rows it printed.
     """
     base = out_folder(spark, out_dir, "console")
     artifact = models.load_artifact(saved_or_trained(spark, tables_dir, "rf_binary", None, f"{base}/model"))
-    raw = _stream(spark, tables_dir, "wire_messages")
-    events = P.parsed_events(raw)
-    flagged = P.flagged_binary(raw, artifact)
-    q1 = (events.writeStream.format("console").queryName("parsed_console")
-          .option("numRows", str(rows_shown)).option("truncate", "true")
-          .option("checkpointLocation", f"{base}/checkpoint-events").outputMode("append").start())
-    q2 = (flagged.writeStream.format("console").queryName("anomaly_console")
-          .option("numRows", str(rows_shown)).option("truncate", "false")
-          .option("checkpointLocation", f"{base}/checkpoint-flagged").outputMode("append").start())
-    counts = {}
-    for q in (q1, q2):
-        P.drain(q)
-        counts[q.name] = sum(int(p.get("numInputRows", 0)) for p in q.recentProgress)
-    return spark.createDataFrame(list(counts.items()), "query_name string, input_rows long")
-
-
-def with_event_watermark(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    raw = _stream(spark, tables_dir, "wire_messages", files_per_batch)
+    printed = {"parsed_console": 0, "anomaly_console": 0}
+
+    def show(name: str, rows, batch_id: int) -> None:
+        print(f"-- {name}, batch {batch_id}")
+        for row in rows:
+            print(*row, sep=" | ")
+            printed[name] += 1
+
+    queries = [
+        (P.parsed_events(raw), "parsed_console", lambda df: df.take(rows_shown)),
+        (P.flagged_binary(raw, artifact), "anomaly_console", lambda df: df.toLocalIterator())]
+    for stream, name, fetch in queries:
+        P.drain(stream.writeStream.queryName(name).option("checkpointLocation", f"{base}/checkpoint-{name}")
+                .foreachBatch(lambda df, batch_id, name=name, fetch=fetch: show(name, fetch(df), batch_id)).start())
+    return spark.createDataFrame(list(printed.items()), "query_name string, printed_rows long")
+
+
+def with_event_watermark(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Clean the message stream and declare a 10-second event-time watermark."""
     base = out_folder(spark, out_dir, "watermarked")
-    rows = P.cleaned(_stream(spark, tables_dir, "wire_messages"), keep=wire.POSITION)
+    rows = P.cleaned(_stream(spark, tables_dir, "wire_messages", files_per_batch), keep=wire.POSITION)
     P.drain(P.to_files(rows, f"{base}/rows", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/rows")
 
 
 def stream_score_binary(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        model_path: str | None = None) -> DataFrame:
+                        model_path: str | None = None,
+        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Score the message stream with a saved binary forest; append the flagged requests.
 
     Without ``model_path``, a forest is trained on the labelled log and saved first.
     """
     base = out_folder(spark, out_dir, "score-binary")
     artifact = models.load_artifact(saved_or_trained(spark, tables_dir, "rf_binary", model_path, f"{base}/model"))
-    flagged = P.flagged_binary(_stream(spark, tables_dir, "wire_messages"), artifact)
+    flagged = P.flagged_binary(_stream(spark, tables_dir, "wire_messages", files_per_batch), artifact)
     P.drain(P.to_files(flagged, f"{base}/rows", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/rows")
 
 
 def stream_score_multiclass(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                            model_path: str | None = None) -> DataFrame:
+                            model_path: str | None = None,
+        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Score the message stream with a saved seven-class forest every 30 s; append the
     requests assigned to an anomaly class, with the class name.
 
@@ -122,19 +136,20 @@ def stream_score_multiclass(spark: SparkSession, tables_dir: str, out_dir: str |
     base = out_folder(spark, out_dir, "score-multiclass")
     artifact = models.load_artifact(
         saved_or_trained(spark, tables_dir, "rf_multiclass", model_path, f"{base}/model"))
-    flagged = P.flagged_multiclass(_stream(spark, tables_dir, "wire_messages"), artifact)
+    flagged = P.flagged_multiclass(_stream(spark, tables_dir, "wire_messages", files_per_batch), artifact)
     P.drain(P.to_files(flagged, f"{base}/rows", f"{base}/checkpoint", trigger=P.MULTICLASS_TRIGGER))
     return spark.read.parquet(f"{base}/rows")
 
 
-def anomaly_report_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def anomaly_report_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append detected anomalies (time and type) from the stream of multiclass scores.
 
     A stream-static join with the class table names the prediction; a prediction
     without a class name is kept with a null type.
     """
     base = out_folder(spark, out_dir, "anomaly-report-stream")
-    scores = _stream(spark, tables_dir, "model_scores")
+    scores = _stream(spark, tables_dir, "model_scores", files_per_batch)
     classes = table(spark, tables_dir, "model_classes")
     report = evaluation.anomaly_report(scores, classes, keep_unnamed=True)
     P.drain(P.to_files(report, f"{base}/rows", f"{base}/checkpoint"))
@@ -142,14 +157,15 @@ def anomaly_report_stream(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def windowed_traffic_counts(spark: SparkSession, tables_dir: str, window_seconds: int = 60,
-                            out_dir: str | None = None) -> DataFrame:
+                            out_dir: str | None = None,
+        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Requests, errors and distinct clients per tumbling event-time window.
 
     Micro-batches write per-window, per-client partials idempotently; the final
     counts compact all partials, so late rows of any age are counted.
     """
     base = out_folder(spark, out_dir, "windowed-counts")
-    rows = wire.wire_to_model_log(_stream(spark, tables_dir, "wire_messages"), keep=[])
+    rows = wire.wire_to_model_log(_stream(spark, tables_dir, "wire_messages", files_per_batch), keep=[])
     write = P.windowed_partials(f"{window_seconds} seconds")
     q = (rows.writeStream.foreachBatch(lambda df, bid: write(df, bid, f"{base}/partials"))
          .option("checkpointLocation", f"{base}/checkpoint").start())
@@ -157,10 +173,11 @@ def windowed_traffic_counts(spark: SparkSession, tables_dir: str, window_seconds
     return P.compact_windows(spark, f"{base}/partials", window_seconds)
 
 
-def run_streams_on_one_source(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_streams_on_one_source(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run 'parsed' and 'timed' on one message source, list them, stop them, count sink rows."""
     base = out_folder(spark, out_dir, "two-streams")
-    raw = _stream(spark, tables_dir, "wire_messages")
+    raw = _stream(spark, tables_dir, "wire_messages", files_per_batch)
     parsed = P.parsed_events(raw)
     timed = wire.drop_untimed(wire.parse_event_time(wire.decode_envelope(raw, keep=wire.POSITION))
                               .select(*wire.POSITION, "event_time"))
@@ -180,13 +197,14 @@ def run_streams_on_one_source(spark: SparkSession, tables_dir: str, out_dir: str
     return counts[0].unionByName(counts[1])
 
 
-def stream_log_to_topic(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_log_to_topic(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Publish each new parsable log line as a keyed JSON message to a message folder."""
     base = out_folder(spark, out_dir, "log-to-topic")
-    lines = _stream(spark, tables_dir, "log_lines")
+    lines = _stream(spark, tables_dir, "log_lines", files_per_batch)
     messages = wire.encode_events(parsing.parse_wire_events(lines), key_col="line_id")
-    P.drain(P.to_files(messages, f"{base}/messages", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/messages")
+    P.drain(P.to_files(as_envelopes(messages, "access-log"), f"{base}/messages", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/messages").select(F.col("offset").alias("line_id"), "key", "value")
 
 
 def parsed_events_from_folder(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int = 1,
@@ -197,17 +215,29 @@ def parsed_events_from_folder(spark: SparkSession, folder: str, out_dir: str, ma
     calling again with the same ``out_dir`` resumes from the checkpoint.
     """
     raw = read_topic_source(spark, folder=folder, max_files_per_trigger=max_files_per_trigger)
-    events = P.parsed_events(raw, keep_position=True)
-    q = P.to_files(events, f"{out_dir}/rows", f"{out_dir}/checkpoint")
+    return _parsed_events_until(raw, out_dir, stop_after_batches)
+
+
+def _parsed_events_until(raw: DataFrame, out_dir: str, stop_after_batches: int | None) -> DataFrame:
+    q = P.to_files(P.parsed_events(raw, keep_position=True), f"{out_dir}/rows", f"{out_dir}/checkpoint")
     if stop_after_batches is None:
         P.drain(q)
     else:
+        done: set[int] = set()
         try:
-            while True:
+            while len(done) < stop_after_batches and q.exception() is None:
                 q.awaitTermination(0.5)
-                progress = [p for p in q.recentProgress if p.get("numInputRows", 0) > 0]
-                if len(progress) >= stop_after_batches or q.exception() is not None:
-                    break
+                done |= {p["batchId"] for p in q.recentProgress if p.get("numInputRows", 0) > 0}
         finally:
             q.stop()
-    return spark.read.parquet(f"{out_dir}/rows")
+    return raw.sparkSession.read.parquet(f"{out_dir}/rows")
+
+
+def stream_restart_exactly_once(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stop the parsed event stream after its first batch, restart it from its checkpoint, and
+    count how often each message was written (once each)."""
+    base = out_folder(spark, out_dir, "restart")
+    raw = _stream(spark, tables_dir, "wire_messages", 1)
+    _parsed_events_until(raw, base, stop_after_batches=1)
+    rows = _parsed_events_until(raw, base, stop_after_batches=None)
+    return rows.groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("copies"))

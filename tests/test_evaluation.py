@@ -104,3 +104,13 @@ def test_unmapped_labels_lists_categories_a_model_cannot_name(spark):
         "run_id string, model string, class_index int, class_name string")
     got = sorted((r.model, r.category) for r in ev.unmapped_labels(labelled, classes).collect())
     assert got == [("lr_multiclass", "Ddos"), ("lr_multiclass", "ddos"), ("rf_multiclass", "Ddos")]
+
+
+def test_binned_area_holds_with_two_heavy_adjacent_scores(spark):
+    light = [("r", "rf_binary", float(i % 2), [1 - i / 2002, i / 2002]) for i in range(2002) if i not in (1000, 1001)]
+    heavy = [("r", "rf_binary", 0.0, [1 - 1000 / 2002, 1000 / 2002])] * 20_000 + [
+        ("r", "rf_binary", 1.0, [1 - 1001 / 2002, 1001 / 2002])] * 20_000
+    scores = spark.createDataFrame(light + heavy, "run_id string, model string, label double, probability array<double>")
+    exact = ev.area_under_roc(scores).first()["auc"]
+    assert exact > 0.9
+    assert abs(ev.area_under_roc_binned(scores).first()["auc"] - exact) < 0.02

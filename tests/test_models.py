@@ -25,7 +25,7 @@ def labelled(spark):
 
 def test_forest_learns_separable_label_and_round_trips(spark, labelled, scratch):
     fit = models.fit_feature_stages(labelled, "anomalous")
-    art = models.fit_classifier("rf_binary", fit, labelled)
+    art = models.fit_classifier("rf_binary", fit, models.training_rows(fit, labelled))
     assert models.class_names_of(art) == ["0", "1"]
     path = scratch("rf")
     models.save_artifact(art, path)
@@ -45,7 +45,7 @@ def test_forest_learns_separable_label_and_round_trips(spark, labelled, scratch)
 def test_multiclass_classes_come_from_training_rows(spark, labelled):
     fit = models.fit_feature_stages(labelled, "category")
     assert fit.classes == ["not anomalous", "ddos", "error_spike"]
-    art = models.fit_classifier("lr_multiclass", fit, labelled)
+    art = models.fit_classifier("lr_multiclass", fit, models.training_rows(fit, labelled))
     out = models.score(art, labelled)
     assert set(r["class"] for r in out.select("class").distinct().collect()) <= set(fit.classes)
 
@@ -53,11 +53,11 @@ def test_multiclass_classes_come_from_training_rows(spark, labelled):
 def test_boosted_trees_reject_three_classes(spark, labelled):
     fit = models.fit_feature_stages(labelled, "category")
     with pytest.raises(ValueError):
-        models.fit_classifier("gbt_binary", fit, labelled)
+        models.fit_classifier("gbt_binary", fit, models.training_rows(fit, labelled))
 
 
 def test_unseen_values_score_without_error(spark, labelled):
     fit = models.fit_feature_stages(labelled, "anomalous")
-    art = models.fit_classifier("mlp_binary", fit, labelled)
+    art = models.fit_classifier("mlp_binary", fit, models.training_rows(fit, labelled))
     probe = labelled.limit(3).withColumn("ip", F.lit("never.seen")).withColumn("size", F.lit(None).cast("long"))
     assert models.score(art, probe).count() == 3

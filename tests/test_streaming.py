@@ -64,7 +64,7 @@ def test_stream_scores_equal_batch_scores(spark, folder, scratch):
     log = wire.wire_to_model_log(raw_batch, keep=[]).withColumn("anomalous", (F.col("status") >= 500).cast("int")) \
         .withColumn("category", F.lit("x"))
     fit = models.fit_feature_stages(log, "anomalous")
-    art = models.fit_classifier("rf_binary", fit, log)
+    art = models.fit_classifier("rf_binary", fit, models.training_rows(fit, log))
     base = scratch("scored")
     q = P.to_files(P.flagged_binary(read_topic(spark, folder=folder), art), f"{base}/rows", f"{base}/ck")
     P.drain(q)
