@@ -15,14 +15,15 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from math import inf
 
 SPACE = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
-#: Entries of the per-task tables of encoded chunks and checked neighbours; full ones start anew.
-CACHED = 600_000
+#: Entries of the tables of encoded chunks, words and checked neighbours; each keeps up to twice as many.
+CACHED = {"chunks": 25_000, "words": 150_000, "joined": 100_000}
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -52,20 +53,32 @@ def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 
 class _Table(dict):
-    """A dictionary that computes missing entries and never outgrows its bound."""
+    """A dictionary that computes missing entries and never outgrows twice its bound.
 
-    def __init__(self, compute):
+    Once full it becomes the old generation, from which entries still in use move on.
+    """
+
+    def __init__(self, compute, bound: int):
         super().__init__()
-        self.compute = compute
+        self.compute, self.bound, self.old = compute, bound, {}
 
     def __missing__(self, key):
-        value = self.compute(key)
-        if len(self) >= CACHED:
+        value = self.old.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.bound:
+            self.old = dict(self)
             self.clear()
         self[key] = value
         return value
 
 
+@lru_cache(maxsize=1)
+def compile_model(model: bytes) -> PieceTransducer:
+    """The transducer of a model; a process keeps the last one, with its tables, for its next tasks."""
+    return PieceTransducer(model)
+
+
 class PieceTransducer:
     """Encoder and decoder compiled from the bytes of a ``.model`` file.
 
@@ -101,12 +114,12 @@ class PieceTransducer:
         # No piece goes on after a word's end in most models; words are then independent.
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
         self.by_line = not any("\n" in p for p in self.ids)
-        self.joined = _Table(self._stay_apart)
-        self.chunks = _Table(self._encode_chunk)
-        self.words = _Table(lambda word: self._encode_chunk(SPACE + word))
+        self.joined = _Table(self._stay_apart, CACHED["joined"])
+        self.chunks = _Table(self._encode_chunk, CACHED["chunks"])
+        self.words = _Table(lambda word: self._encode_chunk(SPACE + word), CACHED["words"])
 
     def __reduce__(self):
-        return PieceTransducer, (self.model,)
+        return compile_model, (self.model,)
 
     def _add_piece(self, fields: dict) -> None:
         piece, kind, n = fields[1].decode(), fields.get(3, NORMAL), len(self.surfaces)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.pieces import PieceTransducer
+from loglens.llm.pieces import PieceTransducer, compile_model
 from loglens.sources.tables import table_path
 
 MODEL = "piece_bpe_32k.model"
@@ -21,7 +21,7 @@ BATCH_IDS = 2_000_000
 def load_model(path: str | None = None) -> PieceTransducer:
     """Compile a model file; by default the one in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL), "rb") as f:
-        return PieceTransducer(f.read())
+        return compile_model(f.read())
 
 
 def encode_texts(docs: DataFrame, model: PieceTransducer, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
