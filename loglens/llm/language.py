@@ -100,9 +100,12 @@ def fit_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str = "l
 
     def letters(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text = "".join(batch.column(0).to_pylist()).lower()
-            found, n = np.unique(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(n, pa.int64())], ["letter", "n"])
+            sums = np.zeros(0x110000, np.int64)
+            for text in batch.column(0):
+                own = np.bincount(np.frombuffer(text.as_py().lower().encode("utf-32-le", "surrogatepass"), np.uint32))
+                sums[:len(own)] += own
+            found = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(sums[found], pa.int64())], ["letter", "n"])
 
     common = sample.mapInArrow(letters, "letter bigint, n bigint").groupBy("letter").agg(F.sum("n").alias("n"))
     alphabet = [chr(r.letter) for r in common.orderBy(F.desc("n"), "letter").limit(4 * SYMBOLS).collect()]

@@ -22,9 +22,8 @@ import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.graph import components
@@ -33,8 +32,8 @@ from loglens.session import materialize
 from loglens.sources.tables import table_path
 
 COORDINATES, BANDS, ROWS = 120, 40, 6
-#: Members compared at once in the last step: unlinked ones against all others.
-QUERY_BLOCK, MEMBER_BLOCK = 512, 2048
+#: Shingles compared at once in the last step, about: of unlinked members and of all members.
+QUERY_BLOCK, MEMBER_BLOCK = 250_000, 500_000
 _STEP = np.uint32(0x9E3779B1)
 
 
@@ -104,8 +103,16 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 
 def _block_links(threshold: int):
     """Links between the queries and the members of one block, thinned to a spanning forest."""
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        members, queries = block[~block.q], block[block.q]
+    def run(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        query = block["q"].to_numpy().astype(bool)
+        ids, sets = block["c"].to_numpy(), block["s"].combine_chunks()
+        values, sizes = sets.flatten().to_numpy(), np.diff(sets.offsets.to_numpy())
+        owner = np.repeat(np.arange(len(ids)), sizes)
+        asked = [values[a:a + n] for a, n in zip((sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py())[query].tolist(), sizes[query].tolist())]
+        order = np.flatnonzero(~query[owner])
+        order = order[np.argsort(values[order], kind="stable")]
+        values, owner = values[order], owner[order]
         parent: dict[int, int] = {}
 
         def root(x: int) -> int:
@@ -114,29 +121,24 @@ def _block_links(threshold: int):
             return x
 
         out: list[tuple[int, int]] = []
-        if len(members) and len(queries):
-            ids, sizes = members.c.to_numpy(), members.s.map(len).to_numpy()
-            values = np.concatenate(members.s.to_numpy())
-            order = np.argsort(values, kind="stable")
-            values, owner = values[order], np.repeat(np.arange(len(ids)), sizes)[order]
-            for c, s in zip(queries.c, queries.s):
-                lo, hi = np.searchsorted(values, s), np.searchsorted(values, s, side="right")
-                found = [owner[a:b] for a, b in zip(lo.tolist(), hi.tolist()) if b > a]
-                if not found:
-                    continue
-                shared = np.bincount(np.concatenate(found), minlength=len(ids))
-                for other in ids[100 * shared >= threshold * (sizes + len(s) - shared)].tolist():
-                    if (x := root(c)) != (y := root(other)):
-                        parent[x] = y
-                        out.append((c, other))
-        return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+        for c, s in zip(ids[query].tolist(), asked):
+            lo, hi = np.searchsorted(values, s), np.searchsorted(values, s, side="right")
+            found = [owner[a:b] for a, b in zip(lo.tolist(), hi.tolist()) if b > a]
+            if not found:
+                continue
+            shared = np.bincount(np.concatenate(found), minlength=len(ids))
+            for other in ids[(shared > 0) & (100 * shared >= threshold * (sizes + len(s) - shared))].tolist():
+                if (x := root(c)) != (y := root(other)):
+                    parent[x] = y
+                    out.append((c, other))
+        return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
     return run
 
 
 def _confirmed_links(docs: DataFrame, members: DataFrame, size: int, threshold: int) -> DataFrame:
     """Links (a, b) between classes that share a bucket, confirmed on full sets."""
-    whole = Window.partitionBy("bucket")
-    pivots = members.groupBy("bucket").agg(F.min("c").alias("p"), F.count("*").alias("n")).filter("n > 1")
+    pivots = members.groupBy("bucket").agg(
+        F.min("c").alias("p"), F.count("*").alias("n"), F.sum("size").alias("total")).filter("n > 1")
     members = materialize(members.join(pivots, "bucket"))
     wanted = members.select("c").distinct()
     sets = materialize(_sets(docs.join(wanted, docs.id == wanted.c, "left_semi"), size))
@@ -148,11 +150,11 @@ def _confirmed_links(docs: DataFrame, members: DataFrame, size: int, threshold:
 
     linked = stars.withColumn("linked", F.lit(True))
     rest = members.filter("n > 2").join(linked, ["c", "p"], "left").select(
-        "bucket", "c", "n", (F.col("linked").isNull() & (F.col("c") != F.col("p"))).alias("open"))
-    opened = rest.filter("open").groupBy("bucket").agg(F.count("*").alias("r"))
+        "bucket", "c", "size", "total", (F.col("linked").isNull() & (F.col("c") != F.col("p"))).alias("open"))
+    opened = rest.filter("open").groupBy("bucket").agg(F.sum("size").alias("asked"))
     rest = rest.join(opened, "bucket").select(
-        "bucket", "c", "open", F.ceil(F.col("r") / QUERY_BLOCK).cast("int").alias("qs"),
-        F.ceil(F.col("n") / MEMBER_BLOCK).cast("int").alias("ms"))
+        "bucket", "c", "open", F.ceil(F.col("asked") / QUERY_BLOCK).cast("int").alias("qs"),
+        F.ceil(F.col("total") / MEMBER_BLOCK).cast("int").alias("ms"))
     place = F.xxhash64("c", "bucket")
     as_member = rest.select("bucket", "c", F.lit(False).alias("q"), F.pmod(place, F.col("ms")).alias("m"),
                             F.explode(F.sequence(F.lit(0), F.col("qs") - 1)).alias("k"))
@@ -161,7 +163,7 @@ def _confirmed_links(docs: DataFrame, members: DataFrame, size: int, threshold:
                                           F.pmod(place, F.col("qs")).alias("k"))
     blocks = as_member.select("bucket", "c", "q", F.col("m").cast("int"), F.col("k").cast("int")).union(
         as_query.select("bucket", "c", "q", F.col("m").cast("int"), F.col("k").cast("int")))
-    others = blocks.join(sets, "c").groupBy("bucket", "m", "k").applyInPandas(
+    others = blocks.join(sets, "c").groupBy("bucket", "m", "k").applyInArrow(
         _block_links(threshold), "a bigint, b bigint")
     return stars.toDF("a", "b").union(others)
 
@@ -177,8 +179,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = materialize(sketch(docs, size))
     known = sketches.filter("id is not null and n_shingles > 0")
-    classes = known.groupBy("digest").agg(F.min("id").alias("c"), F.first("bands").alias("bands"))
-    members = classes.select("c", F.explode("bands").alias("bucket")).distinct()
+    classes = known.groupBy("digest").agg(F.min("id").alias("c"), F.first("bands").alias("bands"),
+                                          F.first("n_shingles").alias("size"))
+    members = classes.select("c", "size", F.explode("bands").alias("bucket")).distinct()
     links = _confirmed_links(docs, members, size, threshold)
     copies = known.select("id", "digest").join(classes.select("digest", "c"), "digest").select("id", "c")
     groups = components(links.union(copies.filter("id <> c")))

@@ -19,7 +19,7 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint64) + 1
 _LOWER[65:91] += 32
 #: Bytes handled at once; a longer text is still handled whole.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
