@@ -135,7 +135,7 @@ def extract(html: str | None, weights: dict[str, float]) -> str:
             if total > highest:
                 highest, best = total, (start, len(pieces))
         if not inside:
-            total -= TAG_COST + max(0.0, -weight)
+            total -= TAG_COST + DROPPED_WORD * max(0.0, -weight)
         elif total > TAG_COST:
             total -= TAG_COST / 100
     blocks, block = [], []
