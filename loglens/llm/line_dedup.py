@@ -1,10 +1,11 @@
 """Exact line deduplication across documents that can be extended and reversed.
 
-The index has two tables. ``references`` holds every (line key, document) pair, so the
-number of documents behind a key is exact and deleting a document takes back just its own
-pairs. ``filters`` holds one cuckoo filter a shard of the key space with the keys found in
-two or more documents. Lines are first probed against the filters, which rules out nearly
-all unique ones; what passes is settled by the exact reference counts.
+The index has three tables. ``references`` holds every (line key, document) pair, so
+deleting a document takes back just its own pairs. ``counts`` states exactly how many
+documents are behind each key that two or more hold. ``filters`` has those keys in one
+cuckoo filter a shard of the key space. Lines are first probed against the filters, which
+rules out nearly all unique ones; what passes is settled by the counts. The number of shards
+doubles as repeated keys grow, so a filter's size stays bounded.
 
 A line's key is the line without white space ``[\\x20\\x09-\\x0D]`` at its ends and with
 A-Z lower-cased; keys under ``MIN_KEY`` code points never count. A repeated key loses all
@@ -27,7 +28,8 @@ from loglens.session import materialize
 from loglens.sources.tables import table_path
 
 MIN_KEY = 10
-SHARDS = 64
+#: Shards of a new index, and repeated keys a shard, on average, from which their number doubles.
+SHARDS, SHARD_KEYS = 64, 500_000
 #: (key, document) pairs probed by one task at a time.
 PROBE_ROWS = 250_000
 _SPACE = b" \t\n\x0b\x0c\r"
@@ -43,21 +45,24 @@ def line_keys(text: str | None) -> list[bytes | None]:
     return out
 
 
-def _shard(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(SHARDS)).cast("int")
+def _shard(key: Column, shards: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
 
 
 @dataclass(frozen=True)
 class LineIndex:
-    """``references`` (key, doc) and ``filters`` (shard, parts)."""
+    """``references`` (key, doc), ``counts`` (key, docs, holder: the smallest id) and ``filters`` (shard, parts)."""
 
     references: DataFrame
+    counts: DataFrame
     filters: DataFrame
+    shards: int = SHARDS
 
     @classmethod
-    def empty(cls, spark: SparkSession) -> LineIndex:
+    def empty(cls, spark: SparkSession, shards: int = SHARDS) -> LineIndex:
         return cls(spark.createDataFrame([], "key binary, doc bigint"),
-                   spark.createDataFrame([], "shard int, parts array<binary>"))
+                   spark.createDataFrame([], "key binary, docs bigint, holder bigint"),
+                   spark.createDataFrame([], "shard int, parts array<binary>"), shards)
 
     def insert(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LineIndex:
         """Add the lines of ``docs``; pairs that the index already holds change nothing."""
@@ -80,15 +85,16 @@ class LineIndex:
         gone = ids.select(F.col(id_col).cast("bigint").alias("doc")).distinct()
         return self._changed(materialize(self.references.join(gone, "doc", "left_anti").select("key", "doc")))
 
-    def counts(self) -> DataFrame:
-        """(key, docs, holder) of the keys found in at least two documents."""
-        return self.references.groupBy("key").agg(
-            F.count("*").alias("docs"), F.min("doc").alias("holder")).filter("docs > 1")
-
-    def _changed(self, references: DataFrame) -> LineIndex:
+    def _changed(self, references: DataFrame, shard_keys: int = SHARD_KEYS) -> LineIndex:
         """The index after its references changed: filters gain and lose only what differs."""
-        after = LineIndex(references, self.filters)
-        old, new = self.counts().select("key"), after.counts().select("key")
+        counts = materialize(references.groupBy("key").agg(
+            F.count("*").alias("docs"), F.min("doc").alias("holder")).filter("docs > 1"))
+        repeated, shards = counts.count(), self.shards
+        while repeated > shards * shard_keys:
+            shards *= 2
+        held, old, new = self.filters, self.counts.select("key"), counts.select("key")
+        if shards != self.shards:  # keys change places: fill all filters anew
+            held, old = held.filter(F.lit(False)), old.filter(F.lit(False))
         moves = new.join(old, "key", "left_anti").withColumn("gain", F.lit(True)).union(
             old.join(new, "key", "left_anti").withColumn("gain", F.lit(False)))
 
@@ -99,17 +105,24 @@ class LineIndex:
             shard = (held if moved.empty else moved).shard.iloc[0]
             return pd.DataFrame({"shard": [shard], "parts": [table.dump()]})
 
-        filters = self.filters.groupBy("shard").cogroup(
-            moves.withColumn("shard", _shard(F.col("key"))).groupBy("shard")).applyInPandas(
-            update, self.filters.schema)
-        return LineIndex(references, materialize(filters))
+        filters = held.groupBy("shard").cogroup(
+            moves.withColumn("shard", _shard(F.col("key"), shards)).groupBy("shard")).applyInPandas(
+            update, held.schema)
+        return LineIndex(references, counts, materialize(filters), shards)
 
     def repeats(self) -> DataFrame:
-        """(doc, keys): the line keys that each document loses."""
-        pairs = self.references.withColumn("shard", _shard(F.col("key")))
-        slices = int(self.references.count() // (SHARDS * PROBE_ROWS)) + 1
-        probes = pairs.withColumn("slice", F.pmod(F.xxhash64("doc"), F.lit(slices)))
-        tables = self.filters.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)).cast("array<bigint>")))
+        """(doc, keys): the line keys that each document loses.
+
+        A shard with more than ``PROBE_ROWS`` pairs, such as that of a very common line, is
+        probed in slices of its documents.
+        """
+        pairs = self.references.withColumn("shard", _shard(F.col("key"), self.shards))
+        slices = F.broadcast(pairs.groupBy("shard").agg(  # a row a shard
+            F.ceil(F.count("*") / PROBE_ROWS).alias("slices")))
+        probes = pairs.join(slices, "shard").select(
+            "key", "doc", "shard", F.pmod(F.xxhash64("doc"), F.col("slices")).alias("slice"))
+        tables = self.filters.join(slices, "shard").select(
+            "shard", "parts", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("slice"))
 
         def probe(found: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
             if found.empty or held.empty:
@@ -118,7 +131,7 @@ class LineIndex:
 
         maybe = probes.groupBy("shard", "slice").cogroup(tables.groupBy("shard", "slice")).applyInPandas(
             probe, "key binary, doc bigint")
-        return maybe.join(self.counts(), "key").filter("doc <> holder").groupBy("doc").agg(
+        return maybe.join(self.counts, "key").filter("doc <> holder").groupBy("doc").agg(
             F.collect_list("key").alias("keys"))
 
 

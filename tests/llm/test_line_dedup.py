@@ -6,6 +6,7 @@ from importlib import resources
 import duckdb
 import pytest
 
+from loglens.llm import line_dedup
 from loglens.llm.cuckoo import CuckooFilter
 from loglens.llm.line_dedup import LineIndex, dedup_document_lines, drop_repeated_lines
 
@@ -39,6 +40,18 @@ def test_deleting_documents_brings_their_lines_back(spark):
     assert texts(alone.insert(docs)) == texts(index)
 
 
+def test_more_shards_and_slices_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PROBE_ROWS", 7)
+    docs = spark.createDataFrame([(i, f"the line that all share\nshared by two, {i // 2}\nonly in {i}, nowhere else") for i in range(60)],
+                                 "doc_id long, text string")
+    small = LineIndex.empty(spark, 2).insert(docs.filter("doc_id < 4"))
+    grown = small._changed(small.insert(docs).references, shard_keys=5)
+    assert (small.shards, grown.shards) == (2, 8)
+    got = {r.doc_id: r.text.split("\n") for r in drop_repeated_lines(docs, grown).collect()}
+    assert got == {i: ["the line that all share"] * (i == 0) + [f"shared by two, {i // 2}"] * (i % 2 == 0) + [f"only in {i}, nowhere else"]
+                   for i in range(60)}
+
+
 def test_filter_holds_what_was_added_through_growth_and_removal():
     keys = [os.urandom(16) for _ in range(6000)]
     table = CuckooFilter()
