@@ -28,7 +28,14 @@ BOILERPLATE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog"
 BOILERPLATE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "menu",
                      "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "header", "footer", "sidebar", "cookie",
                      "cookies", "consent", "notice", "notices", "popup", "modal", "newsletter", "subscribe", "share",
-                     "social", "related", "comment", "comments", "respond", "disqus", "pagination"}
+                     "social", "related", "comment", "comments", "respond", "disqus", "pagination", "commentlist", "replies",
+                     "reactions", "discussion", "widget", "widgets", "masthead", "colophon", "copyright", "toolbar", "topbar",
+                     "signup", "sharing", "sharedaddy", "recommended", "gdpr", "contentinfo", "complementary"}
+#: Of these, the ones that an article element itself may bear, such as a reader's comment.
+NOT_THE_ARTICLE = {"ad", "advert", "sponsored", "promo", "related", "recommended", "comment", "comments"}
+#: Words beside which a name tells of the page's layout ("with-sidebar"), and whose header is the article's own.
+LAYOUT_WORDS = {"has", "with", "no", "without"}
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre section summary table tbody td tfoot
     th thead tr ul""".split())
@@ -36,21 +43,29 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|iframe|svg|math|object)\b.*?(?:</\1\s*>|\Z)"""
                     r"""|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)(?:>|\Z)""", re.S | re.I)
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Score of a tag, besides what its element's kind takes off.
 TAG_COST = 0.02
 #: Share of its score that a word of a boilerplate element keeps: it is left out anyhow, so a
 #: notice between two paragraphs should not part them.
 DROPPED_WORD = 0.1
+#: Words of one such text that count, so that a long one parts no paragraphs either.
+DROPPED_WORDS = 5
 
 
 def _kind(tag: str, attributes: str) -> str | None:
     """What an element says about its words; None if they are of the surrounding kind."""
-    if tag not in ("body", "html"):
+    if tag not in ("body", "html", "main"):
+        telling = NOT_THE_ARTICLE if tag == "article" else BOILERPLATE_WORDS
         for found in _NAMES.finditer(attributes):
-            for word in re.split(r"[^a-z]+", "".join(filter(None, found.groups())).lower()):
-                if word in BOILERPLATE_WORDS:
-                    return f".{word}"
+            for name in "".join(filter(None, found.groups())).split():
+                words = [w.lower() for w in _WORD.findall(name)]
+                if LAYOUT_WORDS.intersection(words):
+                    continue
+                for word in words:
+                    if word in telling and not (word == "header" and ARTICLE_WORDS.intersection(words)):
+                        return f".{word}"
     return tag if tag in CONTENT or tag in BOILERPLATE_TAGS else None
 
 
@@ -71,9 +86,10 @@ def parse(html: str | None) -> Iterator[tuple[str, str, str, bool]]:
         if not token[2]:
             _, kind, inside = open_tags[-1]
             own = _kind(tag, token[4]) if token[4] or tag in CONTENT or tag in BOILERPLATE_TAGS else None
-            if own == "header" and inside:  # an article's own heading
+            if own in ("header", ".header") and inside or own == "header" and any(
+                    w in token[4].lower() for w in ARTICLE_WORDS):  # an article's own heading
                 own = None
-            if own and not _is_boilerplate(kind):
+            if own and (own == "main" or not _is_boilerplate(kind)):
                 kind, inside = own, inside or own in CONTENT
             if own or tag in BLOCKS:
                 open_tags.append((tag, kind, inside))
@@ -131,7 +147,7 @@ def extract(html: str | None, weights: dict[str, float]) -> str:
         if total <= 0:
             total, start = 0.0, len(pieces) - 1
         if words:
-            total += words * weight * (1.0 if not dropped else 0.0 if inside else DROPPED_WORD)
+            total += weight * (words if not dropped else 0.0 if inside else DROPPED_WORD * min(words, DROPPED_WORDS))
             if total > highest:
                 highest, best = total, (start, len(pieces))
         if not inside:

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from loglens.llm.main_text import extract, extract_main_text, learn_weights
 from loglens.llm.warc import resolve_revisits
 
@@ -18,6 +20,21 @@ def test_article_text_without_its_surroundings(spark):
     assert got == {1: article, 2: article, 3: "", 4: "", 5: ""}
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout with-sidebar"><article class="post share-on">%s</article><div class="sidebar">Side bits</div></div>',
+    '<div class="sidebar-left"><main>%s</main></div>',
+    '<div id="masthead">Site name</div><div class="post">%s</div><ol class="commentlist"><li>Nice post</li></ol><div class="widget-area">Recent</div>',
+    '<article>%s</article><section><article class="comment"><p>A long and winding reply to the text above</p></article></section>',
+    '<div class="cookieBanner">We use cookies</div><div>%s</div><div role="contentinfo">All rights reserved</div>',
+])
+def test_layouts(spark, page):
+    """Made-up pages whose names tell more or less about their parts."""
+    weights = learn_weights(spark.createDataFrame([], "html string"))
+    advert = f'<div class="ad-slot">{"buy " * 300}</div>'
+    body = f'<header class="entry-header"><h1>Title</h1></header><p>First paragraph of it.</p>{advert}<p>Second one.</p>'
+    assert extract(f"<html><body class='has-sidebar'>{page % body}</body></html>", weights) == "Title\nFirst paragraph of it.\nSecond one."
+
+
 def test_very_long_page(spark):
     weights = learn_weights(spark.createDataFrame([], "html string"))
     assert extract("<article>" + "<p>a word</p>" * 50_000, weights).count("\n") == 49_999
