@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators import evaluation, features, models, parsing
+from loglens.functions.draws import uniform_real
+from loglens.operators import evaluation, features, models, parsing, wire
 from loglens.plans._io import out_folder, table
 from loglens.schemas import LABELLED_COLUMNS
 from loglens.session import materialize
@@ -146,8 +149,9 @@ def model_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None =
     models.save_artifact(fitted, path)
     try:
         models.save_artifact(fitted, path)
-    except Exception:
-        pass  # an existing artifact is refused without overwrite, as intended
+    except Py4JJavaError as refusal:  # an existing artifact is refused without overwrite, as intended
+        if "already exists" not in str(refusal.java_exception):
+            raise
     else:
         raise RuntimeError("saving over an existing artifact must fail without overwrite")
     loaded = models.load_artifact(path)
@@ -160,14 +164,63 @@ def model_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def saved_or_trained(spark: SparkSession, tables_dir: str, name: str, model_path: str | None,
                      out_dir: str | None) -> str:
-    """The artifact to score with: ``model_path``, else one already saved in ``out_dir``, else one trained now."""
+    """The artifact to score with: ``model_path``, else one already saved in ``out_dir``, else one trained now.
+
+    ``model_path`` may also be a folder of ``retrain_and_promote``; its model in service is used.
+    """
     if model_path:
-        return model_path
+        return model_in_service(spark, model_path) or model_path
     if out_dir and path_exists(spark, f"{out_dir}/metadata"):
         return out_dir
     return train_model(spark, tables_dir, name, out_dir)[1]
 
 
+def model_in_service(spark: SparkSession, folder: str) -> str | None:
+    """The artifact last promoted in ``folder``, or None."""
+    if not path_exists(spark, f"{folder}/service"):
+        return None
+    return spark.read.parquet(f"{folder}/service").agg(F.max_by("path", "since")).first()[0]
+
+
+def retrain_and_promote(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Retrain the binary forest with newly labelled messages and put the better model into service.
+
+    Four fifths of the timed messages join the training part of the labelled log; copies of a
+    message always share a part. Both models are compared on the other fifth, and the one with the
+    higher F1 is promoted, the current one on a tie. The current model is the one in service in
+    ``out_dir``, at first a forest fitted on the labelled log. Scorers given ``out_dir`` as their
+    model path load the promoted one.
+    """
+    base = out_folder(spark, out_dir, "binary-service")
+    new_path = lambda: f"{base}/model-{uuid.uuid4().hex[:12]}"
+    paths = {"current": model_in_service(spark, base) or train_model(spark, tables_dir, "rf_binary", new_path())[1],
+             "retrained": new_path()}
+    message = [F.col("topic"), F.col("key"), F.col("value")]
+    drawn = table(spark, tables_dir, "labelled_messages").withColumn(
+        "for_test", uniform_real(SPLIT_SEED, message, "messages") >= 0.8)
+    rows = materialize(wire.wire_to_model_log(drawn, keep=["for_test", "anomalous", "category"]))
+
+    log, _ = _split(table(spark, tables_dir, "labelled_requests"))
+    train = materialize(log.unionByName(rows.filter(~F.col("for_test")).select(log.columns)))
+    fit = models.fit_feature_stages(train, "anomalous")
+    featurized = models.training_rows(fit, train)
+    models.save_artifact(models.fit_classifier("rf_binary", fit, featurized), paths["retrained"])
+    featurized.unpersist()
+
+    test = rows.filter("for_test").withColumn("label", F.col("anomalous"))
+    results = []
+    for name, path in paths.items():
+        scores = models.score(models.load_artifact(path), test, keep=["label"])
+        counts = evaluation.confusion_counts(scores, [])
+        results.append(evaluation.metrics_from_counts(counts, []).select(F.lit(name).alias("model"), "*").first())
+    best = "retrained" if results[1].f1 > results[0].f1 else "current"
+    spark.createDataFrame([(best, paths[best])], "model string, path string").withColumn(
+        "since", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{base}/service")
+    return spark.createDataFrame(
+        [(r.model, r.tp, r.tn, r.fp, r.fn, r.precision, r.recall, r.f1, r.model == best) for r in results],
+        "model string, tp long, tn long, fp long, fn long, precision double, recall double, f1 double, promoted boolean")
+
+
 def score_batch(spark: SparkSession, tables_dir: str, name: str = "rf_binary",
                 out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
     """Load a saved artifact and score every labelled row with prediction, probability and class.

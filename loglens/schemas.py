@@ -40,10 +40,11 @@ ENVELOPE = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+LABELLED_MESSAGES = T.StructType([*ENVELOPE.fields, *LABELLED.fields[-2:]])
+
 # The JSON payload of a wire message; every field is read as text.
 WIRE_FIELDS = ["ip_address", "date_time", "request_type", "request_arg",
                "status_code", "response_size", "referrer", "user_agent"]
-WIRE_PAYLOAD = T.StructType([T.StructField(n, T.StringType()) for n in WIRE_FIELDS])
 
 MODEL_SCORES = T.StructType([
     T.StructField("score_id", T.LongType()),
@@ -71,6 +72,7 @@ SUBSCRIBERS = T.StructType([
 TABLES = {
     "log_lines": LOG_LINES,
     "wire_messages": ENVELOPE,
+    "labelled_messages": LABELLED_MESSAGES,
     "labelled_requests": LABELLED,
     "model_scores": MODEL_SCORES,
     "model_classes": MODEL_CLASSES,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loglens.operators import evaluation, models, parsing, wire
 from loglens.plans._io import out_folder, table
 from loglens.plans.training import saved_or_trained
+from loglens.session import scratch_path
 from loglens.sources.tables import read_table_stream
 from loglens.sources.topic import as_envelopes
 from loglens.sources.topic import read_topic as read_topic_source
@@ -141,6 +142,36 @@ def stream_score_multiclass(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(f"{base}/rows")
 
 
+def measure_stream_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           model_path: str | None = None,
+                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """How much of each kind of incident does the streaming binary scorer flag?
+
+    Messages with known labels are streamed, cleaned and scored without their labels. Each
+    micro-batch leaves a few counts a category, replaced if the batch runs again, and their sums
+    are written as a table: all messages, those with a valid time (scored), the flagged ones and
+    their share. For 'not anomalous' that share is the false-alarm rate.
+    """
+    base = out_folder(spark, out_dir, "stream-quality")
+    artifact = models.load_artifact(saved_or_trained(spark, tables_dir, "rf_binary", model_path, f"{base}/model"))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        scores = models.score(artifact, wire.wire_to_model_log(batch, keep=["category"]), keep=["category"])
+        none = F.lit(0).cast("bigint")
+        seen = batch.groupBy("category").agg(F.count("*").alias("messages"), none.alias("scored"), none.alias("flagged"))
+        rated = scores.groupBy("category").agg(
+            none.alias("messages"), F.count("*").alias("scored"), F.count_if(F.col("prediction") == 1).alias("flagged"))
+        seen.unionByName(rated).coalesce(1).write.mode("overwrite").parquet(f"{base}/counts/batch={batch_id}")
+
+    messages = _stream(spark, tables_dir, "labelled_messages", files_per_batch)
+    P.drain(messages.writeStream.foreachBatch(count).option("checkpointLocation", f"{base}/checkpoint").start())
+    sums = spark.read.parquet(f"{base}/counts").groupBy("category").agg(
+        *[F.sum(c).alias(c) for c in ("messages", "scored", "flagged")])
+    path = scratch_path(spark, "flagged-shares")
+    sums.withColumn("flagged_share", F.coalesce(F.try_divide("flagged", "scored"), F.lit(0.0))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def anomaly_report_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append detected anomalies (time and type) from the stream of multiclass scores.
