@@ -34,6 +34,8 @@ from loglens.sources.tables import table_path
 COORDINATES, BANDS, ROWS = 120, 40, 6
 #: Shingles compared at once in the last step, about: of unlinked members and of all members.
 QUERY_BLOCK, MEMBER_BLOCK = 250_000, 500_000
+#: Ids of texts to compare are sent to every executor up to this many; beyond it the texts are shuffled.
+BROADCAST_IDS = 1_000_000
 _STEP = np.uint32(0x9E3779B1)
 
 
@@ -140,7 +142,8 @@ def _confirmed_links(docs: DataFrame, members: DataFrame, size: int, threshold:
     pivots = members.groupBy("bucket").agg(
         F.min("c").alias("p"), F.count("*").alias("n"), F.sum("size").alias("total")).filter("n > 1")
     members = materialize(members.join(pivots, "bucket"))
-    wanted = members.select("c").distinct()
+    wanted = materialize(members.select("c").distinct())
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
     sets = materialize(_sets(docs.join(wanted, docs.id == wanted.c, "left_semi"), size))
     pairs = members.filter("c <> p").select("c", "p").distinct()
     other = sets.select(F.col("c").alias("p"), F.col("s").alias("t"))
@@ -181,7 +184,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known = sketches.filter("id is not null and n_shingles > 0")
     classes = known.groupBy("digest").agg(F.min("id").alias("c"), F.first("bands").alias("bands"),
                                           F.first("n_shingles").alias("size"))
-    members = classes.select("c", "size", F.explode("bands").alias("bucket")).distinct()
+    members = classes.select("c", "size", F.explode("bands").alias("bucket"))
     links = _confirmed_links(docs, members, size, threshold)
     copies = known.select("id", "digest").join(classes.select("digest", "c"), "digest").select("id", "c")
     groups = components(links.union(copies.filter("id <> c")))
