@@ -4,7 +4,8 @@ A page is a sequence of words and tags. Words score positive and tags negative,
 menus, adverts and the like score negative as well; one linear scan finds the contiguous
 region of the highest total, which is the article. The weights come from labelled pages:
 those whose own markup names the article tell how often words of each kind of element are
-content. Inside the region, elements that are never content are left out.
+content. What those pages say of loose text beside an article does not hold for pages that name
+none. Inside the region, elements that are never content are left out.
 """
 
 from __future__ import annotations
@@ -104,6 +105,14 @@ def _prior(kind: str) -> tuple[float, float]:
     return (0.0, 20.0) if _is_boilerplate(kind) else (15.0, 5.0)
 
 
+def _read(html: str | None) -> list[tuple[str, str, str, bool, int]]:
+    """What ``parse`` yields, with the number of words; loose text of a page that has an article is "beside" it."""
+    found = [(*piece, len(piece[0].split())) for piece in parse(html)]
+    if any(inside and words and not _is_boilerplate(kind) for _, _, kind, inside, words in found):
+        found = [(text, tag, "beside" if kind == "page" else kind, inside, words) for text, tag, kind, inside, words in found]
+    return found
+
+
 def learn_weights(pages: DataFrame, html_col: str = "html", fit_pages: int = FIT_PAGES) -> dict[str, float]:
     """Score of a word by the kind of its element, from -1 (never content) to 1.
 
@@ -118,8 +127,8 @@ def learn_weights(pages: DataFrame, html_col: str = "html", fit_pages: int = FIT
         sums: dict[tuple[str, bool], int] = defaultdict(int)
         for batch in batches:
             for html in batch.column(0):
-                found = [(kind, inside and not _is_boilerplate(kind), len(text.split())) for text, _, kind, inside in parse(html.as_py())]
-                if any(content for _, content, _ in found):
+                found = [(kind, inside and not _is_boilerplate(kind), words) for _, _, kind, inside, words in _read(html.as_py())]
+                if any(content and words for _, content, words in found):
                     for kind, content, n in found:
                         sums[kind, content] += n
         yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in sums], pa.string()), pa.array([c for _, c in sums], pa.bool_()),
@@ -129,7 +138,7 @@ def learn_weights(pages: DataFrame, html_col: str = "html", fit_pages: int = FIT
     for r in sample.mapInArrow(run, "kind string, content boolean, n bigint").groupBy("kind", "content").agg(F.sum("n").alias("n")).collect():
         seen[r.kind][not r.content] += r.n
     weights = {}
-    for kind in {*seen, *CONTENT, *BOILERPLATE_TAGS, *(f".{w}" for w in BOILERPLATE_WORDS), "page"}:
+    for kind in {*seen, *CONTENT, *BOILERPLATE_TAGS, *(f".{w}" for w in BOILERPLATE_WORDS), "page", "beside"}:
         inside, outside = (a + b for a, b in zip(seen[kind], _prior(kind)))
         weights[kind] = (inside - outside) / (inside + outside)
     return weights
@@ -140,8 +149,8 @@ def extract(html: str | None, weights: dict[str, float]) -> str:
     pieces = []  # (text, whether a block ends after it, whether it may be kept)
     total = highest = 0.0
     start, best = 0, (0, 0)
-    for text, tag, kind, inside in parse(html):
-        words, weight = len(text.split()), weights[kind]
+    for text, tag, kind, inside, words in _read(html):
+        weight = weights[kind]
         dropped = _is_boilerplate(kind)
         pieces.append((text, tag in BLOCKS, tag == "br", not dropped))
         if total <= 0:

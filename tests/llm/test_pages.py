@@ -35,6 +35,14 @@ def test_layouts(spark, page):
     assert extract(f"<html><body class='has-sidebar'>{page % body}</body></html>", weights) == "Title\nFirst paragraph of it.\nSecond one."
 
 
+def test_loose_text_beside_articles_says_nothing_of_pages_without_one(spark):
+    """Made-up pages."""
+    named = "<body>By A. Writer, on the first of May, in the city<article><p>%s</p></article></body>" % ("word " * 50)
+    weights = learn_weights(spark.createDataFrame([(named,)] * 20, "html string"))
+    assert extract("<body><div><h1>Title</h1><p>First paragraph of it.</p></div></body>", weights) == "Title\nFirst paragraph of it."
+    assert extract(named, weights) == " ".join(["word"] * 50)
+
+
 def test_very_long_page(spark):
     weights = learn_weights(spark.createDataFrame([], "html string"))
     assert extract("<article>" + "<p>a word</p>" * 50_000, weights).count("\n") == 49_999
