@@ -34,6 +34,9 @@ BOILERPLATE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor
                      "signup", "sharing", "sharedaddy", "recommended", "gdpr", "contentinfo", "complementary"}
 #: Of these, the ones that an article element itself may bear, such as a reader's comment.
 NOT_THE_ARTICLE = {"ad", "advert", "sponsored", "promo", "related", "recommended", "comment", "comments"}
+#: Elements whose articles are comments or teasers, unless the page has hardly any other text.
+NOT_ITS_ARTICLES = {".comment", ".comments", ".commentlist", ".respond", ".disqus", ".replies", ".reactions", ".discussion",
+                    ".related", ".recommended"}
 #: Words beside which a name tells of the page's layout ("with-sidebar"), and whose header is the article's own.
 LAYOUT_WORDS = {"has", "with", "no", "without"}
 ARTICLE_WORDS = {"article", "entry", "post", "story"}
@@ -74,10 +77,42 @@ def _is_boilerplate(kind: str) -> bool:
     return kind[0] == "." or kind in BOILERPLATE_TAGS
 
 
-def parse(html: str | None) -> Iterator[tuple[str, str, str, bool]]:
-    """Yield (text before the next tag, that tag, kind of the text's element, whether inside an article)."""
+def _wrapping_form(html: str) -> int:
+    """Where the form starts that wraps most of a page's text; -1 if none does or an article stands beside it."""
+    words = at = forms = 0
+    form: tuple[int, int] | None = None  # (start, words before it)
+    largest, articles = (0, -1), []
+    for token in _TOKEN.finditer(html):
+        words += len(html[at:token.start()].split())
+        at, tag = token.end(), (token[3] or "").lower()
+        if tag == "body" and not token[2] and not form:
+            words = 0
+        elif tag == "form" and not token[2] and not form:
+            form, forms = (token.start(), words), forms + 1
+        elif tag == "form" and token[2] and form:
+            largest, form = max(largest, (words - form[1], form[0])), None
+        elif tag == "article" and not token[2]:
+            articles.append(-1 if form else forms)
+        elif tag == "article" and articles and articles.pop() == forms and not form:
+            return -1
+    words += len(html[at:].split())
+    if form:
+        largest = max(largest, (words - form[1], form[0]))
+    return largest[1] if 2 * largest[0] > words else -1
+
+
+#: Kind of the element that holds an article, whether that is inside another article, and the former's position.
+Holder = tuple[str, bool, int]
+
+
+def parse(html: str | None) -> Iterator[tuple[str, str, str, bool, Holder | None]]:
+    """Yield (text before the next tag, that tag, kind of the text's element, whether inside an article, holder).
+
+    Only an article inside a boilerplate element has a holder.
+    """
     html, at = html or "", 0
-    open_tags: list[tuple[str, str, bool]] = [("", "page", False)]
+    wrapper = _wrapping_form(html) if "<form" in html.lower() else -1
+    open_tags: list[tuple[str, str, bool, Holder | None]] = [("", "page", False, None)]
     for token in _TOKEN.finditer(html):
         tag = (token[3] or "").lower()
         yield html[at:token.start()], tag, *open_tags[-1][1:]
@@ -85,16 +120,22 @@ def parse(html: str | None) -> Iterator[tuple[str, str, str, bool]]:
         if tag in VOID or not tag:
             continue
         if not token[2]:
-            _, kind, inside = open_tags[-1]
+            _, kind, inside, holder = open_tags[-1]
             own = _kind(tag, token[4]) if token[4] or tag in CONTENT or tag in BOILERPLATE_TAGS else None
             if own in ("header", ".header") and inside or own == "header" and any(
                     w in token[4].lower() for w in ARTICLE_WORDS):  # an article's own heading
                 own = None
-            if own and (own == "main" or not _is_boilerplate(kind)):
+            if token.start() == wrapper:
+                own = None
+            if own == "article" and _is_boilerplate(kind):
+                holder = kind, inside, at
+            elif own == "main":
+                holder = None
+            if own and (own in CONTENT or own in NOT_ITS_ARTICLES or not _is_boilerplate(kind)):
                 kind, inside = own, inside or own in CONTENT
             if own or tag in BLOCKS:
-                open_tags.append((tag, kind, inside))
-        elif any(name == tag for name, _, _ in reversed(open_tags)):
+                open_tags.append((tag, kind, inside, holder))
+        elif any(name == tag for name, *_ in reversed(open_tags)):
             while open_tags.pop()[0] != tag:
                 pass
     yield html[at:], "", *open_tags[-1][1:]
@@ -106,11 +147,27 @@ def _prior(kind: str) -> tuple[float, float]:
 
 
 def _read(html: str | None) -> list[tuple[str, str, str, bool, int]]:
-    """What ``parse`` yields, with the number of words; loose text of a page that has an article is "beside" it."""
+    """(text, next tag, kind, whether inside an article, number of words) of a page's parts, judged by the whole page.
+
+    Articles inside a boilerplate element count if one is longer than all text outside such, as
+    after a menu that was never closed. Loose text of a page that has an article is "beside" it.
+    """
     found = [(*piece, len(piece[0].split())) for piece in parse(html)]
-    if any(inside and words and not _is_boilerplate(kind) for _, _, kind, inside, words in found):
-        found = [(text, tag, "beside" if kind == "page" else kind, inside, words) for text, tag, kind, inside, words in found]
-    return found
+    sizes: dict[Holder | None, int] = defaultdict(int)
+    for _, _, kind, _, holder, words in found:
+        if words and not _is_boilerplate(kind):
+            sizes[holder] += words
+    free = sizes.pop(None, 0)
+    longer = [h for h, n in sizes.items() if n > free * (10 if h[0] in NOT_ITS_ARTICLES else 1)]
+    opened = max(longer, key=sizes.__getitem__)[0] if longer else None
+    parts = []
+    for text, tag, kind, inside, holder, words in found:
+        if holder and holder[0] != opened:
+            kind, inside, _ = holder
+        parts.append((text, tag, kind, inside, words))
+    if any(inside and words and not _is_boilerplate(kind) for _, _, kind, inside, words in parts):
+        parts = [(text, tag, "beside" if kind == "page" else kind, inside, words) for text, tag, kind, inside, words in parts]
+    return parts
 
 
 def learn_weights(pages: DataFrame, html_col: str = "html", fit_pages: int = FIT_PAGES) -> dict[str, float]:

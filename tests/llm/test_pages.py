@@ -43,6 +43,23 @@ def test_loose_text_beside_articles_says_nothing_of_pages_without_one(spark):
     assert extract(named, weights) == " ".join(["word"] * 50)
 
 
+@pytest.mark.parametrize("page", [
+    '<form id="aspnetForm"><div class="menu">Home page</div><article>%s</article></form>',
+    '<form id="aspnetForm"><div class="menu">Home page</div><div>%s</div></form>',
+    '<main><form>%s</form></main>',
+    '<nav><ul><li>Home page</ul><article>%s</article><div id="comments"><article>Nice post</article></div>',
+    '<div class="ad">Buy this<article>%s</article>',
+    '<div>%s</div><aside><article>See also</article></aside>',
+    '<article>%s</article><aside><article>See also</article></aside><form>Your name and your reply</form>',
+    '<article>%s</article><section id="comments"><article>A reply that has many more words than the short text above it has</article></section>',
+])
+def test_articles_inside_other_elements(spark, page):
+    """Made-up pages, some with elements that are never closed."""
+    beside = "<body>By A. Writer, on the first of May<article>A few words</article></body>"
+    weights = learn_weights(spark.createDataFrame([(beside,)] * 50, "html string"))
+    assert extract(f"<body>{page % '<h1>Title</h1><p>First paragraph of it.</p>'}</body>", weights) == "Title\nFirst paragraph of it."
+
+
 def test_very_long_page(spark):
     weights = learn_weights(spark.createDataFrame([], "html string"))
     assert extract("<article>" + "<p>a word</p>" * 50_000, weights).count("\n") == 49_999
