@@ -40,6 +40,12 @@ NOT_ITS_ARTICLES = {".comment", ".comments", ".commentlist", ".respond", ".disqu
 #: Words beside which a name tells of the page's layout ("with-sidebar"), and whose header is the article's own.
 LAYOUT_WORDS = {"has", "with", "no", "without"}
 ARTICLE_WORDS = {"article", "entry", "post", "story"}
+#: Words that, with one of the above, make up a whole name of boilerplate ("ad-slot", "related-posts").
+PART_WORDS = set("""aside author bar block body bottom box button buttons card cards center col column component container
+    content desktop div dfp entry footer form google gpt group head heading icon icons inline inner item items js label large
+    layout left link links list main media mobile module outer page panel placeholder post posts article articles region reply
+    right row section site slot small sticky story stories text the thread title top unit us view wp wrap wrapper zone""".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre section summary table tbody td tfoot
     th thead tr ul""".split())
@@ -48,7 +54,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|iframe|svg|math|object)\b.*?(?:</\1\s*>|\Z)"""
                     r"""|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)(?:>|\Z)""", re.S | re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_SECTION = re.compile(r"""\bclass\s*=\s*(?:"[^"]*(?<![\w-])|'[^']*(?<![\w-])|)section(?![\w-])""", re.I)
 #: Score of a tag, besides what its element's kind takes off.
 TAG_COST = 0.02
 #: Share of its score that a word of a boilerplate element keeps: it is left out anyhow, so a
@@ -58,15 +65,30 @@ DROPPED_WORD = 0.1
 DROPPED_WORDS = 5
 
 
-def _kind(tag: str, attributes: str) -> str | None:
-    """What an element says about its words; None if they are of the surrounding kind."""
+def _kind(tag: str, attributes: str, inside: bool = False) -> str | None:
+    """What an element says about its words; None if they are of the surrounding kind.
+
+    Inside an article, and on an article itself, only a whole name tells of boilerplate, as
+    "related-work" or "share-price" may be its subject. Ids of headings and sections are often
+    made from their titles: there, headings' say nothing and sections' only if they name adverts
+    or comments.
+    """
     if tag not in ("body", "html", "main"):
-        telling = NOT_THE_ARTICLE if tag == "article" else BOILERPLATE_WORDS
         for found in _NAMES.finditer(attributes):
-            for name in "".join(filter(None, found.groups())).split():
+            attribute, *values = found.groups()
+            is_id, telling = attribute.lower() == "id", NOT_THE_ARTICLE if tag == "article" else BOILERPLATE_WORDS
+            if inside and is_id and tag in HEADINGS:
+                continue
+            names = "".join(filter(None, values)).split()
+            if inside and is_id and (tag == "section" or _SECTION.search(attributes)):
+                telling = NOT_THE_ARTICLE
+            for name in names:
                 words = [w.lower() for w in _WORD.findall(name)]
                 if LAYOUT_WORDS.intersection(words):
                     continue
+                if (inside or tag == "article") and any(
+                        len(w) > 1 and w not in BOILERPLATE_WORDS and w not in PART_WORDS for w in words):
+                    continue
                 for word in words:
                     if word in telling and not (word == "header" and ARTICLE_WORDS.intersection(words)):
                         return f".{word}"
@@ -121,7 +143,7 @@ def parse(html: str | None) -> Iterator[tuple[str, str, str, bool, Holder | None
             continue
         if not token[2]:
             _, kind, inside, holder = open_tags[-1]
-            own = _kind(tag, token[4]) if token[4] or tag in CONTENT or tag in BOILERPLATE_TAGS else None
+            own = _kind(tag, token[4], inside) if token[4] or tag in CONTENT or tag in BOILERPLATE_TAGS else None
             if own in ("header", ".header") and inside or own == "header" and any(
                     w in token[4].lower() for w in ARTICLE_WORDS):  # an article's own heading
                 own = None

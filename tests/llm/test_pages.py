@@ -60,6 +60,18 @@ def test_articles_inside_other_elements(spark, page):
     assert extract(f"<body>{page % '<h1>Title</h1><p>First paragraph of it.</p>'}</body>", weights) == "Title\nFirst paragraph of it."
 
 
+def test_names_that_tell_of_an_articles_subject(spark):
+    """A made-up page whose ids come from its headings."""
+    weights = learn_weights(spark.createDataFrame([], "html string"))
+    kept = ['<h2 id="discussion">%s</h2>', '<section id="related-work"><p>%s</p></section>', '<h2 id="social-impact">%s</h2>',
+            '<section id="discussion"><p>%s</p></section>', '<div id="notice" class="section level2"><p>%s</p></div>', '<p class="share-price">%s</p>']
+    dropped = ['<section id="comments"><p>%s</p></section>', '<div class="related-posts">%s</div>', '<div id="div-gpt-ad-300x250">%s</div>',
+               '<div class="share-buttons">%s</div>', '<div class="newsletter">%s</div>']
+    parts = [p % f"kept {i}" for i, p in enumerate(kept)] + [p % "Dropped" for p in dropped] + ["<p>The end</p>"]
+    page = f'<article class="post category-comment">{"".join(parts)}</article>'
+    assert extract(page, weights).split("\n") == [f"kept {i}" for i in range(len(kept))] + ["The end"]
+
+
 def test_very_long_page(spark):
     weights = learn_weights(spark.createDataFrame([], "html string"))
     assert extract("<article>" + "<p>a word</p>" * 50_000, weights).count("\n") == 49_999
