@@ -13,7 +13,8 @@ class CuckooFilter:
     """Set of 16-byte keys kept as 16-bit fingerprints in two possible buckets each.
 
     It never misses a key that it holds; it takes about 1 in 8,000 others for held ones.
-    When a part is full, a new one of twice the size is opened. Remove only held keys.
+    When a part is full, a new one of twice the size is opened. Remove only held keys, and fill a
+    filter of several parts anew instead: another key's equal fingerprint may stand in an earlier part.
     """
 
     def __init__(self, parts: list[bytes] | None = None):

@@ -83,10 +83,13 @@ class LineIndex:
     def delete(self, ids: DataFrame, id_col: str = "doc_id") -> LineIndex:
         """Take back all lines of the documents in ``ids``."""
         gone = ids.select(F.col(id_col).cast("bigint").alias("doc")).distinct()
-        return self._changed(materialize(self.references.join(gone, "doc", "left_anti").select("key", "doc")))
+        return self._changed(materialize(self.references.join(gone, "doc", "left_anti").select("key", "doc")), shrunk=True)
 
-    def _changed(self, references: DataFrame, shard_keys: int = SHARD_KEYS) -> LineIndex:
-        """The index after its references changed: filters gain and lose only what differs."""
+    def _changed(self, references: DataFrame, shard_keys: int = SHARD_KEYS, shrunk: bool = False) -> LineIndex:
+        """The index after its references changed: filters gain and lose only what differs.
+
+        If references are gone (``shrunk``), filters of several parts that lose keys are filled anew.
+        """
         counts = materialize(references.groupBy("key").agg(
             F.count("*").alias("docs"), F.min("doc").alias("holder")).filter("docs > 1"))
         repeated, shards = counts.count(), self.shards
@@ -95,6 +98,12 @@ class LineIndex:
         held, old, new = self.filters, self.counts.select("key"), counts.select("key")
         if shards != self.shards:  # keys change places: fill all filters anew
             held, old = held.filter(F.lit(False)), old.filter(F.lit(False))
+        elif shrunk:
+            place = _shard(F.col("key"), shards).alias("shard")
+            losing = old.join(new, "key", "left_anti").select(place).distinct()
+            anew = F.broadcast(materialize(held.filter("size(parts) > 1").join(losing, "shard").select("shard")))  # a row a shard
+            held = held.join(anew, "shard", "left_anti")
+            old = old.select("key", place).join(anew, "shard", "left_anti").select("key")
         moves = new.join(old, "key", "left_anti").withColumn("gain", F.lit(True)).union(
             old.join(new, "key", "left_anti").withColumn("gain", F.lit(False)))
 

@@ -40,6 +40,16 @@ def test_deleting_documents_brings_their_lines_back(spark):
     assert texts(alone.insert(docs)) == texts(index)
 
 
+def test_lines_stay_found_after_others_left_a_grown_filter(spark):
+    lines = lambda name, n: "\n".join(f"line {i} of the {name} documents" for i in range(n))
+    docs = spark.createDataFrame([(1, lines("first", 2000)), (2, lines("first", 2000)), (3, lines("later", 60_000)), (4, lines("later", 60_000))],
+                                 "doc_id long, text string")
+    first, rest = docs.filter("doc_id < 3"), docs.filter("doc_id < 4")
+    index = LineIndex.empty(spark, 1).insert(first).insert(docs).delete(docs.filter("doc_id = 4"))
+    got, want = (sorted(drop_repeated_lines(rest, i).select("doc_id", "n_dropped").collect()) for i in (index, LineIndex.empty(spark, 1).insert(rest)))
+    assert got == want == [(1, 0), (2, 2000), (3, 0)]
+
+
 def test_more_shards_and_slices_change_no_result(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "PROBE_ROWS", 7)
     docs = spark.createDataFrame([(i, f"the line that all share\nshared by two, {i // 2}\nonly in {i}, nowhere else") for i in range(60)],
