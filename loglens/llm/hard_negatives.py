@@ -32,9 +32,9 @@ POSITIVES, NEGATIVES = 5, 3
 #: A negative's score as a share of the positive's, in percent.
 WINDOW = 50, 95
 #: Rows of a shard, about, points of a leaf, and anchors that one task looks up at a time.
-SHARD_ROWS, LEAF, ANCHORS = 16_384, 512, 4_096
+SHARD_ROWS, LEAF, ANCHORS = 16_384, 1_024, 4_096
 #: Children of a node at most, for each leaf that its points would fill.
-FAN = 4
+FAN = 2
 
 
 class CoverTree:
@@ -106,39 +106,45 @@ class CoverTree:
                 yield (self.vectors[a:b] @ query).astype(np.int64), slice(a, b)
 
 
-def _first(scores: np.ndarray, ids: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``n`` highest scores; of equal ones those of the smallest ids."""
-    if len(scores) > n:
-        kept = scores >= np.partition(scores, len(scores) - n)[len(scores) - n]
-        scores, ids = scores[kept], ids[kept]
-    order = np.lexsort((ids, -scores))[:n]
+def _ranked(scores: np.ndarray, ids: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(negated scores, ids) of the rows that are ``kept``, the best first; of equal scores the smallest id."""
+    scores, ids = -scores[kept], ids[kept]
+    order = np.lexsort((ids, scores))
     return scores[order], ids[order]
 
 
-def positives_in(tree: CoverTree, anchor: int, label: int, query: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``n`` highest scores, and their ids, among other rows of the anchor's label."""
-    best = np.empty(0, np.int64), np.empty(0, np.int64)
-    for scores, part in tree.best_first(query, lambda low, high: len(best[0]) < n or high >= best[0][-1]):
-        own = (tree.labels[part] == label) & (tree.ids[part] != anchor)
-        best = _first(np.concatenate([best[0], scores[own]]), np.concatenate([best[1], tree.ids[part][own]]), n)
+def positives_in(tree: CoverTree, anchor: int, label: int, query: np.ndarray, n: int) -> list[tuple[int, int]]:
+    """The ``n`` best (negated score, id) among other rows of the anchor's label."""
+    best: list[tuple[int, int]] = []
+    for scores, part in tree.best_first(query, lambda low, high: len(best) < n or high >= -best[-1][0]):
+        kept = (tree.labels[part] == label) & (tree.ids[part] != anchor)
+        if len(best) == n:
+            kept &= scores >= -best[-1][0]
+        own, ids = _ranked(scores, tree.ids[part], kept)
+        best = sorted([*best, *zip(own[:n].tolist(), ids[:n].tolist())])[:n]
     return best
 
 
 def negatives_in(tree: CoverTree, label: int, query: np.ndarray, windows: list[tuple[int, int]],
-                 n: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each window (least, highest score) the ``n`` highest scores in it, and their ids, among rows of other labels."""
-    best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(windows)
+                 n: int) -> list[list[tuple[int, int]]]:
+    """For each window (least, highest score) the ``n`` best (negated score, id) in it among rows of other labels."""
+    best: list[list[tuple[int, int]]] = [[] for _ in windows]
 
     def useful(low: float, high: float) -> bool:
-        return any(high >= least and low <= most and (len(found) < n or high >= found[-1])
-                   for (least, most), (found, _) in zip(windows, best))
+        return any(high >= least and low <= most and (len(found) < n or high >= -found[-1][0])
+                   for (least, most), found in zip(windows, best))
 
+    highest = max((most for _, most in windows), default=0)
+    ends = np.array([(-most, 1 - least) for least, most in windows]).ravel()
     for scores, part in tree.best_first(query, useful):
-        other, ids = tree.labels[part] != label, tree.ids[part]
-        for k, (least, most) in enumerate(windows):
-            inside = other & (scores >= least) & (scores <= most)
-            if inside.any():
-                best[k] = _first(np.concatenate([best[k][0], scores[inside]]), np.concatenate([best[k][1], ids[inside]]), n)
+        least = min(least if len(found) < n else -found[-1][0] for (least, _), found in zip(windows, best))
+        kept = (tree.labels[part] != label) & (scores >= least) & (scores <= highest)
+        other, ids = _ranked(scores, tree.ids[part], kept)
+        cuts = np.searchsorted(other, ends).tolist()
+        for k, (a, b) in enumerate(zip(cuts[::2], cuts[1::2])):
+            if a < b:
+                b = min(b, a + n)
+                best[k] = sorted([*best[k], *zip(other[a:b].tolist(), ids[a:b].tolist())])[:n]
     return best
 
 
@@ -205,13 +211,12 @@ def mine(rows: DataFrame, is_anchor: Column, id_col: str = "vec_id", label_col:
 
     def near(tree: CoverTree, query: np.ndarray, row: dict) -> Iterator[tuple]:
         found = positives_in(tree, row["anchor"], row["label"], query, positives)
-        return ((row["anchor"], i, s) for s, i in zip(*(x.tolist() for x in found)))
+        return ((row["anchor"], i, -s) for s, i in found)
 
     def hard(tree: CoverTree, query: np.ndarray, row: dict) -> Iterator[tuple]:
         windows = [(-(-window[0] * p["score"] // 100), window[1] * p["score"] // 100) for p in row["positives"]]
         found = negatives_in(tree, row["label"], query, windows, negatives)
-        return ((row["anchor"], p["positive"], p["score"], i, s) for p, best in zip(row["positives"], found)
-                for s, i in zip(*(x.tolist() for x in best)))
+        return ((row["anchor"], p["positive"], p["score"], i, -s) for p, best in zip(row["positives"], found) for s, i in best)
 
     by_score = Window.partitionBy("anchor").orderBy(F.desc("score"), "positive")
     pairs = look_up(anchors, near, ["anchor", "positive", "score"]).withColumn(
