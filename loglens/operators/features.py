@@ -23,6 +23,7 @@ from loglens.functions.draws import uniform_real
 from loglens.operators.ordering import with_positions
 from loglens.operators.sampling import long_values
 from loglens.schemas import LABELLED_COLUMNS
+from loglens.session import materialize
 
 CATEGORICAL_FIELDS = ["ip", "method", "path", "referrer", "user_agent"]
 FEATURE_ORDER = ["status", "size", "unix_time"] + [f"{f}_idx" for f in CATEGORICAL_FIELDS]
@@ -133,19 +134,35 @@ class FeatureStage:
         return sizes.select(F.map_from_entries(F.collect_list(F.struct("field", "n")))).scalar()
 
     def features(self, log: DataFrame) -> DataFrame:
-        """Add ``features``: the eight doubles in model order."""
+        """Add ``features``: the eight doubles in model order.
+
+        The ``MAX_VOCABULARY`` most frequent values of each field are looked up in small broadcast
+        tables. Rows that hold rarer ones are stored once with a number, and one join looks up
+        the rarer values of all fields together.
+        """
         sizes = self._sizes()
+        frequent = F.col("index") < MAX_VOCABULARY
         out = model_inputs(log)
         for f in CATEGORICAL_FIELDS:
-            v = self.vocabulary.filter(F.col("field") == f).select(
-                F.col("value").alias(f"_v_{f}"), F.col("index").alias(f"_i_{f}"))
-            out = out.join(v, out[f] == v[f"_v_{f}"], "left").drop(f"_v_{f}")
-            out = out.withColumn(f"_i_{f}", F.coalesce(F.col(f"_i_{f}"),
-                                                       F.coalesce(sizes[F.lit(f)], F.lit(0)).cast("double")))
-        vec = F.array(F.col("status_value"), F.col("size_value"), F.col("unix_time").cast("double"),
-                      *[F.col(f"_i_{f}") for f in CATEGORICAL_FIELDS])
-        keep = [c for c in log.columns]
-        return out.select(*keep, vec.alias("features"))
+            top = F.broadcast(self.vocabulary.filter(frequent & (F.col("field") == f)).select(
+                F.col("value").alias("_v"), F.col("index").alias(f"_i_{f}")))  # at most MAX_VOCABULARY rows
+            out = out.join(top, out[f] == top["_v"], "left").drop("_v")
+        asked = [F.when(F.col(f"_i_{f}").isNull() & F.col(f).isNotNull(), F.struct(F.lit(f).alias("field"), F.col(f).alias("value")))
+                 for f in CATEGORICAL_FIELDS]
+        out = materialize(out.withColumn("_asked", F.array_compact(F.array(*asked)))
+                          .withColumn("_row", F.monotonically_increasing_id()))
+        none = F.create_map().cast("map<string,double>")
+        known = out.filter(F.size("_asked") == 0).withColumn("_rare", none)
+        row = F.struct(*[c for c in out.columns if c != "_row"]).alias("_all")
+        rare = self.vocabulary.filter(~frequent).select("field", "value", F.col("index").alias("_index"))
+        found = (out.select("_row", row, F.inline("_asked")).join(rare, ["field", "value"], "left")
+                 .groupBy("_row").agg(F.first("_all").alias("_all"), F.map_from_entries(
+                     F.collect_list(F.struct("field", "_index"))).alias("_rare"))  # an entry a field at most
+                 .select("_all.*", "_row", "_rare"))
+        index = [F.coalesce(F.col(f"_i_{f}"), F.col("_rare")[f], F.coalesce(sizes[F.lit(f)], F.lit(0)).cast("double"))
+                 for f in CATEGORICAL_FIELDS]
+        vec = F.array(F.col("status_value"), F.col("size_value"), F.col("unix_time").cast("double"), *index)
+        return known.unionByName(found).select(*log.columns, vec.alias("features"))
 
     def label(self, df: DataFrame) -> DataFrame:
         """Add ``label``; a category the index does not know is an error."""
@@ -187,20 +204,30 @@ def fit_features(labelled: DataFrame, target: str = "anomalous") -> tuple[DataFr
 COPY_BLOCK = 100_000
 
 
+def number_copies(df: DataFrame, out: str = "copy") -> DataFrame:
+    """Number equal rows from 0, whatever their order: no two rows of the result are equal.
+
+    Rows are counted where they lie before one shuffle brings equal ones together. Of a row with more
+    than ``COPY_BLOCK`` copies, the copies are then dealt out in blocks, so it fills no single task.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    n = F.col("_copies")
+    few = counted.filter(n <= COPY_BLOCK).select(*df.columns, F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1)).alias(out))
+    blocks = counted.filter(n > COPY_BLOCK).withColumn(
+        "_first", F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1, F.lit(COPY_BLOCK).cast("bigint")))).repartition("_first", *df.columns)
+    many = blocks.select(*df.columns, F.explode(F.sequence(F.col("_first"), F.least(F.col("_first") + COPY_BLOCK, n) - 1)).alias(out))
+    return few.union(many)
+
+
 def split_train_test(df: DataFrame, weights: tuple[float, float] = (0.8, 0.2), seed: int = 42,
-                     part_col: str = "part") -> DataFrame:
+                     part_col: str = "part", copy_col: str | None = None) -> DataFrame:
     """Tag every row 'train' or 'test' by a keyed draw over its content and copy number.
 
-    The same seed and rows give the same parts under any partitioning or row order. Equal
-    rows are counted first and then dealt out in blocks, so a request that makes up much of
-    the log is split like any other and fills no single task.
+    The same seed and rows give the same parts under any partitioning or row order, and a request
+    that makes up much of the log is split like any other. ``copy_col`` keeps the copy number.
     """
     share = weights[0] / (weights[0] + weights[1])
-    last = F.floor((F.col("_copies") - 1) / COPY_BLOCK)
-    blocks = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-              .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
-              .repartition("_block", *df.columns))
-    first = F.col("_block") * COPY_BLOCK
-    rows = blocks.withColumn("_copy", F.explode(F.sequence(first, F.least(first + COPY_BLOCK, F.col("_copies")) - 1)))
+    rows = number_copies(df, "_copy")
     u = uniform_real(seed, [F.col(c) for c in [*df.columns, "_copy"]], "split")
-    return rows.select(*df.columns, F.when(u < share, F.lit("train")).otherwise(F.lit("test")).alias(part_col))
+    kept = [F.col("_copy").alias(copy_col)] if copy_col else []
+    return rows.select(*df.columns, *kept, F.when(u < share, F.lit("train")).otherwise(F.lit("test")).alias(part_col))

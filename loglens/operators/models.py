@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.features import (CATEGORICAL_FIELDS, MAX_VOCABULARY, capped_vocabularies,
-                                        category_classes, model_inputs)
+                                        category_classes, model_inputs, number_copies)
 from loglens.schemas import LABELLED_COLUMNS
 
 NUMERIC_INPUTS = ["status_value", "size_value", "unix_time"]
@@ -89,13 +89,17 @@ class FeatureFit:
         return lab.transform(df)
 
 
-def fit_feature_stages(train: DataFrame, target: str = "anomalous", cap: int = MAX_VOCABULARY) -> FeatureFit:
-    """Fit capped indexers (at most ``cap`` values per field) and class names on ``train``."""
+def fit_feature_stages(train: DataFrame, target: str = "anomalous", cap: int = MAX_VOCABULARY,
+                       more_inputs: list[str] | None = None) -> FeatureFit:
+    """Fit capped indexers (at most ``cap`` values per field) and class names on ``train``.
+
+    ``more_inputs`` names numeric columns that join the eight features; rows to score need them too.
+    """
     vocab = capped_vocabularies(train, cap)
     indexer = StringIndexerModel.from_arrays_of_labels(
         [vocab[f] for f in CATEGORICAL_FIELDS], inputCols=CATEGORICAL_FIELDS,
         outputCols=INDEX_COLUMNS, handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=NUMERIC_INPUTS + INDEX_COLUMNS, outputCol="features")
+    assembler = VectorAssembler(inputCols=NUMERIC_INPUTS + INDEX_COLUMNS + (more_inputs or []), outputCol="features")
     classes = BINARY_CLASSES if target == "anomalous" else category_classes(train)
     return FeatureFit(indexer, assembler, classes, target)
 
@@ -104,10 +108,13 @@ def training_rows(fit: FeatureFit, train: DataFrame) -> DataFrame:
     """Featurized, cached training rows in a layout that only their content decides.
 
     Some trainers draw random samples partition by partition. Rows are therefore placed in one
-    partition for each ``ROWS_PER_PARTITION`` of them, eight at least, by a hash of their
-    content and sorted there: the same rows and seed give the same model on any cluster.
-    Call ``unpersist`` once all models are fitted.
+    partition for each ``ROWS_PER_PARTITION`` of them, eight at least, by a hash of their content and
+    copy number and sorted there: the same rows and seed give the same model on any cluster, and
+    a row with many copies spreads over all partitions. Rows without a ``copy`` number get one
+    first. Call ``unpersist`` once all models are fitted.
     """
+    if "copy" not in train.columns:
+        train = number_copies(train)
     parts = 8 + train.count() // ROWS_PER_PARTITION
     placed = train.repartition(parts, *train.columns).sortWithinPartitions(*train.columns)
     return fit.with_label(fit.transform(placed)).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)

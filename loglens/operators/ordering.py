@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from loglens.session import materialize
 
+#: Input for each range partition.
+RANGE_BYTES = 128 << 20
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition index << 33 | row in partition
 
 
@@ -28,10 +30,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def planned_partitions(df: DataFrame, target_bytes: int = RANGE_BYTES) -> int:
+    """Range partitions for ``df``: one for each ``target_bytes`` of the files that it reads.
+
+    At least as many as the session shuffles into, which is all for rows that come from no files.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    files = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.getClass().getSimpleName() == "LogicalRelation"]
+    size = sum(int(str(leaf.stats().sizeInBytes())) for leaf in files)
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), -(-size // target_bytes))
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -50,7 +57,7 @@ def _blocked(df: DataFrame, keys: list[Column], partitions: int | None) -> DataF
     depends on the input layout, which is why the numbering is checkpointed
     before anything reads it twice.
     """
-    n = _partitions(df, partitions)
+    n = partitions or planned_partitions(df)
     keys = [*keys, F.col("_tie")]
     numbered = (df.withColumn("_tie", F.monotonically_increasing_id())
                 .repartitionByRange(n, *keys).sortWithinPartitions(*keys)

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.draws import choice, uniform_int, uniform_real
 from loglens.operators.ordering import blocked_running_sum
-from loglens.operators.sampling import (DEFAULT_BLOCKS, Pools, count_values, long_values,
-                                        pools_from_counts, sample_values)
+from loglens.operators.sampling import DEFAULT_BLOCKS, Pools, pools_from_counts, sample_values
 from loglens.schemas import INCIDENT_TYPES, LABELLED_COLUMNS, NORMAL_CATEGORY
 from loglens.session import materialize
 
@@ -55,23 +54,19 @@ class Profile:
 
 def profile(log: DataFrame, pool_fields: list[str], weighted_time: bool = False,
             blocks: int = DEFAULT_BLOCKS) -> Profile:
-    """Profile a pool log in one scan: one count per ``field, value`` feeds both
-    the pools and the bounds (sizes and times ride along as extra fields)."""
-    values = long_values(log, pool_fields).unionByName(
-        log.select(F.lit("_size").alias("field"), F.col("size").cast("string").alias("value"))
-        .unionByName(log.select(F.lit("time").alias("field"),
-                                F.unix_micros("time").cast("string").alias("value")))
-        .filter(F.col("value").isNotNull()))
+    """Profile a pool log in one scan: every row is spread into one row a field, and the counts of their
+    values, which feed the pools, carry the ranges of size and time along."""
+    fields = pool_fields + (["time"] if weighted_time else [])
+    text = {"time": F.unix_micros("time").cast("string")}
+    values = log.select(
+        F.col("size").alias("_size"), F.col("time").alias("_time"), F.lit("").alias("_row"),  # one value that every row has
+        *[text.get(f, F.col(f).cast("string")).alias(f) for f in fields]).unpivot(["_size", "_time"], ["_row", *fields], "field", "value")
     # Materialized once: the pools and the bounds are several branches over these
     # counts, which the optimizer would otherwise recompute from the log per branch.
-    counted = materialize(count_values(values))
-    keep = pool_fields + (["time"] if weighted_time else [])
-    pools = pools_from_counts(counted.filter(F.col("field").isin(keep)), blocks)
-    size = F.when(F.col("field") == "_size", F.col("value").cast("bigint"))
-    time = F.when(F.col("field") == "time", F.col("value").cast("bigint"))
-    bounds = counted.filter(F.col("field").isin("_size", "time")).select(F.struct(
-        F.min(size).alias("lo"), F.max(size).alias("hi"),
-        F.timestamp_micros(F.max(time)).alias("latest"))).scalar()
+    counted = materialize(values.filter(F.col("value").isNotNull()).groupBy("field", "value").agg(
+        F.count(F.lit(1)).alias("cnt"), F.min("_size").alias("lo"), F.max("_size").alias("hi"), F.max("_time").alias("latest")))
+    pools = pools_from_counts(counted.filter(F.col("field") != "_row").select("field", "value", "cnt"), blocks)
+    bounds = counted.filter(F.col("field") == "_row").select(F.struct("lo", "hi", "latest")).scalar()
     return Profile(pools, bounds)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.draws import uniform_real
-from loglens.operators import evaluation, features, models, parsing, wire
+from loglens.operators import bursts, evaluation, features, models, parsing, wire
 from loglens.plans._io import out_folder, table
 from loglens.schemas import LABELLED_COLUMNS
 from loglens.session import materialize
@@ -19,13 +19,14 @@ from loglens.sources.tables import path_exists
 BINARY_MODELS = ["rf_binary", "lr_binary", "gbt_binary", "mlp_binary"]
 MULTICLASS_MODELS = ["rf_multiclass", "lr_multiclass", "mlp_multiclass"]
 SPLIT_SEED = 42
+#: What the burst-aware forest sees besides the eight features of a request.
+BURST_INPUTS = ["requests_60s", "errors_60s"]
 
 
 def _split(labelled: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
-    tagged = features.split_train_test(labelled, seed=seed)
-    train = tagged.filter(F.col("part") == "train").drop("part")
-    test = tagged.filter(F.col("part") == "test").drop("part")
-    return train, test
+    """Training and test rows with their ``copy`` numbers, split once and stored for all steps that read them."""
+    tagged = materialize(features.split_train_test(labelled, seed=seed, copy_col="copy"))
+    return tagged.filter("part = 'train'").drop("part"), tagged.filter("part = 'test'").drop("part")
 
 
 def _target(name: str) -> str:
@@ -86,8 +87,6 @@ def _fit_all(spark: SparkSession, tables_dir: str, names: list[str], out_dir: st
         unknown = unknown_test_categories(train, test)
         if unknown:
             raise ValueError(f"test categories unknown to the label index: {unknown}")
-    train = materialize(train)
-    test = materialize(test)
     fit = models.fit_feature_stages(train, target)
     base = out_folder(spark, out_dir, f"{target}-models")
 
@@ -201,7 +200,8 @@ def retrain_and_promote(spark: SparkSession, tables_dir: str, out_dir: str | Non
     rows = materialize(wire.wire_to_model_log(drawn, keep=["for_test", "anomalous", "category"]))
 
     log, _ = _split(table(spark, tables_dir, "labelled_requests"))
-    train = materialize(log.unionByName(rows.filter(~F.col("for_test")).select(log.columns)))
+    new = features.number_copies(rows.filter(~F.col("for_test")).select(LABELLED_COLUMNS))
+    train = materialize(log.unionByName(new))
     fit = models.fit_feature_stages(train, "anomalous")
     featurized = models.training_rows(fit, train)
     models.save_artifact(models.fit_classifier("rf_binary", fit, featurized), paths["retrained"])
@@ -221,6 +221,34 @@ def retrain_and_promote(spark: SparkSession, tables_dir: str, out_dir: str | Non
         "model string, tp long, tn long, fp long, fn long, precision double, recall double, f1 double, promoted boolean")
 
 
+def train_burst_aware_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the binary forest with two features of recent traffic, and the plain one, on the same rows.
+
+    The counts of the last minute are taken over the whole log before it is split. Saves the ten-feature
+    model in ``forest``, writes how much of each category of the test part either forest flags to
+    ``flagged_shares``, and returns every row with its counts, part and both predictions.
+    """
+    base = out_folder(spark, out_dir, "burst-forest")
+    labelled = table(spark, tables_dir, "labelled_requests")
+    tagged = features.split_train_test(labelled, seed=SPLIT_SEED, copy_col="copy")
+    rows = materialize(tagged.join(bursts.recent_traffic(labelled), "time", "left"))
+    train = rows.filter("part = 'train'").drop("part")
+    for name, more in (("forest", BURST_INPUTS), ("plain-forest", [])):
+        fit = models.fit_feature_stages(train, more_inputs=more)
+        featurized = models.training_rows(fit, train)
+        models.save_artifact(models.fit_classifier("rf_binary", fit, featurized), f"{base}/{name}")
+        featurized.unpersist()
+    kept = [*LABELLED_COLUMNS, *BURST_INPUTS, "part"]
+    plain = models.score(models.load_artifact(f"{base}/plain-forest"), rows, keep=kept).select(
+        *kept, F.col("prediction").alias("plain_prediction"))
+    both = materialize(models.score(models.load_artifact(f"{base}/forest"), plain, keep=plain.columns).select(
+        *kept, "prediction", "plain_prediction"))
+    both.filter("part = 'test'").groupBy("category").agg(
+        F.count("*").alias("requests"), F.avg("prediction").alias("flagged_share"),
+        F.avg("plain_prediction").alias("plain_flagged_share")).write.mode("errorifexists").parquet(f"{base}/flagged_shares")
+    return both
+
+
 def score_batch(spark: SparkSession, tables_dir: str, name: str = "rf_binary",
                 out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
     """Load a saved artifact and score every labelled row with prediction, probability and class.

@@ -7,10 +7,14 @@ the source is the same whether messages come from a broker or from files.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from loglens.schemas import ENVELOPE
+from loglens.sources.tables import make_folder
 
 
 def kafka_source_options(servers: str, topic: str, starting_offsets: str = "earliest",
@@ -77,3 +81,38 @@ def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
     """Publish ``key, value`` rows to a Kafka topic (batch write)."""
     (messages.select("key", "value").write.format("kafka")
      .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+
+
+@dataclass(frozen=True)
+class Topic:
+    """A live topic to publish to and to read from: ``name`` on the broker ``servers``, else a message ``folder``."""
+
+    name: str
+    servers: str | None = None
+    folder: str | None = None
+
+    def __post_init__(self) -> None:
+        if bool(self.servers) == bool(self.folder):
+            raise ValueError("give either bootstrap servers or a message folder")
+
+    def read(self, spark: SparkSession, per_trigger: int | None = None) -> DataFrame:
+        """All messages from the earliest on, as a stream; ``per_trigger`` bounds a micro-batch (offsets or files)."""
+        if self.servers:
+            return read_topic(spark, self.servers, self.name, max_offsets_per_trigger=per_trigger)
+        make_folder(spark, self.folder)  # so that a reader may start before the first message
+        return read_topic(spark, folder=self.folder, max_files_per_trigger=per_trigger)
+
+    def publish(self, messages: DataFrame, checkpoint: str, name: str | None = None,
+                trigger: str = "0 seconds") -> StreamingQuery:
+        """Publish a stream of ``line_id, key, value`` until stopped; a restart goes on from ``checkpoint``.
+
+        A message folder gets every message once. A broker may get those of an interrupted
+        micro-batch again, so its readers must expect repeated keys.
+        """
+        if self.servers:
+            writer = messages.select("key", "value").writeStream.format("kafka").options(
+                **{"kafka.bootstrap.servers": self.servers, "topic": self.name})
+        else:
+            writer = as_envelopes(messages, self.name).writeStream.format("parquet").option("path", self.folder)
+        writer = writer.outputMode("append").option("checkpointLocation", checkpoint).trigger(processingTime=trigger)
+        return (writer.queryName(name) if name else writer).start()

@@ -77,29 +77,26 @@ def stream_to_table(spark: SparkSession, tables_dir: str, name: str = "parsed_ev
 
 
 def stream_to_console(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      rows_shown: int = 20, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Print a preview of the parsed events and every flagged anomaly, untruncated, per micro-batch.
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Print all parsed events and all flagged anomalies, untruncated, as each micro-batch completes.
 
-    Events are previewed by their first ``rows_shown`` rows; anomalies are fetched and printed
-    one partition at a time. Returns one row per query with the number of rows it printed.
+    Rows are fetched and printed one partition at a time, so a large batch never lies whole on the
+    driver. Returns one row per query with the number of rows it printed.
     """
     base = out_folder(spark, out_dir, "console")
     artifact = models.load_artifact(saved_or_trained(spark, tables_dir, "rf_binary", None, f"{base}/model"))
     raw = _stream(spark, tables_dir, "wire_messages", files_per_batch)
     printed = {"parsed_console": 0, "anomaly_console": 0}
 
-    def show(name: str, rows, batch_id: int) -> None:
+    def show(name: str, batch: DataFrame, batch_id: int) -> None:
         print(f"-- {name}, batch {batch_id}")
-        for row in rows:
+        for row in batch.toLocalIterator():
             print(*row, sep=" | ")
             printed[name] += 1
 
-    queries = [
-        (P.parsed_events(raw), "parsed_console", lambda df: df.take(rows_shown)),
-        (P.flagged_binary(raw, artifact), "anomaly_console", lambda df: df.toLocalIterator())]
-    for stream, name, fetch in queries:
+    for stream, name in ((P.parsed_events(raw), "parsed_console"), (P.flagged_binary(raw, artifact), "anomaly_console")):
         P.drain(stream.writeStream.queryName(name).option("checkpointLocation", f"{base}/checkpoint-{name}")
-                .foreachBatch(lambda df, batch_id, name=name, fetch=fetch: show(name, fetch(df), batch_id)).start())
+                .foreachBatch(lambda batch, batch_id, name=name: show(name, batch, batch_id)).start())
     return spark.createDataFrame(list(printed.items()), "query_name string, printed_rows long")
 
 

@@ -96,6 +96,15 @@ def test_class_names_filter_and_distribution(spark):
                     ("rf_multiclass", None): 1, ("rf_binary", "1"): 1}
 
 
+def test_distribution_is_ordered_by_class_name(spark):
+    classes = spark.createDataFrame([("r", "rf_multiclass", i, n) for i, n in enumerate(["z", "a", "m"])],
+                                    "run_id string, model string, class_index int, class_name string")
+    scores = spark.createDataFrame([(i, "r", "rf_multiclass", None, 0.0, float(i % 4), [1.0]) for i in range(40)],
+                                   "score_id long, run_id string, model string, time timestamp, label double, "
+                                   "prediction double, probability array<double>")
+    assert [r["class"] for r in ev.prediction_distribution(scores, classes).collect()] == [None, "a", "m", "z"]
+
+
 def test_unmapped_labels_lists_categories_a_model_cannot_name(spark):
     labelled = spark.createDataFrame([("ddos",), ("not anomalous",), ("Ddos",), ("ddos",)], "category string")
     classes = spark.createDataFrame(

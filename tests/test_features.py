@@ -80,3 +80,26 @@ def test_two_level_top_k_equals_full_ranking(spark):
     got = features.capped_vocabulary_index(log, cap=100, fields=["ip"], buckets=7).orderBy("index").collect()
     full = features.index_categoricals(log, fields=["ip"]).filter("`index` < 100").orderBy("index").collect()
     assert [(r.value, r.rows, r["index"]) for r in got] == [(r.value, r.rows, r["index"]) for r in full]
+
+
+def test_rare_values_share_one_join(spark, monkeypatch):
+    """Frequent, rare, null and unseen values get the index that a full ranking gives them."""
+    monkeypatch.setattr(features, "MAX_VOCABULARY", 2)
+    log = _log(spark, ["a"] * 5 + ["b"] * 4 + ["c"] * 3 + ["d"] * 2 + ["e", None]).withColumn("path", F.concat(F.lit("/"), "ip"))
+    stage = features.FeatureStage.fit(log)
+    index = {(r.field, r.value): r["index"] for r in stage.vocabulary.collect()}
+    probe = log.union(_log(spark, ["zzz"]))
+    out = stage.features(probe)
+    for r in out.collect():
+        assert [r.features[3], r.features[5]] == [index.get(("ip", r.ip), 5.0), index.get(("path", r.path), 5.0)]
+    assert out.count() == probe.count()
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+
+
+def test_copies_are_numbered_and_spread(spark, monkeypatch):
+    monkeypatch.setattr(features, "COPY_BLOCK", 100)
+    log = spark.createDataFrame([("hot", None)] * 1000 + [(f"v{i % 300}", i % 300) for i in range(450)], "ip string, n int")
+    got = sorted((r.ip, r.copy) for r in features.number_copies(log).collect())
+    want = [("hot", i) for i in range(1000)] + [(f"v{i % 300}", i // 300) for i in range(450)]
+    assert got == sorted(want)

@@ -84,9 +84,10 @@ def test_stream_scorers_restart_on_their_folder(spark, sf001, scratch, job, monk
     assert job(spark, sf001, out).count() == first
 
 
-def test_console_prints_every_flagged_row(spark, sf001, scratch, capsys):
+def test_console_prints_every_row(spark, sf001, scratch, capsys):
     out = scratch("console")
-    counts = dict(jobs.stream_to_console(spark, sf001, out, rows_shown=3).collect())
+    counts = dict(jobs.stream_to_console(spark, sf001, out).collect())
     flagged = jobs.stream_score_binary(spark, sf001, scratch("flagged"), model_path=f"{out}/model").count()
-    assert counts == {"parsed_console": 3, "anomaly_console": flagged}
-    assert sum(" | " in line for line in capsys.readouterr().out.splitlines()) >= 3 + flagged
+    events = spark.read.parquet(f"{sf001}/wire_messages.parquet").count()
+    assert counts == {"parsed_console": events, "anomaly_console": flagged}
+    assert sum(" | " in line for line in capsys.readouterr().out.splitlines()) == events + flagged

@@ -56,3 +56,12 @@ def test_null_group_keys_are_kept(spark):
     df = spark.createDataFrame([(None, 1, 1), (None, 2, 2), ("a", 1, 3)], "grp string, score int, uid long")
     got = {r.uid: r.pos for r in with_positions(df, ["score"], ["grp"], "pos").collect()}
     assert got == {1: 1, 2: 2, 3: 1}
+
+
+def test_range_partitions_follow_the_input(spark, scratch):
+    from loglens.operators.ordering import planned_partitions
+    spark.range(100_000).selectExpr("id", "uuid() as text").write.parquet(path := scratch("ranges"))
+    stored = spark.read.parquet(path)
+    assert planned_partitions(stored) == 8
+    assert planned_partitions(stored, target_bytes=100_000) > 2 * planned_partitions(stored, target_bytes=300_000) > 16
+    assert planned_partitions(spark.createDataFrame([], "id long"), target_bytes=1) == 8

@@ -52,6 +52,19 @@ def test_same_rows_under_any_partitioning(spark, seed_log):
     assert a == b
 
 
+def test_profile_reads_its_log_once(spark, seed_log, sf001, monkeypatch):
+    from loglens.operators import parsing
+    stored = []
+    monkeypatch.setattr(synthesis, "materialize", lambda df: stored.append(df) or df)
+    lines = spark.read.parquet(f"{sf001}/log_lines.parquet")
+    synthesis.profile(parsing.parsed_requests(lines), ["ip", "path"], weighted_time=True)
+    plan = stored[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 1 and plan.count("regexp_replace") == 1
+    bounds = spark.range(1).select(synthesis.profile(seed_log, ["ip"]).bounds.alias("b")).first().b
+    want = seed_log.agg(F.min("size"), F.max("size"), F.max("time")).first()
+    assert tuple(bounds) == tuple(want)
+
+
 def test_incidents_and_injections(spark, seed_log):
     prof = synthesis.incident_profile(seed_log)
     inc = synthesis.draw_incidents(seed_log, k=300, seed=2, prof=prof).cache()
@@ -73,6 +86,16 @@ def test_incidents_and_injections(spark, seed_log):
         last, copy = g.iloc[-2], g.iloc[-1]
         assert (last.drop("seq") == copy.drop("seq")).all()
 
+    ddos = synthesis.inject_ddos(inc, prof, seed=2).toPandas().sort_values(["incident_id", "seq"])
+    assert set(ddos.incident_id) == set(pdf[pdf.type == "ddos"].incident_id) and set(ddos.category) == {"ddos"}
+    base = pdf.set_index("incident_id").time
+    for i, g in ddos.groupby("incident_id"):
+        assert list(g.seq) == list(range(1, len(g) + 1)) and 30 <= len(g) <= 100
+        steps = [*(g.time.diff().dt.total_seconds().iloc[1:]), (g.time.iloc[0] - base[i]).total_seconds()]
+        assert all(0 <= s <= 2 for s in steps)
+        assert g.ip.nunique() > 3 and g.path.nunique() > 3
+    assert ddos["size"].between(100, 399).all()
+
     slow = synthesis.inject_slow_burst(inc, prof, seed=2).toPandas()
     span = slow.groupby("incident_id").time.agg(lambda t: (t.max() - t.min()).total_seconds())
     counts = slow.groupby("incident_id").seq.max()
