@@ -126,7 +126,7 @@ class FeatureStage:
         if target not in ("anomalous", "category"):
             raise ValueError("target must be 'anomalous' or 'category'")
         labels = index_label(labelled).filter(F.col("target") == target)
-        return cls(vocabulary=index_categoricals(labelled), labels=labels, target=target)
+        return cls(vocabulary=materialize(index_categoricals(labelled)), labels=labels, target=target)
 
     def _sizes(self) -> Column:
         """Scalar map field -> vocabulary size (one small aggregate)."""
