@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,15 +106,16 @@ class LineIndex:
         moves = new.join(old, "key", "left_anti").withColumn("gain", F.lit(True)).union(
             old.join(new, "key", "left_anti").withColumn("gain", F.lit(False)))
 
-        def update(held: pd.DataFrame, moved: pd.DataFrame) -> pd.DataFrame:
-            table = CuckooFilter(None if held.empty else list(held.parts.iloc[0]))
-            table.remove([bytes(k) for k in moved.key[~moved.gain.astype(bool)]])
-            table.add([bytes(k) for k in moved.key[moved.gain.astype(bool)]])
-            shard = (held if moved.empty else moved).shard.iloc[0]
-            return pd.DataFrame({"shard": [shard], "parts": [table.dump()]})
+        def update(held: pa.Table, moved: pa.Table) -> pa.Table:
+            table = CuckooFilter(held["parts"][0].as_py() if len(held) else None)
+            keys = moved["key"].to_pylist(), moved["gain"].to_pylist()
+            table.remove([k for k, gain in zip(*keys) if not gain])
+            table.add([k for k, gain in zip(*keys) if gain])
+            shard = (moved if len(moved) else held)["shard"][:1]
+            return pa.table({"shard": shard, "parts": pa.array([table.dump()], pa.list_(pa.binary()))})
 
         filters = held.groupBy("shard").cogroup(
-            moves.withColumn("shard", _shard(F.col("key"), shards)).groupBy("shard")).applyInPandas(
+            moves.withColumn("shard", _shard(F.col("key"), shards)).groupBy("shard")).applyInArrow(
             update, held.schema)
         return LineIndex(references, counts, materialize(filters), shards)
 
@@ -133,12 +133,13 @@ class LineIndex:
         tables = self.filters.join(slices, "shard").select(
             "shard", "parts", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("slice"))
 
-        def probe(found: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-            if found.empty or held.empty:
-                return found[:0][["key", "doc"]]
-            return found[CuckooFilter(list(held.parts.iloc[0])).contains(list(found.key))][["key", "doc"]]
+        def probe(found: pa.Table, held: pa.Table) -> pa.Table:
+            found, keys = found.select(["key", "doc"]), found["key"].to_pylist()
+            if not keys or not len(held):
+                return found.slice(0, 0)
+            return found.filter(pa.array(CuckooFilter(held["parts"][0].as_py()).contains(keys)))
 
-        maybe = probes.groupBy("shard", "slice").cogroup(tables.groupBy("shard", "slice")).applyInPandas(
+        maybe = probes.groupBy("shard", "slice").cogroup(tables.groupBy("shard", "slice")).applyInArrow(
             probe, "key binary, doc bigint")
         return maybe.join(self.counts, "key").filter("doc <> holder").groupBy("doc").agg(
             F.collect_list("key").alias("keys"))
