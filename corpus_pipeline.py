@@ -19,20 +19,34 @@ from loglens.session import scratch_path
 from loglens.sources.tables import table_path
 
 
+#: Rows that Python workers get at a time: texts are long, and Spark's default of 10,000 fills a worker's memory.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000"
+
+
+def _in_short_batches(spark: SparkSession) -> None:
+    """Set ``BATCH_ROWS`` for the session, unless it has a value of its own."""
+    name, default, rows = BATCH_ROWS
+    if spark.conf.get(name, default) == default:
+        spark.conf.set(name, rows)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: those that have no letters."""
+    _in_short_batches(spark)
     found = identify_languages(docs, fit_profiles(docs))
     return found.filter(~F.col("lang_pred").eqNullSafe(UNKNOWN)).select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep each repeated line in one document only, and bring ``n_chars`` up to date."""
+    _in_short_batches(spark)
     kept = drop_repeated_lines(docs, LineIndex.empty(spark).insert(docs))
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
+    _in_short_batches(spark)
     others = near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
@@ -45,6 +59,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The piece ids of every document that is left."""
+    _in_short_batches(spark)
     return encode_texts(docs, load_model())
 
 
