@@ -51,6 +51,16 @@ BLOCKS = set("""address article aside blockquote body center dd details dialog d
     th thead tr ul""".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
+#: Elements that an opening tag ends where their own closing tag was left out, and those that it doesn't look beyond.
+ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+            "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
+            "option": ({"option"}, set())}
+#: Opening tags that end a paragraph, unless a table cell or button stands between.
+AFTER_PARAGRAPHS = BLOCKS - {"body", "html", "center", "option", "td", "th", "tr", "tbody", "tfoot", "thead", "summary", "figcaption"}
+for _tag in AFTER_PARAGRAPHS:
+    _ended, _bounds = ENDED_BY.get(_tag, (set(), set()))
+    ENDED_BY[_tag] = {"p", *_ended}, {"td", "th", "table", "button", *_bounds}
+
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|iframe|svg|math|object)\b.*?(?:</\1\s*>|\Z)"""
                     r"""|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)(?:>|\Z)""", re.S | re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -130,18 +140,35 @@ Holder = tuple[str, bool, int]
 def parse(html: str | None) -> Iterator[tuple[str, str, str, bool, Holder | None]]:
     """Yield (text before the next tag, that tag, kind of the text's element, whether inside an article, holder).
 
-    Only an article inside a boilerplate element has a holder.
+    Only an article inside a boilerplate element has a holder. Links outside all named elements are of a
+    kind of their own.
     """
     html, at = html or "", 0
     wrapper = _wrapping_form(html) if "<form" in html.lower() else -1
     open_tags: list[tuple[str, str, bool, Holder | None]] = [("", "page", False, None)]
+    places: dict[str, list[int]] = defaultdict(list)  # of the open elements of each name
+    linked = False
+
+    def close(place: int) -> None:
+        while len(open_tags) > place:
+            places[open_tags.pop()[0]].pop()
+
     for token in _TOKEN.finditer(html):
         tag = (token[3] or "").lower()
-        yield html[at:token.start()], tag, *open_tags[-1][1:]
+        _, kind, inside, holder = open_tags[-1]
+        yield html[at:token.start()], tag, "link" if linked and kind == "page" else kind, inside, holder
         at = token.end()
+        if tag == "a":
+            linked = not token[2]
         if tag in VOID or not tag:
             continue
         if not token[2]:
+            if tag in ENDED_BY:
+                names, bounds = ENDED_BY[tag]
+                bound = max((places[t][-1] for t in bounds if places[t]), default=0)
+                ended = [places[t][-1] for t in names if places[t] and places[t][-1] > bound]
+                if ended:
+                    close(min(ended))
             _, kind, inside, holder = open_tags[-1]
             own = _kind(tag, token[4], inside) if token[4] or tag in CONTENT or tag in BOILERPLATE_TAGS else None
             if own in ("header", ".header") and inside or own == "header" and any(
@@ -156,16 +183,16 @@ def parse(html: str | None) -> Iterator[tuple[str, str, str, bool, Holder | None
             if own and (own in CONTENT or own in NOT_ITS_ARTICLES or not _is_boilerplate(kind)):
                 kind, inside = own, inside or own in CONTENT
             if own or tag in BLOCKS:
+                places[tag].append(len(open_tags))
                 open_tags.append((tag, kind, inside, holder))
-        elif any(name == tag for name, *_ in reversed(open_tags)):
-            while open_tags.pop()[0] != tag:
-                pass
+        elif places[tag]:
+            close(places[tag][-1])
     yield html[at:], "", *open_tags[-1][1:]
 
 
 def _prior(kind: str) -> tuple[float, float]:
     """Words in content and elsewhere that an element's kind counts for before any page was seen."""
-    return (0.0, 20.0) if _is_boilerplate(kind) else (15.0, 5.0)
+    return (0.0, 20.0) if _is_boilerplate(kind) or kind == "link" else (15.0, 5.0)
 
 
 def _read(html: str | None) -> list[tuple[str, str, str, bool, int]]:
@@ -217,7 +244,7 @@ def learn_weights(pages: DataFrame, html_col: str = "html", fit_pages: int = FIT
     for r in sample.mapInArrow(run, "kind string, content boolean, n bigint").groupBy("kind", "content").agg(F.sum("n").alias("n")).collect():
         seen[r.kind][not r.content] += r.n
     weights = {}
-    for kind in {*seen, *CONTENT, *BOILERPLATE_TAGS, *(f".{w}" for w in BOILERPLATE_WORDS), "page", "beside"}:
+    for kind in {*seen, *CONTENT, *BOILERPLATE_TAGS, *(f".{w}" for w in BOILERPLATE_WORDS), "page", "link", "beside"}:
         inside, outside = (a + b for a, b in zip(seen[kind], _prior(kind)))
         weights[kind] = (inside - outside) / (inside + outside)
     return weights
@@ -242,8 +269,13 @@ def extract(html: str | None, weights: dict[str, float]) -> str:
             total -= TAG_COST + DROPPED_WORD * max(0.0, -weight)
         elif total > TAG_COST:
             total -= TAG_COST / 100
+    start, end = best
+    while 0 < start and highest and not pieces[start - 1][1]:  # whole blocks, with the links at their ends
+        start -= 1
+    while 0 < end < len(pieces) and not pieces[end - 1][1]:
+        end += 1
     blocks, block = [], []
-    for text, ends, gap, kept in pieces[slice(*best)]:
+    for text, ends, gap, kept in pieces[start:end]:
         if kept:
             block.append(text)
         if gap:

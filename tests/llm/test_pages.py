@@ -1,6 +1,7 @@
 """Main texts and revisits on made-up pages and records."""
 
 import datetime as dt
+import time
 
 import pytest
 
@@ -91,3 +92,25 @@ def test_revisits_take_the_latest_earlier_response(spark):
     merged = resolve_revisits(records).filter("record_id = 2").first().merged_headers
     assert merged == {"etag": 'W/"1"', "content-type": "text/html", "age": "5"}
     assert resolve_revisits(records.filter("false")).count() == 0
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<article><p>First<p class="related-posts">See also<p>Last</article>', "First\nLast"),
+    ('<article><ul><li>First<li class="share-buttons">Share it<li>Last</ul></article>', "First\nLast"),
+    ('<article><table><tr><td>One<td class="ad">Buy this<td>Two<tr><td>Three</table></article>', "One\nTwo\nThree"),
+    ('<article><ul><li><p>First<ul><li>Inner</ul>rest<li class="ad-slot"><p>Buy this<li>Last</ul></article>', "First\nInner\nrest\nLast"),
+    ('<div><div><a href="/">Home</a> <a href="/a">About</a> <a href="/c">Contact</a></div><div><p>The text of the page, with <a href="/x">a link</a> '
+     'in it and one at its <a href="/y">very end</a></p></div><div><a href="/t">Terms</a> <a href="/p">Privacy</a></div></div>',
+     "The text of the page, with a link in it and one at its very end"),
+])
+def test_closing_tags_left_out_and_unnamed_menus(spark, page, text):
+    """Made-up pages."""
+    assert extract(f"<body>{page}</body>", learn_weights(spark.createDataFrame([], "html string"))) == text
+
+
+def test_long_pages_take_linear_time(spark):
+    weights = learn_weights(spark.createDataFrame([], "html string"))
+    for part in ("<p>some <b>bold</b> and <i>other</i> words", "<div>some <b>bold</b> words", "<ul><li>some words"):
+        start = time.process_time()
+        assert extract(f"<article>{part * 50_000}</article>", weights).count("some") == 50_000
+        assert time.process_time() - start < 6
