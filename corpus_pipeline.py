@@ -38,9 +38,11 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep each repeated line in one document only, and bring ``n_chars`` up to date."""
+    """Keep each repeated line in one document only, drop documents that this leaves without text, and
+    bring ``n_chars`` up to date."""
     _in_short_batches(spark)
-    kept = drop_repeated_lines(docs, LineIndex.empty(spark).insert(docs))
+    kept = drop_repeated_lines(docs, LineIndex.empty(spark).insert(docs)).filter(
+        "n_dropped = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
