@@ -23,7 +23,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.graph import components
@@ -34,8 +34,8 @@ from loglens.sources.tables import table_path
 COORDINATES, BANDS, ROWS = 120, 40, 6
 #: Shingles compared at once in the last step, about: of unlinked members and of all members.
 QUERY_BLOCK, MEMBER_BLOCK = 250_000, 500_000
-#: Ids of texts to compare are sent to every executor up to this many; beyond it the texts are shuffled.
-BROADCAST_IDS = 1_000_000
+#: Words of 64 bits in the filter that tells executors which texts to compare: 16 MB for any number of documents.
+FILTER_WORDS = 1 << 20
 _STEP = np.uint32(0x9E3779B1)
 
 
@@ -137,14 +137,28 @@ def _block_links(threshold: int):
     return run
 
 
+def _among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (id, text) whose id is in ``ids`` (c), and a few others.
+
+    A Bloom filter goes to the texts, so they need no shuffle. It has one size for all inputs: more ids only let more
+    of the other rows pass. Each id sets four bits of one word.
+    """
+    def place(column: str) -> tuple[Column, Column]:
+        mask = " | ".join(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64({column}), {at}) & 63 as int))" for at in (24, 30, 36, 42))
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_WORDS)), F.expr(mask)
+
+    word, mask = place("c")
+    words = F.broadcast(ids.select(word.alias("word"), mask.alias("mask")).groupBy("word").agg(F.bit_or("mask").alias("bits")))
+    word, mask = place("id")
+    return docs.join(words, (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) == mask), "left_semi")
+
+
 def _confirmed_links(docs: DataFrame, members: DataFrame, size: int, threshold: int) -> DataFrame:
     """Links (a, b) between classes that share a bucket, confirmed on full sets."""
     pivots = members.groupBy("bucket").agg(
         F.min("c").alias("p"), F.count("*").alias("n"), F.sum("size").alias("total")).filter("n > 1")
     members = materialize(members.join(pivots, "bucket"))
-    wanted = materialize(members.select("c").distinct())
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
-    sets = materialize(_sets(docs.join(wanted, docs.id == wanted.c, "left_semi"), size))
+    sets = materialize(_sets(_among(docs, members), size))
     pairs = members.filter("c <> p").select("c", "p").distinct()
     other = sets.select(F.col("c").alias("p"), F.col("s").alias("t"))
     shared = F.size(F.array_intersect("s", "t"))
