@@ -1,7 +1,7 @@
 """Language identification by rank-order profiles.
 
-A profile ranks the most frequent letter n-grams (one to three symbols, word edges
-included) of a language. A text gets the language whose profile its own ranking is least
+A profile ranks the most frequent letter n-grams (one to three letters of any script, word
+edges included) of a language. A text gets the language whose profile its own ranking is least
 out of place with: ranks are compared n-gram by n-gram, and one that a profile lacks counts
 as a whole profile's length. Profiles are fitted on a bounded share of the labelled texts of
 each language; every text is read whole when it is identified.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,70 +21,70 @@ from pyspark.sql import functions as F
 from loglens.session import materialize
 from loglens.sources.tables import table_path
 
-#: Symbols: 0 is a word edge, the last one any letter outside the alphabet.
-SYMBOLS = 40
 PROFILE = 300
 #: Texts of each language, about, that profiles are fitted on.
 FIT_TEXTS = 5_000
+#: Characters of a language, about, that are counted at once while fitting.
+COUNTED_CHARACTERS = 1 << 20
 UNKNOWN = "und"
-
-
-def letter_symbols(alphabet: list[str]) -> np.ndarray:
-    """Symbol of each code point; both cases of a letter share one."""
-    table = np.zeros(0x110000, np.uint8)
-    table[[c for c in range(0x110000) if chr(c).isalpha()]] = SYMBOLS - 1
-    for symbol, letter in enumerate(alphabet[:SYMBOLS - 2], 1):
-        for form in {letter, letter.upper(), letter.lower()}:
-            if len(form) == 1:
-                table[ord(form)] = symbol
+#: An n-gram's code holds its letters' code points, of 21 bits each; this bit marks those of two letters.
+_LETTER_BITS, _PAIR = 21, 1 << 62
+
+
+@lru_cache(1)
+def folded_letters() -> np.ndarray:
+    """The lower-case letter of each code point; 0 (a word edge) for one that is no letter."""
+    table = np.zeros(0x110000, np.int32)
+    for c in range(0x110000):
+        if chr(c).isalpha():
+            low = chr(c).lower()
+            table[c] = ord(low) if len(low) == 1 else c
     return table
 
 
-def gram_counts(text: str, symbols: np.ndarray) -> np.ndarray | None:
-    """Occurrences of every n-gram code in a text, or None if it has no letter."""
-    s = symbols[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
-    s = np.concatenate(([0], s, [0])).astype(np.int32)
+def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray] | None:
+    """Ascending codes of a text's n-grams and their occurrences, or None if it has no letter."""
+    s = folded_letters()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
+    s = np.concatenate(([0], s, [0]))
     s = s[np.concatenate(([True], (s[1:] != 0) | (s[:-1] != 0)))]
     if len(s) < 3:
         return None
-    two = s[:-1] * SYMBOLS + s[1:]
-    three = (two[:-1] * SYMBOLS + s[2:])[s[1:-1] != 0]
-    counts = np.bincount(three, minlength=SYMBOLS**3 + SYMBOLS**2)
-    counts[SYMBOLS**3:] += np.bincount(two, minlength=SYMBOLS**2)  # with the edge, also single letters
-    return counts
-
-
-def top_grams(counts: np.ndarray) -> np.ndarray:
-    """The most frequent n-gram codes in order; of equally frequent ones the lower code first."""
-    codes = np.flatnonzero(counts)
-    rank = counts[codes] * len(counts) + (len(counts) - 1 - codes)
-    if len(codes) > PROFILE:
-        best = np.argpartition(-rank, PROFILE)[:PROFILE]
-        codes, rank = codes[best], rank[best]
-    return codes[np.argsort(-rank)]
+    two = s[:-1] << _LETTER_BITS | s[1:]  # with the edge, also single letters
+    three = (two[:-1] << _LETTER_BITS | s[2:])[s[1:-1] != 0]
+    return np.unique(np.concatenate((two | _PAIR, three)), return_counts=True)
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """``places[i, code]`` is the rank of an n-gram in the profile of ``languages[i]``."""
+    """``places[i, k]`` is the rank of n-gram ``codes[k]`` in the profile of ``languages[i]``.
+
+    A rank of ``PROFILE`` means that the profile lacks the n-gram; the last column stands for those that all lack.
+    """
 
     languages: list[str]
-    symbols: np.ndarray
+    codes: np.ndarray
     places: np.ndarray
 
     def identify(self, text: str | None) -> tuple[str | None, float]:
-        """The language of a text and its closeness, from 0 to 1; None if no profile was learned."""
-        counts = gram_counts(text, self.symbols) if text else None
-        if counts is None:
+        """The language of a text and its closeness, from 0 to 1; None if no profile was learned.
+
+        Equally frequent n-grams of the text are ranked by their best place in any profile, then by code.
+        """
+        found = gram_counts(text) if text else None
+        if found is None:
             return UNKNOWN, 0.0
         if not self.languages:
             return None, 0.0
-        codes = top_grams(counts)
-        apart = np.abs(self.places[:, codes] - np.arange(len(codes)))
-        apart[self.places[:, codes] == PROFILE] = PROFILE
+        codes, counts = found
+        at = np.searchsorted(self.codes, codes)
+        at[self.codes[np.minimum(at, len(self.codes) - 1)] != codes] = len(self.codes)
+        best = self.places.min(axis=0)[at]
+        at = at[np.lexsort((best, -counts))[:PROFILE]]
+        apart = np.abs(self.places[:, at] - np.arange(len(at)))
+        apart[self.places[:, at] == PROFILE] = PROFILE
         total = apart.sum(axis=1)
-        best = int(np.argmin(total))
-        return self.languages[best], float(1 - total[best] / (len(codes) * PROFILE))
+        nearest = int(np.argmin(total))
+        return self.languages[nearest], float(1 - total[nearest] / (len(at) * PROFILE))
 
 
 def fit_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -98,39 +99,32 @@ def fit_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str = "l
     part = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     sample = materialize(rows.join(share, "lang").filter(part < F.col("share")).select("text", "lang"))
 
-    def letters(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = np.zeros(0x110000, np.int64)
-            for text in batch.column(0):
-                own = np.bincount(np.frombuffer(text.as_py().lower().encode("utf-32-le", "surrogatepass"), np.uint32))
-                sums[:len(own)] += own
-            found = np.flatnonzero(sums)
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(sums[found], pa.int64())], ["letter", "n"])
-
-    common = sample.mapInArrow(letters, "letter bigint, n bigint").groupBy("letter").agg(F.sum("n").alias("n"))
-    alphabet = [chr(r.letter) for r in common.orderBy(F.desc("n"), "letter").limit(4 * SYMBOLS).collect()]
-    symbols = letter_symbols([c for c in alphabet if c.isalpha()])
+    def counted(lang: str, texts: list[str]) -> Iterator[pa.RecordBatch]:
+        if (found := gram_counts("\n".join(texts))) is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found[0])), *map(pa.array, found)], ["lang", "code", "n"])
 
     def grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[str, list[str]] = {}
+        sizes: dict[str, int] = {}
         for batch in batches:
-            sums: dict[str, np.ndarray] = {}
-            for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if (counts := gram_counts(text, symbols)) is not None:
-                    sums[lang] = sums[lang] + counts if lang in sums else counts
-            for lang, counts in sums.items():
-                codes = np.flatnonzero(counts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(codes)), pa.array(codes, pa.int64()), pa.array(counts[codes], pa.int64())],
-                    ["lang", "code", "n"])
+            for text, lang in zip(batch.column(0), batch.column(1).to_pylist()):
+                waiting.setdefault(lang, []).append(text.as_py())
+                sizes[lang] = sizes.get(lang, 0) + len(waiting[lang][-1])
+                if sizes[lang] > COUNTED_CHARACTERS:
+                    yield from counted(lang, waiting.pop(lang))
+                    del sizes[lang]
+        for lang, texts in waiting.items():
+            yield from counted(lang, texts)
 
     totals = sample.mapInArrow(grams, "lang string, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "code")
     ranked = totals.withColumn("place", F.row_number().over(order) - 1).filter(F.col("place") < PROFILE).collect()
-    languages = sorted({r.lang for r in ranked})
-    places = np.full((len(languages), SYMBOLS**3 + SYMBOLS**2), PROFILE, np.int32)
+    languages, codes = sorted({r.lang for r in ranked}), sorted({r.code for r in ranked})
+    row, column = ({x: i for i, x in enumerate(xs)} for xs in (languages, codes))
+    places = np.full((len(languages), len(codes) + 1), PROFILE, np.int64)
     for r in ranked:
-        places[languages.index(r.lang), r.code] = r.place
-    return LanguageProfiles(languages, symbols, places)
+        places[row[r.lang], column[r.code]] = r.place
+    return LanguageProfiles(languages, np.array(codes, np.int64), places)
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles, text_col: str = "text") -> DataFrame:
