@@ -111,14 +111,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     Adds ``n_words``, ``n_hit`` (words inside an occurrence of a window), ``items`` (sorted ids,
     as strings, of the items with occurring windows) and ``contaminated`` (hits are a twentieth
-    of the words or more).
+    of the words or more). Columns of these names give way to the new ones.
     """
     item_words = F.filter(_words(F.col(item_text)), lambda w: w != "")
     items = materialize(benchmark.select(F.col(item_col).cast("string").alias("id"), item_words.alias("words"))
                         .filter("size(words) > 0").distinct().withColumn("item", F.xxhash64("id", "words")))
     texts = docs.select(F.xxhash64(F.col(id_col)).alias("row"), F.col(text_col).alias("text"))
-    found = (occurrences(texts, items, window).join(items, "item")
-             .groupBy("row").agg(F.collect_list(F.struct("id", "start", "words")).alias("_places")))
+    found = (occurrences(texts, items, window).groupBy("row", "item").agg(F.collect_list("start").alias("starts"))
+             .join(items, "item").groupBy("row").agg(F.collect_list(F.struct("id", "starts", "words")).alias("_places")))
 
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"),
                         F.xxhash64(F.col(id_col)).alias("_row"), F.col(text_col).alias("_text"))
@@ -126,16 +126,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         "_words", F.when(F.col("_places").isNull(), _split(F.col("_text"))).otherwise(_words(F.col("_text"))))
     ends = (F.get("_words", F.lit(0)) == "").cast("int") + (
         (F.size("_words") > 1) & (F.element_at("_words", -1) == "")).cast("int")
-    exact = F.expr(f"""transform(_places, x -> struct(x.id as id, flatten(transform(
-        filter(sequence(0, greatest(size(x.words) - {window}, 0)), s -> x.start + s >= 0 and
-               slice(_words, x.start + s + 1, least(size(x.words), {window})) = slice(x.words, s + 1, {window})),
-        s -> sequence(x.start + s, x.start + s + least(size(x.words), {window}) - 1))) as hits))""")
+    exact = F.expr(f"""transform(_places, x -> struct(x.id as id, flatten(flatten(transform(x.starts, start -> transform(
+        filter(sequence(0, greatest(size(x.words) - {window}, 0)), s -> start + s >= 0 and
+               slice(_words, start + s + 1, least(size(x.words), {window})) = slice(x.words, s + 1, {window})),
+        s -> sequence(start + s, start + s + least(size(x.words), {window}) - 1))))) as hits))""")
     judged = joined.select("_doc", (F.size("_words") - ends).cast("bigint").alias("n_words"),
                            F.filter(F.coalesce(exact, F.expr("array()")), lambda x: F.size(x["hits"]) > 0).alias("_exact"))
     judged = judged.select("_doc", "n_words",
                            F.size(F.array_distinct(F.flatten("_exact.hits"))).cast("bigint").alias("n_hit"),
                            F.array_sort(F.array_distinct("_exact.id")).alias("items"))
-    return judged.select("_doc.*", "n_words", "n_hit", "items",
+    kept = [F.col("_doc")[c].alias(c) for c in docs.columns if c not in ("n_words", "n_hit", "items", "contaminated")]
+    return judged.select(*kept, "n_words", "n_hit", "items",
                          ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
 
 
