@@ -30,6 +30,7 @@ RULES: list[tuple[str, str | None, float | None, float | None]] = [
     ("n_stop_words", "n_covered_words", 0.01, None),
     ("n_dup_lines", "n_lines", None, 0.5),
 ]
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_stop_words", "n_covered_words", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 
 def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -39,11 +40,13 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     ``n_stop_words`` (in either case), ``n_covered_words`` (``n_words``, or 0 if ``lang_col`` names
     a language without stop words here; an unknown one counts as covered), ``n_lines`` (lines with a word), ``n_dup_lines`` (those equal to an
     earlier line), ``n_repeat_words`` (words inside three-word windows that occur twice or
-    more in the text, the first occurrence included).
+    more in the text, the first occurrence included). Columns of these names give way to the measures.
     """
-    plain = docs.withColumn("_text", F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+    names = [f"c{i}" for i in range(len(docs.columns))]  # own names: the caller's may clash
+    own = dict(zip(docs.columns, names))
+    plain = docs.toDF(*names).withColumn("_text", F.coalesce(F.col(own[text_col]).cast("string"), F.lit("")))
     bare = F.btrim("_text", F.lit(_SPACE))
-    lang = F.lower(F.regexp_extract(F.col(lang_col).cast("string"), "^[A-Za-z]+", 0)) if lang_col in docs.columns else F.lit(None)
+    lang = F.lower(F.regexp_extract(F.col(own[lang_col]).cast("string"), "^[A-Za-z]+", 0)) if lang_col in own else F.lit(None)
     covered_lang = F.coalesce(lang.isin("", "und", *STOP_WORD_LANGUAGES), F.lit(True))
     split = plain.withColumn("_words", F.when(bare == "", F.array().cast("array<string>")).otherwise(
         F.split(bare, r"[\x20\x09-\x0D]+")))
@@ -69,8 +72,8 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
             x -> x & (shiftleft(1L, _bits) - 1))"""))
     covered = F.expr("""size(array_distinct(concat(_repeats, transform(_repeats, p -> p + 1),
                                                   transform(_repeats, p -> p + 2))))""")
-    return repeats.withColumn("n_repeat_words", covered.cast("bigint")).drop(
-        "_text", "_words", "_lines", "_bits", "_windows", "_repeats")
+    kept = {n: c for c, n in own.items() if c not in MEASURES}
+    return repeats.withColumn("n_repeat_words", covered.cast("bigint")).select(*kept, *MEASURES).toDF(*kept.values(), *MEASURES)
 
 
 def apply_rules(measured: DataFrame, rules=tuple(RULES), out: str = "kept") -> DataFrame:

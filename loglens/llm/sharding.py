@@ -45,9 +45,11 @@ def _table(rows: list) -> Column:
 def place(rows: DataFrame, keys: list[str], topology: Topology, out: str = "shard") -> DataFrame:
     """Add the shard number of each row; shards are numbered in the order of the topology.
 
-    Rows with equal keys, nulls included, share a shard.
+    Rows with equal keys, nulls included, share a shard. A column named ``out`` gives way to the new one.
     """
-    key = [F.col(k) for k in keys]
+    names = [f"c{i}" for i in range(len(rows.columns))]  # own names: the caller's may clash
+    key = [F.col(names[rows.columns.index(k)]) for k in keys]
+    kept = {n: c for n, c in zip(names, rows.columns) if c != out}
     racks, shards = max(map(len, topology)), max(len(r) for g in topology for r in g)
     rack_weights = [[sum(r) for r in g] + [0.0] * (racks - len(g)) for g in topology]
     shard_weights = [[r + [0.0] * (shards - len(r)) for r in g] + [[0.0] * shards] * (racks - len(g)) for g in topology]
@@ -58,14 +60,14 @@ def place(rows: DataFrame, keys: list[str], topology: Topology, out: str = "shar
             firsts[-1].append(n)
             n += len(rack)
         firsts[-1] += [0] * (racks - len(region))
-    region, rack = F.col("_region"), F.col("_rack")
+    region, rack = F.col("region"), F.col("rack")
     weights = F.get(F.get(_table(shard_weights), region), rack)
-    return (rows
-            .withColumn("_region", _draw(key, "region", [], _table([sum(w) for w in rack_weights]), len(topology)))
-            .withColumn("_rack", _draw(key, "rack", [region], F.get(_table(rack_weights), region), racks))
-            .withColumn(out, (F.get(F.get(_table(firsts), region), rack)
-                              + _draw(key, "shard", [region, rack], weights, shards)).cast("int"))
-            .drop("_region", "_rack"))
+    return (rows.toDF(*names)
+            .withColumn("region", _draw(key, "region", [], _table([sum(w) for w in rack_weights]), len(topology)))
+            .withColumn("rack", _draw(key, "rack", [region], F.get(_table(rack_weights), region), racks))
+            .withColumn("shard", (F.get(F.get(_table(firsts), region), rack)
+                                  + _draw(key, "shard", [region, rack], weights, shards)).cast("int"))
+            .select(*kept, "shard").toDF(*kept.values(), out))
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
