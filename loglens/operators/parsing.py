@@ -8,12 +8,14 @@ same on a batch or a stream.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.grammar import (TRAINING_GROUPS, TRAINING_LINE, TRAINING_LINE_SCAN,
                                        WIRE_GROUPS, WIRE_LINE_SCAN, Groups, clf_time, clf_wall_clock,
-                                       matches, size_or_null, trimmed)
+                                       matches, once, size_or_null, trimmed)
 
 
 def drop_malformed(lines: DataFrame, value_col: str = "value", pattern: str = TRAINING_LINE) -> DataFrame:
@@ -50,27 +52,35 @@ def _wire_fields(g: Groups) -> list[Column]:
     ]
 
 
+class _Staged(Groups):
+    """Groups read from a line's packed groups and their split, computed before."""
+
+    def __init__(self, pattern: str, count: int = 8, line: Column | None = None,
+                 packed: Column | None = None, parts: Column | None = None):
+        self.pattern, self.count = pattern, count
+        self.line = F.col("_line") if line is None else line
+        self.packed = F.col("_packed") if packed is None else packed
+        self.parts = F.col("_parts") if parts is None else parts
+        self.matched = F.coalesce(self.packed != self.line, F.lit(False))
+        self._simple = F.size(self.parts) == count
+
+
+def _matched_once(line: Column, pattern: str, fields: Callable[[Groups], list[Column]]) -> Column:
+    """A struct of a line's fields, null when unmatched; the line is matched and split once."""
+    def row(packed: Column) -> Column:
+        return once(F.split(packed, "\u0000", -1), lambda parts: F.when(
+            (g := _Staged(pattern, line=line, packed=packed, parts=parts)).matched, F.struct(*fields(g))))
+    return once(Groups(line, pattern, 8).packed, row)
+
+
 def training_request(line: Column) -> Column:
     """The request parsed from one line as a struct, null when unmatched."""
-    g = Groups(line, TRAINING_LINE_SCAN, 8)
-    return F.when(g.matched, F.struct(*_training_fields(g)))
+    return _matched_once(line, TRAINING_LINE_SCAN, _training_fields)
 
 
 def wire_event(line: Column) -> Column:
     """The eight wire fields of one line as a struct, null when unmatched."""
-    g = Groups(line, WIRE_LINE_SCAN, 8)
-    return F.when(g.matched, F.struct(*_wire_fields(g)))
-
-
-class _Staged(Groups):
-    """Groups read from materialized ``_line``, ``_packed`` and ``_parts`` columns."""
-
-    def __init__(self, pattern: str, count: int = 8):
-        self.line, self.pattern, self.count = F.col("_line"), pattern, count
-        self.packed = F.col("_packed")
-        self.parts = F.col("_parts")
-        self.matched = F.coalesce(self.packed != self.line, F.lit(False))
-        self._simple = F.size(self.parts) == count
+    return _matched_once(line, WIRE_LINE_SCAN, _wire_fields)
 
 
 def _staged(lines: DataFrame, value_col: str, pattern: str, keep: list[str]) -> tuple[DataFrame, Groups]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.grammar import clf_time, strip_protocol, trimmed
@@ -104,28 +104,30 @@ def render_parse_round_trip(spark: SparkSession, tables_dir: str, offset: str =
 def training_wire_feature_parity(spark: SparkSession, tables_dir: str, offset: str = REPLAY_OFFSET) -> DataFrame:
     """Compare the training path and the wire path row by row on rendered lines.
 
-    Both paths run in one projection per row (parse, encode to JSON, decode,
-    clean), so no join or row id is needed.
+    Both paths run side by side on each row (parse, encode to JSON, decode, clean), so no join or
+    row id is needed. Every step is a column of its own, emitted by a generator: the optimizer
+    would otherwise repeat a whole path for each field that is compared.
     """
-    log = table(spark, tables_dir, "labelled_requests")
-    line = trimmed(render.render_line(offset))
-    t = parsing.training_request(line)
-    w = parsing.wire_event(line)
-    json = F.to_json(w, {"ignoreNullFields": "false"})
-    d = wire.read_message(json)
+    def step(rows: DataFrame, **columns: Column) -> DataFrame:
+        return rows.select(F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+    t, w, d = F.col("t"), F.col("w"), F.col("d")
+    lines = step(table(spark, tables_dir, "labelled_requests"), line=trimmed(render.render_line(offset)))
+    parsed = step(lines, t=parsing.training_request(F.col("line")), w=parsing.wire_event(F.col("line")))
+    decoded = step(parsed, t=t, w=w, d=wire.read_message(F.to_json(w, {"ignoreNullFields": "false"})))
+    timed = step(decoded, t=t, w=w, d=d, w_time=clf_time(d["date_time"]))
     t_vals = [t["ip"], t["method"], t["path"], t["status"], F.coalesce(t["size"], F.lit(0).cast("bigint")),
               t["referrer"], t["user_agent"], F.unix_seconds(t["time"])]
-    w_time = clf_time(d["date_time"])
     w_vals = [d["ip_address"], d["request_type"], strip_protocol(d["request_arg"]),
               F.coalesce(d["status_code"].try_cast("int"), F.lit(0)),
               F.coalesce(d["response_size"].try_cast("bigint"), F.lit(0).cast("bigint")),
-              d["referrer"], d["user_agent"], F.unix_seconds(w_time)]
+              d["referrer"], d["user_agent"], F.unix_seconds("w_time")]
     same = F.lit(True)
     for a, b in zip(t_vals, w_vals):
         same = same & a.eqNullSafe(b)
     t_ok = t.isNotNull() & t["time"].isNotNull()
-    w_ok = w.isNotNull() & w_time.isNotNull()
-    rows = log.select(t_ok.alias("t_ok"), w_ok.alias("w_ok"), same.alias("same"))
+    w_ok = w.isNotNull() & F.col("w_time").isNotNull()
+    rows = step(timed, t_ok=t_ok, w_ok=w_ok, same=same)
     return rows.agg(
         F.count_if(F.col("t_ok") & F.col("w_ok")).alias("rows_compared"),
         F.count_if(~F.col("t_ok") & ~F.col("w_ok")).alias("rows_unparsed"),

@@ -1,7 +1,9 @@
 """Jobs without reference SQL, checked by round trips and by their laws on the given tables."""
 
 import json
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators import parsing, wire
@@ -39,6 +41,18 @@ def test_paths_agree_and_model_round_trip_is_exact(spark, sf001):
     assert (trip.rows_scored, trip.rows_differing) == (rows, 0)
 
 
+def test_parity_runs_each_path_once_per_row(spark, sf001, scratch):
+    first = read_table(spark, sf001, "labelled_requests").limit(1)
+    odd = [first, first, first.withColumn("size", F.lit(None).cast("bigint")), first.withColumn("path", F.lit('/a"b')),
+           first.withColumn("referrer", F.lit("a\u0000b")), first.withColumn("path", F.lit("/a HTTP/1.0 b"))]
+    folder = scratch("odd-requests")
+    reduce(DataFrame.unionByName, odd).write.parquet(f"{folder}/labelled_requests.parquet")
+    found = logs.training_wire_feature_parity(spark, folder)
+    assert tuple(found.first()) == (5, 1, 0)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
 def test_order_by_time_laws(spark, sf001):
     ranked = logs.order_by_time(spark, sf001)
     pdf = ranked.toPandas().sort_values("position")
