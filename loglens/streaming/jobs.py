@@ -80,8 +80,8 @@ def stream_to_console(spark: SparkSession, tables_dir: str, out_dir: str | None
                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Print all parsed events and all flagged anomalies, untruncated, as each micro-batch completes.
 
-    Rows are fetched and printed one partition at a time, so a large batch never lies whole on the
-    driver. Returns one row per query with the number of rows it printed.
+    Rows reach the driver as compressed text, one partition at a time, so a large batch never lies
+    whole on it. Returns one row per query with the number of rows it printed.
     """
     base = out_folder(spark, out_dir, "console")
     artifact = models.load_artifact(saved_or_trained(spark, tables_dir, "rf_binary", None, f"{base}/model"))
@@ -90,9 +90,7 @@ def stream_to_console(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     def show(name: str, batch: DataFrame, batch_id: int) -> None:
         print(f"-- {name}, batch {batch_id}")
-        for row in batch.toLocalIterator():
-            print(*row, sep=" | ")
-            printed[name] += 1
+        printed[name] += P.print_rows(batch)
 
     for stream, name in ((P.parsed_events(raw), "parsed_console"), (P.flagged_binary(raw, artifact), "anomaly_console")):
         P.drain(stream.writeStream.queryName(name).option("checkpointLocation", f"{base}/checkpoint-{name}")

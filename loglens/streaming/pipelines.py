@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +17,8 @@ from loglens.schemas import NORMAL_CATEGORY
 WATERMARK_DELAY = "10 seconds"
 PARSED_TRIGGER = "5 seconds"
 MULTICLASS_TRIGGER = "30 seconds"
+#: Characters of printed rows that are compressed together, about, and how hard.
+PAGE_CHARS, PAGE_LEVEL = 4 << 20, 9
 SCORED_COLUMNS = ["event_key", "ip", "time", "method", "path", "status", "size", "referrer",
                   "user_agent", "unix_time"]
 
@@ -75,6 +81,40 @@ def drain(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _pages(rows: Iterable[Row]) -> Iterator[tuple[int, int, bytes]]:
+    """Rows as lines of text, some at a time: their number, the size of the text, and the text compressed."""
+    def page() -> tuple[int, int, bytes]:
+        text = "".join(lines).encode("utf-8", "surrogatepass")
+        return len(lines), len(text), pa.Codec("zstd", PAGE_LEVEL).compress(text, asbytes=True)
+
+    lines, size = [], 0
+    for row in rows:
+        lines.append(" | ".join(map(str, row)) + "\n")
+        size += len(lines[-1])
+        if size >= PAGE_CHARS:
+            yield page()
+            lines, size = [], 0
+    if lines:
+        yield page()
+
+
+def print_rows(batch: DataFrame) -> int:
+    """Print every row, untruncated, and return their number.
+
+    Tasks write and compress the text, all at the same time; the driver fetches it one partition at a
+    time, so it never holds a large batch and receives a fraction of the text's size.
+    """
+    pages, printed = batch.rdd.mapPartitions(_pages).persist(StorageLevel.DISK_ONLY), 0
+    try:
+        pages.count()
+        for rows, size, text in pages.toLocalIterator():
+            print(pa.Codec("zstd").decompress(text, size, asbytes=True).decode("utf-8", "surrogatepass"), end="")
+            printed += rows
+    finally:
+        pages.unpersist()
+    return printed
+
+
 def windowed_partials(window: str = "60 seconds"):
     """``foreachBatch`` function writing per-window, per-client partial counts.
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from loglens.functions.grammar import clf_time, wall_clock
@@ -91,3 +92,15 @@ def test_console_prints_every_row(spark, sf001, scratch, capsys):
     events = spark.read.parquet(f"{sf001}/wire_messages.parquet").count()
     assert counts == {"parsed_console": events, "anomaly_console": flagged}
     assert sum(" | " in line for line in capsys.readouterr().out.splitlines()) == events + flagged
+
+
+def test_printed_rows_reach_the_driver_compressed(spark, capsys, monkeypatch):
+    received = []
+    fetch = RDD.toLocalIterator
+    monkeypatch.setattr(RDD, "toLocalIterator", lambda rdd, *a: (received.append(x) or x for x in fetch(rdd, *a)))
+    monkeypatch.setattr(jobs.P, "PAGE_CHARS", 50_000)
+    rows = spark.range(0, 6000, 1, 3).select("id", F.lit("GET /shop/list?page=é").alias("request"), F.lit(None).alias("none"))
+    assert jobs.P.print_rows(rows) == 6000 and jobs.P.print_rows(rows.filter("false")) == 0
+    text = capsys.readouterr().out
+    assert text.splitlines() == [f"{i} | GET /shop/list?page=é | None" for i in range(6000)]
+    assert len(received) >= 3 and sum(len(page) for *_, page in received) < len(text) / 5
