@@ -81,30 +81,30 @@ def drain(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _pages(rows: Iterable[Row]) -> Iterator[tuple[int, int, bytes]]:
-    """Rows as lines of text, some at a time: their number, the size of the text, and the text compressed."""
-    def page() -> tuple[int, int, bytes]:
-        text = "".join(lines).encode("utf-8", "surrogatepass")
-        return len(lines), len(text), pa.Codec("zstd", PAGE_LEVEL).compress(text, asbytes=True)
-
-    lines, size = [], 0
-    for row in rows:
-        lines.append(" | ".join(map(str, row)) + "\n")
-        size += len(lines[-1])
-        if size >= PAGE_CHARS:
-            yield page()
-            lines, size = [], 0
-    if lines:
-        yield page()
-
-
 def print_rows(batch: DataFrame) -> int:
     """Print every row, untruncated, and return their number.
 
     Tasks write and compress the text, all at the same time; the driver fetches it one partition at a
-    time, so it never holds a large batch and receives a fraction of the text's size.
+    time, so it never holds a large batch and receives a fraction of the text's size. The tasks'
+    function is a local one, so workers need not have this library.
     """
-    pages, printed = batch.rdd.mapPartitions(_pages).persist(StorageLevel.DISK_ONLY), 0
+    def pages_of(rows: Iterable[Row]) -> Iterator[tuple[int, int, bytes]]:
+        """Rows as lines of text, some at a time: their number, the size of the text, and the text compressed."""
+        def page() -> tuple[int, int, bytes]:
+            text = "".join(lines).encode("utf-8", "surrogatepass")
+            return len(lines), len(text), pa.Codec("zstd", PAGE_LEVEL).compress(text, asbytes=True)
+
+        lines, size = [], 0
+        for row in rows:
+            lines.append(" | ".join(map(str, row)) + "\n")
+            size += len(lines[-1])
+            if size >= PAGE_CHARS:
+                yield page()
+                lines, size = [], 0
+        if lines:
+            yield page()
+
+    pages, printed = batch.rdd.mapPartitions(pages_of).persist(StorageLevel.DISK_ONLY), 0
     try:
         pages.count()
         for rows, size, text in pages.toLocalIterator():
