@@ -1,93 +1,132 @@
-"""Language-model scores of whole texts by a hierarchical Pitman-Yor model of spelling.
-
-A text is a sequence of words with one end. Each word is spelled byte by byte up to its closing
-mark, and a text ends with an empty word; so the model gives every text a probability, also one with
-words that no training text holds. To compare it with word counts, which know such words as one event
-only, ``score`` charges each of them what the model leaves for all unknown words together;
-``spelled_score`` charges each its own spelling, which tells gibberish from new words. A letter's context is the ``CONTEXT`` bytes before it, the word's
-opening mark included, so short words are known as wholes. Contexts and their letters are the
-restaurants and dishes of ``restaurants``; probabilities are averages over several seatings.
-
-1. *Counts.* Words and letters in context are summed over all training texts.
-2. *Seating.* Contexts that end in the same two bytes share their restaurants down to these two and are
-   sampled in one task, with those of some other endings. The restaurants of a single byte and of none, at most 65,536 cells, are
-   sampled in between, from the tables of the first pass.
-3. *Scores.* Texts are dealt into blocks. A block asks for each word and letter once, however
-   often its texts repeat them, and sums up what comes back.
+"""Language-model scores of whole texts by a hierarchical Pitman-Yor model of words in context.
+
+A text is a sequence of words with one end. A word depends on the word before it, the first one on the
+start. Each preceding word is a restaurant whose dishes are the words that follow it; its tables are the
+customers of one restaurant of all words, and the tables of that one are spelled byte by byte. So every
+text has a probability, also one with words that no training text holds. To compare it with word
+counts, which know such words as one event only, ``score`` charges each of them what the model leaves for
+all unknown words together; ``spelled_score`` charges each its own spelling, which tells gibberish from
+new words. Probabilities are averages over several seatings of ``restaurants``.
+
+1. *Words.* Distinct words are counted and spelled. A letter's context is the ``CONTEXT`` bytes before
+   it, the word's opening mark included; the spelling learns from each training word once. Contexts that end in
+   the same two bytes are sampled in one task, those of one byte and none, at most 65,536 cells, in between.
+2. *Pairs.* Each word is sent to the part of the texts' words that holds its preceding word. Parts are seated
+   once to find how many tables serve each word, then again below the restaurant of all words.
+   A very frequent preceding word is split over parts, which tell each other their customers and tables
+   and therefore keep the first seating.
+3. *Scores.* Each part sums up what it knows of each text; the sums are added where the text's other columns are.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglens.llm.restaurants import sample
-from loglens.llm.shingles import Words, hashed_words
+from loglens.llm.restaurants import DISCOUNT, STRENGTH, Restaurants, sample
+from loglens.llm.shingles import Words, hashed_words, mix64
 from loglens.session import materialize
 from loglens.sources.tables import table_path
 
 CONTEXT = 4
-#: Text of a block in bytes, about.
+#: Words of a part, about; and those that a task deals to the parts at a time.
+PART_WORDS, DEALT_WORDS = 3_000_000, 2_000_000
+#: Distinct words are merged, spelled and seated in blocks, one for so many bytes of text.
 BLOCK_BYTES = 32 << 20
+#: Distinct words that a task gathers before it hands them on, about.
+GATHERED_WORDS = 500_000
 #: Letters in context that one task samples at a time, about.
 SEATED_CELLS = 50_000
+#: Rounds in which customers of word pairs move before the first sample, and samples.
+BURN_IN, SAMPLES = 4, 4
 _OPEN, _CLOSE = 0x20, 0x0A  # no word holds these bytes
-#: Keys of words have the highest bit set, keys of letters in context have not.
+#: Keys of words have the highest bit set; without it, a key stands for the word as a context.
 _WORD = np.uint64(1 << 63)
 _END = np.uint64((1 << 64) - 1)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    out, at = np.unique(np.concatenate(keys), return_inverse=True)
-    return out, np.bincount(at, np.concatenate(counts), len(out)).astype(np.int64)
+def _spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each letter of each word after its context, as one number, and each word's letters, its closing mark included."""
+    words = words.cast(pa.large_binary())
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
+    data, sizes = np.frombuffer(words.buffers()[2] or b"", np.uint8), np.diff(offsets)
+    begin = np.cumsum(sizes + 2) - (sizes + 2)
+    place = np.arange(int((sizes + 2).sum())) - np.repeat(begin, sizes + 2)
+    inside = (place > 0) & (place <= np.repeat(sizes, sizes + 2))
+    letters = np.where(place == 0, _OPEN, _CLOSE).astype(np.int64)
+    letters[inside] = data[offsets[0]:offsets[-1]]
+    spelled = letters.copy()
+    for back in range(1, CONTEXT + 1):
+        spelled[back:] |= np.where(place[back:] >= back, letters[:-back], 0) << 8 * back
+    return spelled[place > 0], sizes + 1
+
+
+def _distinct(words: Words, teaches: np.ndarray) -> pa.Table:
+    """(key, n, uses, word) of some texts' words and ends: uses in texts that teach, and in all."""
+    keys, first, at = np.unique(words.hashes | _WORD, return_index=True, return_inverse=True)
+    n = np.bincount(at, np.repeat(teaches, np.diff(words.bounds)), len(keys))
+    starts, sizes = words.starts[first], words.stops[first] - words.starts[first]
+    offsets = np.append(0, np.cumsum(np.append(sizes, 0)))
+    source = np.repeat(starts - offsets[:-2], sizes) + np.arange(offsets[-1])
+    return pa.table({
+        "key": np.append(keys, _END).view(np.int64), "n": np.append(n, teaches.sum()).astype(np.int64),
+        "uses": np.append(np.bincount(at, minlength=len(keys)), len(teaches)),
+        "word": pa.Array.from_buffers(pa.large_binary(), len(keys) + 1, [
+            None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(_LOWER[words.data[source]])]).cast(pa.binary())})
+
+
+def _merged(words: pa.Table) -> pa.Table:
+    keys, first, at = np.unique(words["key"].to_numpy(), return_index=True, return_inverse=True)
+    total = lambda name: np.bincount(at, words[name].to_numpy(), len(keys)).astype(np.int64)
+    return pa.table({"key": keys, "n": total("n"), "uses": total("uses"), "word": words["word"].take(pa.array(first))})
+
 
+def _packed(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
 
-class Vocabulary:
-    """The distinct words of some texts, the end of a text last: ``at`` has each word's place."""
 
-    def __init__(self, words: Words) -> None:
-        keys, first, self.at = np.unique(words.hashes | _WORD, return_index=True, return_inverse=True)
-        self.keys = np.append(keys, _END).view(np.int64)
-        starts, sizes = np.append(words.starts[first], 0), np.append(words.stops[first] - words.starts[first], 0)
-        #: Each word's letters, its closing mark included.
-        self.sizes = sizes + 1
-        begin = np.cumsum(sizes + 2) - (sizes + 2)
-        place = np.arange(int((sizes + 2).sum())) - np.repeat(begin, sizes + 2)
-        source = np.repeat(starts, sizes + 2) + place - 1
-        inside = (place > 0) & (place <= np.repeat(sizes, sizes + 2))
-        letters = np.where(place == 0, _OPEN, _CLOSE).astype(np.int64)
-        letters[inside] = _LOWER[words.data[source[inside]]]
-        spelled = letters.copy()
-        for back in range(1, CONTEXT + 1):
-            spelled[back:] |= np.where(place[back:] >= back, letters[:-back], 0) << 8 * back
-        #: Each letter of each word after its context, as one number.
-        self.letters = spelled[place > 0]
+def _unpacked(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data).read_all()
 
 
-def _count(docs: DataFrame) -> DataFrame:
-    """(key, n): words of the texts that teach, and letters of all texts, with their number in those that teach."""
+def _vocabulary(docs: DataFrame, blocks: int) -> DataFrame:
+    """(key, n, uses, word) of all texts."""
+    def handed_on(found: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        words = _merged(pa.concat_tables(found))
+        block = words["key"].to_numpy() % blocks
+        order = np.argsort(block, kind="stable")
+        cuts = np.flatnonzero(np.diff(block[order], prepend=-1))
+        packed = [_packed(words.take(pa.array(own)).combine_chunks()) for own in np.split(order, cuts[1:])]
+        yield pa.RecordBatch.from_arrays([pa.array(block[order[cuts]]), pa.array(packed, pa.binary())], ["block", "words"])
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
         for batch in batches:
-            teaches, keys, counts = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64), [], []
-            for words in hashed_words(batch.column(0)):
-                own, lengths = teaches[words.first:words.first + len(words.bounds) - 1], np.diff(words.bounds)
-                known = Vocabulary(words)
-                n = np.bincount(known.at, np.repeat(own, lengths), len(known.keys)).astype(np.int64)
-                n[-1] = own.sum()
-                letters, m = _summed([known.letters], [np.repeat(n, known.sizes)])
-                keys += [known.keys[n > 0], letters]
-                counts += [n[n > 0], m]
-            if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in _summed(keys, counts)], ["key", "n"])
-    return docs.select("text", "teaches").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+            teaches = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+            found += [_distinct(w, teaches[w.first:w.first + len(w.bounds) - 1]) for w in hashed_words(batch.column(0))]
+            if sum(map(len, found[1:])) > GATHERED_WORDS:
+                found = [_merged(pa.concat_tables(found))]
+                if len(found[0]) > GATHERED_WORDS:
+                    yield from handed_on([found.pop()])
+        if found:
+            yield from handed_on(found)
+
+    return docs.select("text", "teaches").mapInArrow(run, "block bigint, words binary").groupBy("block").applyInArrow(
+        lambda rows: _merged(pa.concat_tables([_unpacked(w) for w in rows["words"].to_pylist()])),
+        "key bigint, n bigint, uses bigint, word binary")
 
 
 def _seat(upper: np.ndarray):
@@ -114,37 +153,265 @@ def letter_probabilities(cells: DataFrame) -> DataFrame:
     return seated(upper).select("key", "p")
 
 
-def _wanted(docs: pa.Table) -> pa.Table:
-    keys = [np.empty(0, np.int64)]
-    for batch in docs.to_batches():
-        for words in hashed_words(batch["text"]):
-            known = Vocabulary(words)
-            keys += [known.keys, np.unique(known.letters)]
-    keys = np.unique(np.concatenate(keys))
-    return pa.table({"block": pa.repeat(docs["block"][0], len(keys)), "key": keys})
+def _letters(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, n): letters in context of all words, with their number in distinct words that teach."""
+    for batch in batches:
+        letters, sizes = _spelled(batch["word"])
+        keys, at = np.unique(letters, return_inverse=True)
+        n = np.bincount(at, np.repeat(batch["n"].to_numpy() > 0, sizes), len(keys)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+
+
+def _wanted(words: pa.Table) -> pa.Table:
+    keys = np.unique(_spelled(words["word"].combine_chunks())[0])
+    return pa.table({"block": pa.repeat(words["block"][0], len(keys)), "key": keys})
+
+
+def _spell(words: pa.Table, known: pa.Table) -> pa.Table:
+    known = known.sort_by("key")
+    letters, sizes = _spelled(words["word"].combine_chunks())
+    logs = np.log10(known["p"].to_numpy())[np.searchsorted(known["key"].to_numpy(), letters)]
+    return words.select(["key", "n", "uses"]).append_column("spelled", pa.array(np.add.reduceat(logs, np.cumsum(sizes) - sizes)))
+
 
+def spelled_words(docs: DataFrame, blocks: int) -> DataFrame:
+    """(key, n, uses, spelled): all words with the log10 probability of their spelling."""
+    words = materialize(_vocabulary(docs, blocks)).withColumn("block", F.pmod("key", F.lit(blocks)))
+    cells = materialize(words.select("n", "word").mapInArrow(_letters, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")))
+    answers = words.groupBy("block").applyInArrow(_wanted, "block bigint, key bigint").join(letter_probabilities(cells), "key")
+    return materialize(words.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _spell, "key bigint, n bigint, uses bigint, spelled double"))
 
-def _scored(tokens: int, distinct: int, names: list[str]):
-    def run(docs: pa.Table, known: pa.Table) -> pa.Table:
-        known = known.sort_by("key")
-        keys = np.append(known["key"].to_numpy(), np.iinfo(np.int64).max)
-        counts, logs = np.append(known["n"].to_numpy(), 0), np.append(np.log10(known["p"].to_numpy()), 0.0)
-        out = []
-        for batch in docs.to_batches():
+
+def _narrow(numbers: np.ndarray, below: int) -> bytes:
+    return pa.compress(numbers.astype(np.uint16 if below <= 1 << 16 else np.uint32).tobytes(), codec="zstd", asbytes=True)
+
+
+def _wide(data: bytes, below: int, size: int) -> np.ndarray:
+    kind = np.dtype(np.uint16 if below <= 1 << 16 else np.uint32)
+    return np.frombuffer(pa.decompress(data, size * kind.itemsize, codec="zstd", asbytes=True), kind)
+
+
+_DEALT = "part bigint, deal bigint, texts bigint, words binary, before binary, word binary, lengths binary, teaches binary, columns binary"
+
+
+def _deal(parts: int, often: Often):
+    """Send each word with the one before it to a part."""
+    names = [c.split()[0] for c in _DEALT.split(", ")]
+
+    def dealt(deal: int, rows: list[pa.RecordBatch], found: list[np.ndarray], lengths: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        table, lengths = pa.Table.from_batches(rows), np.concatenate(lengths)
+        keys, word = np.unique(np.concatenate(found), return_inverse=True)
+        before = np.append(len(keys) - 1, word[:-1])  # the end of a text is the greatest key, and the start of the next
+        split = np.ones(len(keys), np.uint64)
+        if len(often.keys):
+            at = np.minimum(np.searchsorted(often.keys, keys), len(often.keys) - 1)
+            split = np.where(often.keys[at] == keys, often.parts[at], split)
+        mixed = mix64(keys)
+        part = (mix64(mixed[before] + mixed[word] % split[before]) % np.uint64(parts)).astype(np.int64)
+        text, teaches = np.repeat(np.arange(len(lengths)), lengths), np.packbits(table["teaches"].to_numpy()).tobytes()
+        order = np.argsort(part.astype(np.uint16) if parts <= 1 << 16 else part, kind="stable")
+        cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
+        used, place = np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+        whole = [((deal >> 32) + deal % (1 << 32)) % parts, deal, len(lengths), None, None, None, lengths.astype(np.int64).tobytes(), None, _packed(table.drop_columns(["teaches"]))]
+        yield pa.RecordBatch.from_pylist([dict(zip(names, whole))], schema=schema)
+        for a, b in zip(cuts, np.append(cuts[1:], len(order))):
+            own = order[a:b]
+            used[:] = False
+            used[before[own]] = used[word[own]] = True
+            local = np.flatnonzero(used)
+            place[local] = np.arange(len(local))
+            each = np.bincount(text[own], minlength=len(lengths))
+            row = [int(part[own[0]]), deal, len(lengths), keys[local].tobytes(), _narrow(place[before[own]], len(local)),
+                   _narrow(place[word[own]], len(local)), each.astype(np.uint32).tobytes(), teaches, None]
+            yield pa.RecordBatch.from_pylist([dict(zip(names, row))], schema=schema)
+
+    schema = pa.schema([(c.split()[0], pa.int64() if c.endswith("bigint") else pa.binary()) for c in _DEALT.split(", ")])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        deal, rows, found, lengths = TaskContext.get().partitionId() << 32, [], [], []
+        for batch in batches:
             for words in hashed_words(batch["text"]):
-                own, lengths = Vocabulary(words), np.diff(words.bounds)
-                at = np.searchsorted(keys, own.keys)
-                count = np.where(keys[at] == own.keys, counts[at], 0)
-                base = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
-                spelled = np.add.reduceat(logs[np.searchsorted(keys, own.letters)], np.cumsum(own.sizes) - own.sizes)
-                doc = np.repeat(np.arange(len(lengths)), lengths)
-                total = lambda of: pa.array(np.bincount(doc, of[own.at], len(lengths)) + of[-1])
-                # Over all training texts, a word's probability comes once for each time it is counted.
-                held = np.where(count > 0, 10.0**spelled / np.maximum(count, 1), 0)
-                rows = batch.slice(words.first, len(lengths)).drop_columns(["text", "block"])
-                out.append(pa.table([*rows.columns, pa.array(lengths + 1), total(count > 0).cast(pa.int64()), total(base),
-                                     total(np.where(count > 0, spelled, 0)), total(spelled), total(held)], names=names))
-        return pa.concat_tables(out)
+                rows.append(batch.slice(words.first, len(words.bounds) - 1).drop_columns(["text"]))
+                found.append(np.insert(words.hashes | _WORD, words.bounds[1:], _END))
+                lengths.append(np.diff(words.bounds) + 1)
+                if sum(map(len, found)) >= DEALT_WORDS:
+                    yield from dealt(deal, rows, found, lengths)
+                    deal, rows, found, lengths = deal + 1, [], [], []
+        if rows:
+            yield from dealt(deal, rows, found, lengths)
+    return run
+
+
+class Often(NamedTuple):
+    """Words so frequent that they are split as contexts: keys in order, numbers of parts, shares of all words."""
+
+    keys: np.ndarray
+    parts: np.ndarray
+    shares: np.ndarray
+
+
+class Part:
+    """Word pairs of one part: ``keys`` has its words, and each pair a context, a word, ``n`` customers and their ``tables``."""
+
+    def __init__(self, dealt: list[dict], often: Often) -> None:
+        own = [np.frombuffer(d["words"], np.uint64) for d in dealt]
+        self.keys, places = np.unique(np.concatenate(own), return_inverse=True)
+        pairs, teaches = [], []
+        for d, words, place in zip(dealt, own, np.split(places, np.cumsum([len(o) for o in own[:-1]]))):
+            each = np.frombuffer(d["lengths"], np.uint32)
+            before, word = (place[_wide(d[c], len(words), int(each.sum()))] for c in ("before", "word"))
+            pairs.append(before * len(self.keys) + word)
+            teaches.append(np.repeat(np.unpackbits(np.frombuffer(d["teaches"], np.uint8), count=d["texts"]), each))
+        pairs = np.concatenate(pairs)
+        pairs, at = np.unique(pairs, return_inverse=True)
+        self.at = at.astype(np.int32)
+        del at
+        self.before, self.word = (of.astype(np.int32) for of in np.divmod(pairs, len(self.keys)))
+        self.n = np.bincount(self.at, np.concatenate(teaches), len(pairs)).astype(np.int64)
+        self.tables = np.minimum(self.n, 1)
+        self.used = np.flatnonzero(np.bincount(self.word, minlength=len(self.keys)))
+        #: Contexts that are split, and about how many tables each context has in other parts.
+        self.split, self.elsewhere = np.flatnonzero(np.isin(self.keys, often.keys)), np.zeros(len(self.keys))
+        heard = np.bincount(self.word, self.n, len(self.keys)) + 1 / len(self.keys)
+        self.heard = heard / heard.sum()
+        if len(self.split):
+            place = np.searchsorted(often.keys, self.keys[self.split])
+            self.heard[self.split] = often.shares[place]
+            self.elsewhere[self.split] = self.per_context(self.tables)[self.split] * (often.parts[place].astype(float) - 1)
+            for _ in self._seat(np.isin(self.before, self.split), self.heard, 1):
+                pass
+
+    def per_context(self, of: np.ndarray) -> np.ndarray:
+        return np.bincount(self.before, of, len(self.keys))
+
+    def _seat(self, pairs: np.ndarray, parent: np.ndarray, samples: int) -> Iterator[None]:
+        """Sample the tables of some contexts' pairs. A single customer sits alone, so only pairs with several take part."""
+        several = np.flatnonzero(pairs & (self.n > 1))
+        contexts, room = np.unique(self.before[several], return_inverse=True)
+        alone = self.per_context(self.n == 1) + self.elsewhere
+        house = Restaurants(room, np.random.default_rng(int(self.keys[0] >> np.uint64(1))), alone[contexts])
+        above = parent[self.word[several]]
+        house.fill(self.n[several], above)
+        for turn in range(BURN_IN + samples):
+            house.move(above)
+            if turn >= BURN_IN:
+                self.tables[several] = house.tables()
+                yield
+
+    def seatings(self, parent: np.ndarray, samples: int) -> Iterator[None]:
+        """Sample ``tables`` several times below each word's probability; split contexts stay as they are."""
+        split = np.zeros(len(self.keys), bool)
+        split[self.split] = True
+        return self._seat(~split[self.before], parent, samples)
+
+
+def _first_seating(often: Often):
+    """(part, key, customers, tables): what a part's words and its split contexts have there."""
+    def run(dealt: pa.Table) -> pa.Table:
+        rows = [d for d in dealt.drop_columns(["columns"]).to_pylist() if d["words"] is not None]
+        names = ["part", "key", "customers", "tables"]
+        if not rows:
+            return pa.table({c: pa.array([], pa.int64()) for c in names})
+        part = Part(rows, often)
+        for _ in part.seatings(part.heard, 1):
+            pass
+        served = np.bincount(part.word, part.tables, len(part.keys))[part.used]
+        keys = np.append(part.keys[part.used], part.keys[part.split] ^ _WORD).view(np.int64)
+        customers = np.append(served, part.per_context(part.n)[part.split]).astype(np.int64)
+        tables = np.append(0 * served, part.per_context(part.tables)[part.split]).astype(np.int64)
+        return pa.table([pa.repeat(dealt["part"][0], len(keys)), pa.array(keys), pa.array(customers), pa.array(tables)], names=names)
+    return run
+
+
+_ANSWER = "part bigint, key bigint, n bigint, customers bigint, tables double, spelled double"
+
+
+def _seat_words(blocks: int, parts: int):
+    """Seat the restaurant of all words, a block of them at a time, and answer each part that asks."""
+    def run(asked: pa.Table, words: pa.Table) -> pa.Table:
+        keys, at = np.unique(asked["key"].to_numpy(), return_inverse=True)
+        total = lambda name: np.bincount(at, asked[name].to_numpy(), len(keys)).astype(np.int64)
+        customers, tables = total("customers"), total("tables").astype(float)
+        words = words.sort_by("key")
+        own, is_word = words["key"].to_numpy(), keys < 0
+        n, spelled = np.zeros(len(keys), np.int64), np.zeros(len(keys))
+        place = np.searchsorted(own, keys[is_word])
+        n[is_word], spelled[is_word] = words["n"].to_numpy()[place], words["spelled"].to_numpy()[place]
+        # Words are dealt to blocks by hash: the others hold as many tables each.
+        known = np.flatnonzero(is_word & (customers > 0))
+        house = Restaurants(np.zeros(len(known), np.int64), np.random.default_rng(int(keys[0]) & 0xFFFFFFFF))
+        above = 10.0 ** spelled[known] * blocks
+        house.fill(customers[known], above)
+        for turn in range(BURN_IN + SAMPLES):
+            house.move(above)
+            if turn >= BURN_IN:
+                tables[known] += house.tables() / SAMPLES
+        served = tables[known].sum()
+        tables = np.where(is_word[at], tables[at], tables[at] - asked["tables"].to_numpy())  # a context's: those elsewhere
+        # Key 0 tells every part the customers and tables of the whole block.
+        return pa.table({
+            "part": np.append(asked["part"].to_numpy(), np.arange(parts)), "key": np.append(keys[at], np.zeros(parts, np.int64)),
+            "n": np.append(n[at], np.zeros(parts, np.int64)), "customers": np.append(customers[at], np.full(parts, customers[known].sum())),
+            "tables": np.append(tables, np.full(parts, served)), "spelled": np.append(spelled[at], np.zeros(parts))})
+    return run
+
+
+_SUMS = ["known", "base", "score", "spelled"]
+
+
+def _score_part(often: Often, tokens: int, distinct: int, unknown: float):
+    """Sums of each part for each text."""
+    schema = pa.schema([("deal", pa.int64()), ("lengths", pa.binary()), ("columns", pa.binary()), *[(c, pa.binary()) for c in _SUMS]])
+
+    def run(dealt: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = dealt.to_pylist()
+        out = [{"deal": d["deal"], "lengths": d["lengths"], "columns": d["columns"]} for d in rows if d["words"] is None]
+        rows = [d for d in rows if d["words"] is not None]
+        if rows:
+            part, answers = Part(rows, often), answers.sort_by("key")
+            keys, n, customers, tables, spelled = (answers[c].to_numpy() for c in ("key", "n", "customers", "tables", "spelled"))
+            blocks = keys == 0
+            all_customers, all_tables = customers[blocks].sum(), tables[blocks].sum()
+            at, used = np.searchsorted(keys, part.keys[part.used].view(np.int64)), part.used
+            known = np.zeros(len(part.keys), bool)
+            base, parent, own = np.zeros(len(known)), np.ones(len(known)), np.zeros(len(known))
+            known[used] = n[at] > 0
+            base[used] = np.log10((n[at] + 0.5) / (tokens + 0.5 * (distinct + 1)))
+            own[used] = np.where(n[at] > 0, 0, spelled[at] - math.log10(unknown))
+            parent[used] = (customers[at] - DISCOUNT * tables[at] + (STRENGTH + DISCOUNT * all_tables) * np.where(
+                n[at] > 0, 10.0 ** spelled[at], unknown)) / (STRENGTH + all_customers)
+            at, everyone = np.searchsorted(keys, (part.keys[part.split] ^ _WORD).view(np.int64)), part.per_context(part.n)
+            everyone[part.split], part.elsewhere[part.split] = customers[at], tables[at]
+            p = np.zeros(len(part.n))
+            for _ in part.seatings(parent, SAMPLES):
+                opening = STRENGTH + DISCOUNT * (part.per_context(part.tables) + part.elsewhere)
+                p += (part.n - DISCOUNT * part.tables + opening[part.before] * parent[part.word]) / (STRENGTH + everyone)[part.before] / SAMPLES
+            logs, start = np.log10(p), 0
+            for d in rows:
+                each = np.frombuffer(d["lengths"], np.uint32)
+                pair = part.at[start:start + int(each.sum())]
+                start += len(pair)
+                text = np.repeat(np.arange(len(each)), each)
+                word = part.word[pair]
+                sums = [np.bincount(text, of, len(each)).astype(kind).tobytes() for of, kind in (
+                    (known[word], np.uint32), (base[word], np.float64), (logs[pair], np.float64), (own[word], np.float64))]
+                out.append({"deal": d["deal"], **dict(zip(_SUMS, sums))})
+        return pa.Table.from_pylist(out, schema=schema)
+    return run
+
+
+def _add_up(names: list[str]):
+    """The texts of one deal: their own columns and the sums of all parts."""
+    def run(sums: pa.Table) -> pa.Table:
+        rows = sums.to_pylist()
+        whole = next(d for d in rows if d["columns"] is not None)
+        columns = _unpacked(whole["columns"])
+        known, base, score, spelled = (
+            sum(np.frombuffer(d[c], kind).astype(kind) for d in rows if d["columns"] is None)
+            for c, kind in zip(_SUMS, (np.uint32, np.float64, np.float64, np.float64)))
+        return pa.table([*columns.columns, pa.array(np.frombuffer(whole["lengths"], np.int64)), pa.array(known.astype(np.int64)),
+                         pa.array(base), pa.array(score), pa.array(score + spelled)], names=names)
     return run
 
 
@@ -153,7 +420,8 @@ def score_texts(docs: DataFrame, teaches: Column, text_col: str = "text") -> Dat
 
     Adds ``n_tokens`` (words and the end), ``n_known`` (tokens that a training text holds),
     ``train_tokens``, ``base_score`` (log10 probability by smoothed word counts), ``score`` (log10
-    probability by the model, unknown words as one event) and ``spelled_score`` (each spelled out). A null or empty text is an end alone. Rows are scored one by one, repeated
+    probability by the model, each word after the one before it, unknown words as one event) and ``spelled_score``
+    (unknown words spelled out). A null or empty text is an end alone. Rows are scored one by one, repeated
     ones too; the same rows give the same model under any partitioning.
     """
     names = [f"c{i}" for i in range(len(docs.columns))]  # own names: the caller's may clash
@@ -161,26 +429,31 @@ def score_texts(docs: DataFrame, teaches: Column, text_col: str = "text") -> Dat
     plain = docs.withColumn("", F.coalesce(teaches, F.lit(False))).toDF(*names, "teaches").withColumn(
         "text", F.coalesce(F.col(text).cast("string"), F.lit(""))).drop(text)
     kept = [c for c in names if c != text]
-    counts = materialize(_count(plain))
-    words = counts.filter("key < 0")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    letters = letter_probabilities(counts.filter("key >= 0"))
-    known = materialize(words.select("key", "n", F.lit(1.0).alias("p")).union(letters.select("key", F.lit(0).cast("bigint"), "p")))
-
-    size = plain.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    blocks = plain.select(*kept, "teaches", "text", F.pmod(F.xxhash64(*kept, "text"), F.lit(1 + size // BLOCK_BYTES)).alias("block"))
-    answers = blocks.groupBy("block").applyInArrow(_wanted, "block bigint, key bigint").join(known, "key")
-    schema = T.StructType([plain.schema[c] for c in [*kept, "teaches"]]).add("n_tokens", "long").add("n_known", "long")
-    for name in ("base_score", "known_score", "spelled_score", "held"):
+    blocks = 1 + plain.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] // BLOCK_BYTES
+    words = spelled_words(plain, blocks)
+    known = F.col("n") > 0
+    tokens, distinct, uses, held = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in (
+        F.col("n"), known.cast("bigint"), F.col("uses"), F.when(known, F.pow(F.lit(10.0), "spelled"))))).first()
+    parts = 1 + uses // PART_WORDS
+    split = words.filter(F.col("uses") > PART_WORDS // 4).select("key", "uses").collect()  # at most four for each part
+    split.sort(key=lambda r: r.key)  # all negative, so in the order of unsigned keys too
+    often = Often(np.array([r.key for r in split], np.int64).view(np.uint64),
+                  np.array([1 + 4 * r.uses // PART_WORDS for r in split], np.uint64), np.array([r.uses / uses for r in split]))
+
+    dealt = plain.select(*kept, "teaches", "text").mapInArrow(_deal(parts, often), _DEALT)
+    block = F.pmod("key", F.lit(blocks))
+    answers = dealt.groupBy("part").applyInArrow(
+        _first_seating(often), "part bigint, key bigint, customers bigint, tables bigint").groupBy(block).cogroup(
+            words.groupBy(block)).applyInArrow(_seat_words(blocks, parts), _ANSWER)
+    sums = dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
+        _score_part(often, tokens, distinct, max(1 - held, 1e-12)),
+        "deal bigint, lengths binary, columns binary, " + ", ".join(f"{c} binary" for c in _SUMS))
+    schema = T.StructType([plain.schema[c] for c in kept]).add("n_tokens", "long").add("n_known", "long")
+    for name in ("base_score", "score", "spelled_score"):
         schema.add(name, "double")
-    rows = materialize(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _scored(tokens, distinct, schema.names), schema))
-    held = rows.filter("teaches").agg(F.coalesce(F.sum("held"), F.lit(0.0))).first()[0]
-    unknown = F.lit(math.log10(max(1 - held, 1e-12)))
-    return rows.select(
-        *kept, "n_tokens", "n_known", F.lit(tokens).cast("bigint"), "base_score",
-        F.col("known_score") + (F.col("n_tokens") - F.col("n_known")) * unknown, "spelled_score").toDF(
-            *[c for c in docs.columns if c != text_col], "n_tokens", "n_known", "train_tokens", "base_score", "score", "spelled_score")
+    rows = sums.groupBy("deal").applyInArrow(_add_up(schema.names), schema)
+    return rows.select(*kept, "n_tokens", "n_known", F.lit(tokens).cast("bigint"), "base_score", "score", "spelled_score").toDF(
+        *[c for c in docs.columns if c != text_col], "n_tokens", "n_known", "train_tokens", "base_score", "score", "spelled_score")
 
 
 def is_held_out(id_col: str = "doc_id") -> Column:

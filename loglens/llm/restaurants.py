@@ -15,11 +15,14 @@ BURN_IN, SAMPLES, APART, MOVES = 4, 4, 2, 4
 
 
 class Restaurants:
-    """All restaurants of one context length; ``cell`` and ``size`` describe the tables."""
+    """All restaurants of one context length; ``cell`` and ``size`` describe the tables.
 
-    def __init__(self, room: np.ndarray, rng: np.random.Generator) -> None:
+    ``elsewhere`` has the tables that each restaurant has besides these.
+    """
+
+    def __init__(self, room: np.ndarray, rng: np.random.Generator, elsewhere: np.ndarray | int = 0) -> None:
         self.room, self.rooms, self.rng = room, int(room.max(initial=-1)) + 1, rng
-        self.cell, self.size = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.cell, self.size, self.elsewhere = np.empty(0, np.int64), np.empty(0, np.int64), elsewhere
 
     def customers(self) -> np.ndarray:
         return np.bincount(self.cell, self.size, len(self.room)).astype(np.int64)
@@ -29,7 +32,7 @@ class Restaurants:
 
     def _opening(self, parent: np.ndarray) -> np.ndarray:
         """Weight of a new table in each cell."""
-        return (STRENGTH + DISCOUNT * np.bincount(self.room, self.tables(), self.rooms))[self.room] * parent
+        return (STRENGTH + DISCOUNT * (np.bincount(self.room, self.tables(), self.rooms) + self.elsewhere))[self.room] * parent
 
     def predict(self, parent: np.ndarray) -> np.ndarray:
         """Probability of each cell's letter after its context."""
@@ -38,8 +41,11 @@ class Restaurants:
 
     def _draw(self, cell: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """One entry of each cell, drawn by weight."""
-        order = np.lexsort((self.rng.exponential(size=len(cell)) / np.maximum(weight, 1e-300), cell))
-        return order[np.flatnonzero(np.diff(cell[order], prepend=-1))]
+        order = np.argsort(cell, kind="stable")
+        first = np.flatnonzero(np.diff(cell[order], prepend=-1))
+        stop, total = np.append(first[1:], len(order)), np.append(0, np.cumsum(weight[order]))
+        drawn = total[first] + self.rng.random(len(first)) * (total[stop] - total[first])
+        return order[np.clip(np.searchsorted(total, drawn, side="right") - 1, first, stop - 1)]
 
     def _open(self, cell: np.ndarray) -> None:
         self.cell, self.size = np.append(self.cell, cell), np.append(self.size, np.ones(len(cell), np.int64))

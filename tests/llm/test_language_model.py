@@ -1,11 +1,13 @@
 """The Pitman-Yor model on made-up rows and on held-out documents."""
 
+import itertools
 import math
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from loglens.llm import pitman_yor
@@ -45,6 +47,31 @@ def test_odd_rows_and_layout(spark):
     assert score(docs.filter("false")) == [] and len(score(docs, F.lit(None).cast("boolean"))) == len(texts)
 
 
+def trained(spark, lessons, texts):
+    """Scores of ``texts`` by a model that learned from ``lessons`` only."""
+    rows = [(t, True) for t in lessons] + [(t, False) for t in texts]
+    docs = spark.createDataFrame([(i, t, b) for i, (t, b) in enumerate(rows)], "id long, text string, lesson boolean")
+    found = {r.id: r for r in pitman_yor.score_texts(docs, F.col("lesson")).collect()}
+    assert len(found) == len(rows)
+    return [found[i] for i in range(len(lessons), len(rows))]
+
+
+def test_the_word_before_counts(spark):
+    """The same words in an order that was taught are more likely than in one that was not."""
+    taught, other = trained(spark, ["red fish swim", "blue birds fly"] * 20, ["red fish swim", "fish red swim"])
+    assert taught.base_score == other.base_score and taught.score > other.score + 2
+
+
+@pytest.mark.parametrize("part_words", [4_000_000, 60])
+def test_texts_add_up_to_one(spark, monkeypatch, part_words):
+    """All texts of up to seven words: two taught ones and one that stands for all others. Also with split contexts."""
+    monkeypatch.setattr(pitman_yor, "PART_WORDS", part_words)
+    lessons = ["a", "b", "", "a b", "b a", "a a"] * 5
+    texts = [" ".join(t) for n in range(8) for t in itertools.product("abz", repeat=n)]
+    total = sum(10**r.score for r in trained(spark, lessons, texts))
+    assert 0.97 < total < 1
+
+
 def test_probabilities_add_up_to_one():
     """Over all 256 bytes after one context, seen or not."""
     keys = (np.int64(0x6162) << 8) | np.arange(256)
