@@ -183,61 +183,95 @@ def spelled_words(docs: DataFrame, blocks: int) -> DataFrame:
         _spell, "key bigint, n bigint, uses bigint, spelled double"))
 
 
-def _narrow(numbers: np.ndarray, below: int) -> bytes:
-    return pa.compress(numbers.astype(np.uint16 if below <= 1 << 16 else np.uint32).tobytes(), codec="zstd", asbytes=True)
+def _narrow(numbers: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: all lowest bytes first, then the next ones, up to those that the greatest number needs."""
+    numbers = np.ascontiguousarray(numbers, np.int64).view(np.uint64)
+    width = (int(numbers.max(initial=1)).bit_length() + 7) // 8
+    lines = numbers.view(np.uint8).reshape(-1, 8)[:, :width].T
+    return len(numbers).to_bytes(8) + bytes([width]) + pa.compress(lines.tobytes(), codec="zstd", asbytes=True)
 
 
-def _wide(data: bytes, below: int, size: int) -> np.ndarray:
-    kind = np.dtype(np.uint16 if below <= 1 << 16 else np.uint32)
-    return np.frombuffer(pa.decompress(data, size * kind.itemsize, codec="zstd", asbytes=True), kind)
+def _wide(data: bytes) -> np.ndarray:
+    size, width = int.from_bytes(data[:8]), data[8]
+    numbers = np.zeros((size, 8), np.uint8)
+    numbers[:, :width] = np.frombuffer(pa.decompress(data[9:], size * width, codec="zstd", asbytes=True), np.uint8).reshape(width, size).T
+    return numbers.reshape(-1).view(np.int64)
 
 
-_DEALT = "part bigint, deal bigint, texts bigint, words binary, before binary, word binary, lengths binary, teaches binary, columns binary"
+def _steps(numbers: np.ndarray) -> bytes:
+    """Numbers as differences, which are small for ordered ones."""
+    return _narrow(np.diff(numbers.astype(np.int64), prepend=0))
 
 
-def _deal(parts: int, often: Often):
-    """Send each word with the one before it to a part."""
-    names = [c.split()[0] for c in _DEALT.split(", ")]
+def _walked(data: bytes) -> np.ndarray:
+    return np.cumsum(_wide(data))
+
+
+def _listed(keys: np.ndarray, places: np.ndarray) -> tuple[bytes, bytes]:
+    """The keys at ``places``, each once, and where each place's key stands among them."""
+    used, at, n = np.unique(places, return_inverse=True, return_counts=True)
+    order = np.argsort(-np.frexp(n)[1], kind="stable")  # frequent ones first, those about as frequent in order
+    rank = np.empty(len(used), np.int64)
+    rank[order] = np.arange(len(used))
+    return _steps(keys[used[order]]), _narrow(rank[at])
+
+
+_DEALT = ("part bigint, deal bigint, contexts binary, before binary, words binary, word binary, "
+          "texts binary, lengths binary, teaches binary, columns binary")
+
+
+def _arrow(columns: str) -> pa.Schema:
+    kinds = {"bigint": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
+    return pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in columns.split(", "))])
+
 
+def _deal(parts: int, often: Often):
+    """Send each word with the one before it to a part, which hears only of texts that have words there."""
     def dealt(deal: int, rows: list[pa.RecordBatch], found: list[np.ndarray], lengths: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         table, lengths = pa.Table.from_batches(rows), np.concatenate(lengths)
-        keys, word = np.unique(np.concatenate(found), return_inverse=True)
-        before = np.append(len(keys) - 1, word[:-1])  # the end of a text is the greatest key, and the start of the next
+        words = np.concatenate(found)
+        found.clear()
+        order = np.argsort(words)
+        words = words[order]
+        new = np.diff(words, prepend=~words[:1]) != 0
+        keys, word = words[new], np.empty(len(words), np.int32)
+        del words
+        word[order] = np.cumsum(new, dtype=np.int32) - 1
+        before = np.append(np.int32(len(keys) - 1), word[:-1])  # the end of a text is the greatest key, and the start of the next
         split = np.ones(len(keys), np.uint64)
         if len(often.keys):
             at = np.minimum(np.searchsorted(often.keys, keys), len(often.keys) - 1)
             split = np.where(often.keys[at] == keys, often.parts[at], split)
         mixed = mix64(keys)
-        part = (mix64(mixed[before] + mixed[word] % split[before]) % np.uint64(parts)).astype(np.int64)
-        text, teaches = np.repeat(np.arange(len(lengths)), lengths), np.packbits(table["teaches"].to_numpy()).tobytes()
-        order = np.argsort(part.astype(np.uint16) if parts <= 1 << 16 else part, kind="stable")
-        cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
-        used, place = np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
-        whole = [((deal >> 32) + deal % (1 << 32)) % parts, deal, len(lengths), None, None, None, lengths.astype(np.int64).tobytes(), None, _packed(table.drop_columns(["teaches"]))]
-        yield pa.RecordBatch.from_pylist([dict(zip(names, whole))], schema=schema)
-        for a, b in zip(cuts, np.append(cuts[1:], len(order))):
-            own = order[a:b]
-            used[:] = False
-            used[before[own]] = used[word[own]] = True
-            local = np.flatnonzero(used)
-            place[local] = np.arange(len(local))
-            each = np.bincount(text[own], minlength=len(lengths))
-            row = [int(part[own[0]]), deal, len(lengths), keys[local].tobytes(), _narrow(place[before[own]], len(local)),
-                   _narrow(place[word[own]], len(local)), each.astype(np.uint32).tobytes(), teaches, None]
-            yield pa.RecordBatch.from_pylist([dict(zip(names, row))], schema=schema)
-
-    schema = pa.schema([(c.split()[0], pa.int64() if c.endswith("bigint") else pa.binary()) for c in _DEALT.split(", ")])
+        part = (mix64(mixed) % np.uint64(parts)).astype(np.uint16 if parts <= 1 << 16 else np.int64)[before]
+        at = np.flatnonzero((split > 1)[before])
+        part[at] = mix64(mixed[before[at]] + mixed[word[at]] % split[before[at]]) % np.uint64(parts)
+        text, teaches = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), table["teaches"].to_numpy()
+        order = np.argsort(part, kind="stable")
+        cuts = np.append(0, np.cumsum(np.bincount(part, minlength=parts)))
+        whole = {"part": ((deal >> 32) + deal % (1 << 32)) % parts, "deal": deal, "lengths": _narrow(lengths),
+                 "columns": _packed(table.drop_columns(["teaches"]))}
+        yield pa.RecordBatch.from_pylist([whole], schema=schema)
+        for number in np.flatnonzero(np.diff(cuts)):
+            own = order[cuts[number]:cuts[number + 1]]
+            texts, each = np.unique(text[own], return_counts=True)
+            row = [int(number), deal, *_listed(keys, before[own]), *_listed(keys, word[own]),
+                   _steps(texts), _narrow(each), _narrow(teaches[texts]), None]
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row))], schema=schema)
+
+    schema = _arrow(_DEALT)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        deal, rows, found, lengths = TaskContext.get().partitionId() << 32, [], [], []
+        deal, rows, found, lengths, size = TaskContext.get().partitionId() << 32, [], [], [], 0
         for batch in batches:
             for words in hashed_words(batch["text"]):
                 rows.append(batch.slice(words.first, len(words.bounds) - 1).drop_columns(["text"]))
                 found.append(np.insert(words.hashes | _WORD, words.bounds[1:], _END))
                 lengths.append(np.diff(words.bounds) + 1)
-                if sum(map(len, found)) >= DEALT_WORDS:
+                size += len(found[-1])
+                if size >= DEALT_WORDS:
                     yield from dealt(deal, rows, found, lengths)
-                    deal, rows, found, lengths = deal + 1, [], [], []
+                    deal, rows, found, lengths, size = deal + 1, [], [], [], 0
         if rows:
             yield from dealt(deal, rows, found, lengths)
     return run
@@ -255,14 +289,13 @@ class Part:
     """Word pairs of one part: ``keys`` has its words, and each pair a context, a word, ``n`` customers and their ``tables``."""
 
     def __init__(self, dealt: list[dict], often: Often) -> None:
-        own = [np.frombuffer(d["words"], np.uint64) for d in dealt]
+        own = [_walked(d[c]).view(np.uint64) for d in dealt for c in ("contexts", "words")]
         self.keys, places = np.unique(np.concatenate(own), return_inverse=True)
+        places = np.split(places, np.cumsum([len(o) for o in own[:-1]]))
         pairs, teaches = [], []
-        for d, words, place in zip(dealt, own, np.split(places, np.cumsum([len(o) for o in own[:-1]]))):
-            each = np.frombuffer(d["lengths"], np.uint32)
-            before, word = (place[_wide(d[c], len(words), int(each.sum()))] for c in ("before", "word"))
-            pairs.append(before * len(self.keys) + word)
-            teaches.append(np.repeat(np.unpackbits(np.frombuffer(d["teaches"], np.uint8), count=d["texts"]), each))
+        for d, contexts, words in zip(dealt, places[::2], places[1::2]):
+            pairs.append(contexts[_wide(d["before"])] * len(self.keys) + words[_wide(d["word"])])
+            teaches.append(np.repeat(_wide(d["teaches"]).astype(bool), _wide(d["lengths"])))
         pairs = np.concatenate(pairs)
         pairs, at = np.unique(pairs, return_inverse=True)
         self.at = at.astype(np.int32)
@@ -285,6 +318,14 @@ class Part:
     def per_context(self, of: np.ndarray) -> np.ndarray:
         return np.bincount(self.before, of, len(self.keys))
 
+    def asked(self, blocks: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+        """Keys of the words and of the split contexts, and the places of those that each block of words knows."""
+        keys = np.append(self.keys[self.used], self.keys[self.split] ^ _WORD).view(np.int64)
+        block = keys % blocks
+        order = np.argsort(block, kind="stable")
+        cuts = np.flatnonzero(np.diff(block[order], prepend=-1))
+        return keys, dict(zip(block[order[cuts]].tolist(), np.split(order, cuts[1:])))
+
     def _seat(self, pairs: np.ndarray, parent: np.ndarray, samples: int) -> Iterator[None]:
         """Sample the tables of some contexts' pairs. A single customer sits alone, so only pairs with several take part."""
         several = np.flatnonzero(pairs & (self.n > 1))
@@ -306,37 +347,43 @@ class Part:
         return self._seat(~split[self.before], parent, samples)
 
 
-def _first_seating(often: Often):
-    """(part, key, customers, tables): what a part's words and its split contexts have there."""
+_ASKED = "block bigint, part bigint, keys binary, customers binary, tables binary"
+
+
+def _first_seating(often: Often, blocks: int):
+    """Ask each block of words about a part's words and split contexts; say what customers and tables those have there."""
     def run(dealt: pa.Table) -> pa.Table:
-        rows = [d for d in dealt.drop_columns(["columns"]).to_pylist() if d["words"] is not None]
-        names = ["part", "key", "customers", "tables"]
-        if not rows:
-            return pa.table({c: pa.array([], pa.int64()) for c in names})
-        part = Part(rows, often)
-        for _ in part.seatings(part.heard, 1):
-            pass
-        served = np.bincount(part.word, part.tables, len(part.keys))[part.used]
-        keys = np.append(part.keys[part.used], part.keys[part.split] ^ _WORD).view(np.int64)
-        customers = np.append(served, part.per_context(part.n)[part.split]).astype(np.int64)
-        tables = np.append(0 * served, part.per_context(part.tables)[part.split]).astype(np.int64)
-        return pa.table([pa.repeat(dealt["part"][0], len(keys)), pa.array(keys), pa.array(customers), pa.array(tables)], names=names)
+        rows, out = [d for d in dealt.to_pylist() if d["columns"] is None], []
+        if rows:
+            part = Part(rows, often)
+            for _ in part.seatings(part.heard, 1):
+                pass
+            served = np.bincount(part.word, part.tables, len(part.keys))[part.used]
+            customers = np.append(served, part.per_context(part.n)[part.split])
+            tables = np.append(0 * served, part.per_context(part.tables)[part.split])
+            keys, places = part.asked(blocks)
+            out = [{"block": block, "part": rows[0]["part"], "keys": _steps(keys[at]), "customers": _narrow(customers[at].astype(np.int64)),
+                    "tables": _narrow(tables[at].astype(np.int64))} for block, at in places.items()]
+        return pa.Table.from_pylist(out, schema=_arrow(_ASKED))
     return run
 
 
-_ANSWER = "part bigint, key bigint, n bigint, customers bigint, tables double, spelled double"
+_ANSWER = ("part bigint, block bigint, all_customers bigint, all_tables double, "
+           "n binary, customers binary, tables binary, spelled binary")
 
 
-def _seat_words(blocks: int, parts: int):
-    """Seat the restaurant of all words, a block of them at a time, and answer each part that asks."""
+def _seat_words(parts: int, blocks: int):
+    """Seat the restaurant of all words, a block of them at a time, and answer each part in the order in which it asked."""
     def run(asked: pa.Table, words: pa.Table) -> pa.Table:
-        keys, at = np.unique(asked["key"].to_numpy(), return_inverse=True)
-        total = lambda name: np.bincount(at, asked[name].to_numpy(), len(keys)).astype(np.int64)
-        customers, tables = total("customers"), total("tables").astype(float)
+        rows = asked.to_pylist()
+        own = [_walked(a["keys"]) for a in rows]
+        keys, at = np.unique(np.concatenate(own), return_inverse=True)
+        total = lambda name: np.bincount(at, np.concatenate([_wide(a[name]) for a in rows]), len(keys)).astype(np.int64)
+        customers, tables = total("customers"), total("tables") * SAMPLES  # tables of all samples
         words = words.sort_by("key")
-        own, is_word = words["key"].to_numpy(), keys < 0
+        is_word = keys < 0
         n, spelled = np.zeros(len(keys), np.int64), np.zeros(len(keys))
-        place = np.searchsorted(own, keys[is_word])
+        place = np.searchsorted(words["key"].to_numpy(), keys[is_word])
         n[is_word], spelled[is_word] = words["n"].to_numpy()[place], words["spelled"].to_numpy()[place]
         # Words are dealt to blocks by hash: the others hold as many tables each.
         known = np.flatnonzero(is_word & (customers > 0))
@@ -346,34 +393,46 @@ def _seat_words(blocks: int, parts: int):
         for turn in range(BURN_IN + SAMPLES):
             house.move(above)
             if turn >= BURN_IN:
-                tables[known] += house.tables() / SAMPLES
-        served = tables[known].sum()
-        tables = np.where(is_word[at], tables[at], tables[at] - asked["tables"].to_numpy())  # a context's: those elsewhere
-        # Key 0 tells every part the customers and tables of the whole block.
-        return pa.table({
-            "part": np.append(asked["part"].to_numpy(), np.arange(parts)), "key": np.append(keys[at], np.zeros(parts, np.int64)),
-            "n": np.append(n[at], np.zeros(parts, np.int64)), "customers": np.append(customers[at], np.full(parts, customers[known].sum())),
-            "tables": np.append(tables, np.full(parts, served)), "spelled": np.append(spelled[at], np.zeros(parts))})
+                tables[known] += house.tables()
+        # Every part hears of the customers and tables of the whole block.
+        everyone = {"block": rows[0]["block"], "all_customers": int(customers[known].sum()), "all_tables": tables[known].sum() / SAMPLES}
+        out = {part: {"part": part, **everyone} for part in range(parts)}
+        for a, mine in zip(rows, np.split(at, np.cumsum([len(o) for o in own[:-1]]))):
+            elsewhere = tables[mine] - SAMPLES * _wide(a["tables"])  # a part knows its own tables of a split context
+            out[a["part"]] |= {"n": _narrow(n[mine]), "customers": _narrow(customers[mine]), "tables": _narrow(elsewhere),
+                               "spelled": _narrow(spelled[mine].view(np.int64))}
+        return pa.Table.from_pylist(list(out.values()), schema=_arrow(_ANSWER))
     return run
 
 
-_SUMS = ["known", "base", "score", "spelled"]
+#: Sums of logarithms are kept as multiples of this, so that they take few bytes and any order gives the same.
+_GRAIN = 2.0 ** -32
+#: Each sum is listed once: with many parts, most are those of a single word or pair.
+_SUMS = ("deal bigint, texts binary, lengths binary, columns binary, known binary, "
+         "bases binary, base binary, scores binary, score binary, spelled binary")
 
 
-def _score_part(often: Often, tokens: int, distinct: int, unknown: float):
-    """Sums of each part for each text."""
-    schema = pa.schema([("deal", pa.int64()), ("lengths", pa.binary()), ("columns", pa.binary()), *[(c, pa.binary()) for c in _SUMS]])
+def _score_part(often: Often, blocks: int, tokens: int, distinct: int, unknown: float):
+    """Sums of each part for each text that has words there."""
+    schema = _arrow(_SUMS)
 
     def run(dealt: pa.Table, answers: pa.Table) -> pa.Table:
         rows = dealt.to_pylist()
-        out = [{"deal": d["deal"], "lengths": d["lengths"], "columns": d["columns"]} for d in rows if d["words"] is None]
-        rows = [d for d in rows if d["words"] is not None]
+        out = [{"deal": d["deal"], "lengths": d["lengths"], "columns": d["columns"]} for d in rows if d["columns"] is not None]
+        rows = [d for d in rows if d["columns"] is None]
         if rows:
-            part, answers = Part(rows, often), answers.sort_by("key")
-            keys, n, customers, tables, spelled = (answers[c].to_numpy() for c in ("key", "n", "customers", "tables", "spelled"))
-            blocks = keys == 0
-            all_customers, all_tables = customers[blocks].sum(), tables[blocks].sum()
-            at, used = np.searchsorted(keys, part.keys[part.used].view(np.int64)), part.used
+            part, answers = Part(rows, often), answers.sort_by("block").to_pylist()
+            all_customers, all_tables = (sum(a[c] for a in answers) for c in ("all_customers", "all_tables"))
+            keys, places = part.asked(blocks)
+            order = np.concatenate([places[a["block"]] for a in answers if a["n"] is not None])
+
+            def answered(name: str) -> np.ndarray:
+                found = np.empty(len(keys), np.int64)
+                found[order] = np.concatenate([_wide(a[name]) for a in answers if a["n"] is not None])
+                return found
+
+            n, customers, tables, spelled = answered("n"), answered("customers"), answered("tables") / SAMPLES, answered("spelled").view(float)
+            used, at = part.used, slice(len(part.used))
             known = np.zeros(len(part.keys), bool)
             base, parent, own = np.zeros(len(known)), np.ones(len(known)), np.zeros(len(known))
             known[used] = n[at] > 0
@@ -381,7 +440,7 @@ def _score_part(often: Often, tokens: int, distinct: int, unknown: float):
             own[used] = np.where(n[at] > 0, 0, spelled[at] - math.log10(unknown))
             parent[used] = (customers[at] - DISCOUNT * tables[at] + (STRENGTH + DISCOUNT * all_tables) * np.where(
                 n[at] > 0, 10.0 ** spelled[at], unknown)) / (STRENGTH + all_customers)
-            at, everyone = np.searchsorted(keys, (part.keys[part.split] ^ _WORD).view(np.int64)), part.per_context(part.n)
+            at, everyone = slice(len(part.used), None), part.per_context(part.n)
             everyone[part.split], part.elsewhere[part.split] = customers[at], tables[at]
             p = np.zeros(len(part.n))
             for _ in part.seatings(parent, SAMPLES):
@@ -389,14 +448,15 @@ def _score_part(often: Often, tokens: int, distinct: int, unknown: float):
                 p += (part.n - DISCOUNT * part.tables + opening[part.before] * parent[part.word]) / (STRENGTH + everyone)[part.before] / SAMPLES
             logs, start = np.log10(p), 0
             for d in rows:
-                each = np.frombuffer(d["lengths"], np.uint32)
+                each = _wide(d["lengths"])
                 pair = part.at[start:start + int(each.sum())]
                 start += len(pair)
-                text = np.repeat(np.arange(len(each)), each)
-                word = part.word[pair]
-                sums = [np.bincount(text, of, len(each)).astype(kind).tobytes() for of, kind in (
-                    (known[word], np.uint32), (base[word], np.float64), (logs[pair], np.float64), (own[word], np.float64))]
-                out.append({"deal": d["deal"], **dict(zip(_SUMS, sums))})
+                text, word = np.repeat(np.arange(len(each)), each), part.word[pair]
+                total = lambda of: np.bincount(text, of, len(each))
+                listed = lambda of: _listed(*np.unique(np.rint(total(of) / -_GRAIN).astype(np.int64), return_inverse=True))
+                row = [d["deal"], d["texts"], None, None, _narrow(total(known[word]).astype(np.int64)),
+                       *listed(base[word]), *listed(logs[pair]), _narrow(total(own[word]).view(np.int64))]
+                out.append(dict(zip(schema.names, row)))
         return pa.Table.from_pylist(out, schema=schema)
     return run
 
@@ -406,12 +466,16 @@ def _add_up(names: list[str]):
     def run(sums: pa.Table) -> pa.Table:
         rows = sums.to_pylist()
         whole = next(d for d in rows if d["columns"] is not None)
-        columns = _unpacked(whole["columns"])
-        known, base, score, spelled = (
-            sum(np.frombuffer(d[c], kind).astype(kind) for d in rows if d["columns"] is None)
-            for c, kind in zip(_SUMS, (np.uint32, np.float64, np.float64, np.float64)))
-        return pa.table([*columns.columns, pa.array(np.frombuffer(whole["lengths"], np.int64)), pa.array(known.astype(np.int64)),
-                         pa.array(base), pa.array(score), pa.array(score + spelled)], names=names)
+        columns, lengths = _unpacked(whole["columns"]), _wide(whole["lengths"])
+        known, base, score, spelled = np.zeros(len(lengths), np.int64), *np.zeros((3, len(lengths)))
+        for d in rows:
+            if d["columns"] is None:
+                texts = _walked(d["texts"])
+                known[texts] += _wide(d["known"])
+                base[texts] -= _walked(d["bases"])[_wide(d["base"])] * _GRAIN
+                score[texts] -= _walked(d["scores"])[_wide(d["score"])] * _GRAIN
+                spelled[texts] += _wide(d["spelled"]).view(float)
+        return pa.table([*columns.columns, *map(pa.array, (lengths, known, base, score, score + spelled))], names=names)
     return run
 
 
@@ -441,13 +505,11 @@ def score_texts(docs: DataFrame, teaches: Column, text_col: str = "text") -> Dat
                   np.array([1 + 4 * r.uses // PART_WORDS for r in split], np.uint64), np.array([r.uses / uses for r in split]))
 
     dealt = plain.select(*kept, "teaches", "text").mapInArrow(_deal(parts, often), _DEALT)
-    block = F.pmod("key", F.lit(blocks))
-    answers = dealt.groupBy("part").applyInArrow(
-        _first_seating(often), "part bigint, key bigint, customers bigint, tables bigint").groupBy(block).cogroup(
-            words.groupBy(block)).applyInArrow(_seat_words(blocks, parts), _ANSWER)
+    block = F.pmod("key", F.lit(blocks)).alias("block")
+    answers = dealt.groupBy("part").applyInArrow(_first_seating(often, blocks), _ASKED).groupBy("block").cogroup(
+        words.groupBy(block)).applyInArrow(_seat_words(parts, blocks), _ANSWER)
     sums = dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
-        _score_part(often, tokens, distinct, max(1 - held, 1e-12)),
-        "deal bigint, lengths binary, columns binary, " + ", ".join(f"{c} binary" for c in _SUMS))
+        _score_part(often, blocks, tokens, distinct, max(1 - held, 1e-12)), _SUMS)
     schema = T.StructType([plain.schema[c] for c in kept]).add("n_tokens", "long").add("n_known", "long")
     for name in ("base_score", "score", "spelled_score"):
         schema.add(name, "double")

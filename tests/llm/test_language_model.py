@@ -92,3 +92,19 @@ def test_seating_follows_the_model():
         together += len(house.size) == 1
     # One table: (1 - d); two: (strength + d) * p of the dish. Strength 1, discount 0.5.
     assert abs(together / 4000 - 0.5 / (0.5 + 1.5 * 0.5)) < 0.04
+
+
+def test_packed_numbers():
+    for numbers in ([], [0], [0, 0], [3, 255, 256], [-1, 2**63 - 1, -2**63], range(70_000)):
+        numbers = np.array(numbers, np.int64)
+        assert (pitman_yor._wide(pitman_yor._narrow(numbers)) == numbers).all()
+        assert (pitman_yor._walked(pitman_yor._steps(numbers)) == numbers).all()
+
+
+def test_parts_hear_only_of_their_texts(spark):
+    """What is sent grows with the words, not with texts times parts."""
+    docs = spark.range(20_000).select("id", F.concat(F.col("id") % 997, F.lit(" "), F.col("id") % 991).alias("text"), F.lit(True).alias("teaches"))
+    none = np.empty(0, np.uint64)
+    dealt = docs.coalesce(1).mapInArrow(pitman_yor._deal(300, pitman_yor.Often(none, none, none)), pitman_yor._DEALT)
+    binary = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in dealt.dtypes if kind == "binary"]
+    assert dealt.agg(F.sum(sum(binary, F.lit(0)))).first()[0] < 20 * 60_000
